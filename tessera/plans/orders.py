@@ -141,7 +141,7 @@ j AS (
          l.l_suppkey IN (SELECT s_suppkey FROM supplier) AS has_supp
   FROM lineitem l LEFT JOIN o ON l.l_orderkey = o.o_orderkey),
 pairs AS (SELECT l_orderkey, l_linenumber, count(*) AS n FROM lineitem GROUP BY 1, 2)
-SELECT 'not_null_l_orderkey' AS rule_name, count_if(l_orderkey IS NULL) AS violations FROM j
+SELECT 'not_null_l_orderkey' AS rule_name, CAST(count_if(l_orderkey IS NULL) AS BIGINT) AS violations FROM j
 UNION ALL SELECT 'not_null_l_partkey', count_if(l_partkey IS NULL) FROM j
 UNION ALL SELECT 'not_null_l_suppkey', count_if(l_suppkey IS NULL) FROM j
 UNION ALL SELECT 'unique_order_line', coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT FROM pairs
