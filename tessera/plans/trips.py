@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import date_key, fare_plus_tip, seconds_between, utc_date
+from ..functions.columns import date_key, fare_plus_tip, utc_date
 from ..operators.latest import latest_per_key
 from ..operators.quality import (count_violations, exact_repeat_rows, profile_columns,
                                  repeated_key_rows)
@@ -317,7 +317,10 @@ def zone_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(status.isin("cancelled_rider", "cancelled_driver")).alias("cancelled"),
         F.count_if(status == "no_show").alias("no_shows"),
         F.sum(F.when(completed, fare_plus_tip())).alias("__revenue"),
-        F.avg(seconds_between("requested_at", "pickup_at")).alias("avg_wait_s"))
+        # Mean of whole microseconds: integer sums are exact in any order, so
+        # the mean does not depend on how rows were partitioned.
+        (F.avg(F.unix_micros("pickup_at") - F.unix_micros("requested_at")) / F.lit(1e6))
+        .alias("avg_wait_s"))
     zones = F.broadcast(load_table(spark, data_dir, "zones").select("zone_id", "city"))
     m = m.join(zones, m.pickup_zone == zones.zone_id, "left")
     return m.select(
@@ -333,7 +336,7 @@ SELECT s.request_date, s.pickup_zone, any_value(z.city) AS city, count(*) AS req
        CAST(coalesce(sum(CASE WHEN status = 'completed' THEN
             coalesce(CAST(fare AS DECIMAL(18, 2)), 0) + coalesce(CAST(tip AS DECIMAL(18, 2)), 0)
             END), 0) AS DOUBLE) AS revenue,
-       avg((epoch_us(pickup_at) - epoch_us(requested_at)) / 1e6) AS avg_wait_s
+       avg(epoch_us(pickup_at) - epoch_us(requested_at)) / 1e6 AS avg_wait_s
 FROM silver s LEFT JOIN zones z ON s.pickup_zone = z.zone_id
 GROUP BY 1, 2
 """
@@ -461,3 +464,24 @@ WRITE_TRIPS_BY_DATE_SQL = """
 SELECT *, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS request_date FROM trips
 """
 
+
+
+def incremental_trips_load(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                           max_batches: int | None = None) -> DataFrame:
+    """Load trip reports in UTC-day batches of received_at with a saved mark.
+
+    The target keeps, per trip_id, the report with the greatest received_at
+    loaded so far.  Each committed batch saves its mark; a rerun starts
+    after it, so stopping and restarting anywhere neither skips nor doubles
+    rows (see ``tessera.operators.incremental``).
+    """
+    from ..operators.incremental import run_incremental
+    trips = load_table(spark, data_dir, "trips").select(*TRIP_COLUMNS)
+    path = out_path or new_work_path(spark, "trips_incremental")
+    return run_incremental(
+        spark, source=trips, arrival="received_at", target_path=path,
+        merge=lambda snapshot, batch: latest_reports(snapshot.unionByName(batch)),
+        initial=trips.limit(0), max_batches=max_batches)
+
+
+INCREMENTAL_TRIPS_LOAD_SQL = LATEST_TRIP_REPORT_SQL
