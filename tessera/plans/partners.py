@@ -97,3 +97,85 @@ def partner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("trip_id", in_feed.alias("in_feed"), in_trips.alias("in_trips"),
                     "feed_amount", "trip_fare", result.alias("result"))
 
+
+
+_FEED_CTES = r"""
+c AS (
+  SELECT file_name, line_no,
+         regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '^[ \t\r]+|[ \t\r]+$', '', 'g') AS s
+  FROM partner_feed),
+t AS (
+  SELECT *, coalesce(json_valid(s), false) AND s LIKE '{%}' AND json_type(CASE WHEN json_valid(s) THEN s END) = 'OBJECT' AS is_obj
+  FROM c),
+k AS (
+  SELECT *,
+    json_type(j, '$.ref') AS t_ref,
+    json_type(j, '$.partner') AS t_partner,
+    json_type(j, '$.currency') AS t_currency,
+    json_type(j, '$.pay') AS t_pay,
+    json_type(j, '$.trip_id') AS t_trip_id,
+    json_type(j, '$.pickup_zone') AS t_pickup_zone,
+    json_type(j, '$.dropoff_zone') AS t_dropoff_zone,
+    json_type(j, '$.km') AS t_km,
+    json_type(j, '$.amount') AS t_amount,
+    json_type(j, '$.start') AS t_start,
+    json_type(j, '$.end') AS t_end,
+    j ->> 'start' AS v_start,
+    j ->> 'end' AS v_end
+  FROM (SELECT *, CASE WHEN is_obj THEN s END AS j FROM t)),
+e AS (
+  SELECT *, CASE
+    WHEN s = '' THEN 'empty'
+    WHEN NOT is_obj THEN 'not_json'
+    WHEN coalesce(t_ref, 'NULL') = 'NULL' OR coalesce(t_partner, 'NULL') = 'NULL'
+      OR coalesce(t_currency, 'NULL') = 'NULL' OR coalesce(t_pay, 'NULL') = 'NULL'
+      OR coalesce(t_trip_id, 'NULL') = 'NULL' OR coalesce(t_pickup_zone, 'NULL') = 'NULL'
+      OR coalesce(t_dropoff_zone, 'NULL') = 'NULL' OR coalesce(t_km, 'NULL') = 'NULL'
+      OR coalesce(t_amount, 'NULL') = 'NULL' OR coalesce(t_start, 'NULL') = 'NULL'
+      OR coalesce(t_end, 'NULL') = 'NULL' THEN 'missing_field'
+    WHEN t_ref <> 'VARCHAR' OR t_partner <> 'VARCHAR' OR t_currency <> 'VARCHAR'
+      OR t_pay <> 'VARCHAR' OR t_trip_id NOT IN ('BIGINT', 'UBIGINT')
+      OR t_pickup_zone NOT IN ('BIGINT', 'UBIGINT') OR t_dropoff_zone NOT IN ('BIGINT', 'UBIGINT')
+      OR t_km NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR t_amount NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR t_start <> 'VARCHAR' OR t_end <> 'VARCHAR'
+      OR NOT regexp_matches(v_start, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$')
+      OR NOT regexp_matches(v_end, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$')
+      OR TRY_CAST(v_start AS TIMESTAMPTZ) IS NULL OR TRY_CAST(v_end AS TIMESTAMPTZ) IS NULL
+      THEN 'bad_type' END AS error
+  FROM k),
+parsed AS (
+SELECT file_name, line_no,
+       CASE WHEN error IS NULL THEN j ->> 'ref' END AS ref,
+       CASE WHEN error IS NULL THEN CAST(j ->> 'trip_id' AS BIGINT) END AS trip_id,
+       CASE WHEN error IS NULL THEN j ->> 'partner' END AS partner,
+       CASE WHEN error IS NULL THEN CAST(j ->> 'pickup_zone' AS BIGINT) END AS pickup_zone,
+       CASE WHEN error IS NULL THEN CAST(j ->> 'dropoff_zone' AS BIGINT) END AS dropoff_zone,
+       CASE WHEN error IS NULL THEN CAST(v_start AS TIMESTAMPTZ) END AS start_ts,
+       CASE WHEN error IS NULL THEN CAST(v_end AS TIMESTAMPTZ) END AS end_ts,
+       CASE WHEN error IS NULL THEN CAST(j ->> 'km' AS DOUBLE) END AS km,
+       CASE WHEN error IS NULL THEN CAST(j ->> 'amount' AS DOUBLE) END AS amount,
+       CASE WHEN error IS NULL THEN j ->> 'currency' END AS currency,
+       CASE WHEN error IS NULL THEN j ->> 'pay' END AS pay,
+       error IS NOT NULL AS is_malformed, error
+FROM e)
+"""
+
+INGEST_PARTNER_FEED_SQL = "WITH " + _FEED_CTES + "SELECT * FROM parsed"
+
+PARTNER_RECONCILIATION_SQL = "WITH " + _FEED_CTES + """,
+feed AS (
+  SELECT trip_id, arg_min(amount, (file_name, line_no)) AS feed_amount
+  FROM parsed WHERE NOT is_malformed GROUP BY trip_id),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) AS rn
+    FROM trips) WHERE rn = 1),
+plat AS (SELECT trip_id, fare AS trip_fare FROM cur
+         WHERE source = 'partner' AND status = 'completed')
+SELECT coalesce(f.trip_id, p.trip_id) AS trip_id, f.trip_id IS NOT NULL AS in_feed,
+       p.trip_id IS NOT NULL AS in_trips, f.feed_amount, p.trip_fare,
+       CASE WHEN p.trip_id IS NULL THEN 'missing_in_trips'
+            WHEN f.trip_id IS NULL THEN 'missing_in_feed'
+            WHEN abs(f.feed_amount - p.trip_fare) < 0.005 THEN 'matched'
+            ELSE 'amount_mismatch' END AS result
+FROM feed f FULL OUTER JOIN plat p ON f.trip_id = p.trip_id
+"""

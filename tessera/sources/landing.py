@@ -33,11 +33,6 @@ def _json_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(_field(v, name))
 
 
-def _is_missing(v: Column, name: str) -> Column:
-    f = _field(v, name)
-    return f.isNull() | F.is_variant_null(f)
-
-
 def _is_number(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
@@ -55,26 +50,30 @@ def parse_json_records(lines: DataFrame, text: str, strings: Sequence[str],
     ``is_malformed``.  Typed columns are null on malformed rows.  Other keys
     and key order are ignored.
     """
-    clean = strip_line(F.col(text))
-    v = F.try_parse_json(clean)
-    df = lines.withColumn("__clean", clean).withColumn("__v", v)
-    v = F.col("__v")
     required = [*strings, *integers, *numbers, *instants]
+    df = lines.withColumn("__clean", strip_line(F.col(text)))
+    df = df.withColumn("__v", F.try_parse_json(F.col("__clean")))
+    v = F.col("__v")
+    # Each key's JSON type once, as its own column ('VOID' for a JSON null,
+    # null when the key is absent), so later tests reference it cheaply.
+    df = df.withColumns({f"__t_{k}": _json_type(v, k) for k in required})
     is_object = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
                  & F.col("__clean").startswith("{") & F.col("__clean").endswith("}"))
     missing = F.lit(False)
     for k in required:
-        missing = missing | _is_missing(v, k)
+        t = F.col(f"__t_{k}")
+        missing = missing | t.isNull() | (t == "VOID")
     bad = F.lit(False)
     for k in strings:
-        bad = bad | (_json_type(v, k) != "STRING")
+        bad = bad | (F.col(f"__t_{k}") != "STRING")
     for k in integers:
-        bad = bad | ~_json_type(v, k).isin(*_INTEGER_TYPES)
+        bad = bad | ~F.col(f"__t_{k}").isin(*_INTEGER_TYPES)
     for k in numbers:
-        bad = bad | ~_is_number(_json_type(v, k))
+        bad = bad | ~_is_number(F.col(f"__t_{k}"))
+    df = df.withColumns({f"__s_{k}": F.try_variant_get(v, f"$.{k}", "string") for k in instants})
     for k in instants:
-        s = F.try_variant_get(v, f"$.{k}", "string")
-        bad = (bad | (_json_type(v, k) != "STRING") | ~s.rlike(_ZONED_DATETIME)
+        s = F.col(f"__s_{k}")
+        bad = (bad | (F.col(f"__t_{k}") != "STRING") | ~s.rlike(_ZONED_DATETIME)
                | F.try_to_timestamp(s).isNull())
     error = (F.when(F.col("__clean") == "", F.lit("empty"))
              .when(~is_object, F.lit("not_json"))
@@ -90,6 +89,7 @@ def parse_json_records(lines: DataFrame, text: str, strings: Sequence[str],
     for k in numbers:
         typed[k] = F.when(good, F.try_variant_get(v, f"$.{k}", "double"))
     for k, out in instants.items():
-        typed[out] = F.when(good, F.try_to_timestamp(F.try_variant_get(v, f"$.{k}", "string")))
+        typed[out] = F.when(good, F.try_to_timestamp(F.col(f"__s_{k}")))
     df = df.withColumns(typed)
-    return df.withColumn("is_malformed", ~good).drop("__clean", "__v")
+    helpers = ["__clean", "__v", *[f"__t_{k}" for k in required], *[f"__s_{k}" for k in instants]]
+    return df.withColumn("is_malformed", ~good).drop(*helpers)
