@@ -115,7 +115,8 @@ chg AS (
 SELECT event_id, ts, user_id, event_type, value, props FROM base
 WHERE user_id NOT IN (SELECT user_id FROM chg)
 UNION ALL
-SELECT event_id, ts, user_id, event_type, value, props FROM chg WHERE event_type <> 'error'
+SELECT event_id, ts, user_id, event_type, value, props FROM chg
+WHERE event_type IS DISTINCT FROM 'error'
 """
 
 
@@ -137,11 +138,11 @@ WITH e AS (
   SELECT user_id, event_id, event_type, ts,
          lag(event_type) OVER w AS prev_type, row_number() OVER w AS rn
   FROM events WHERE user_id IS NOT NULL
-  WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST)),
 v AS (SELECT * FROM e WHERE rn = 1 OR prev_type IS DISTINCT FROM event_type)
 SELECT user_id, event_id AS first_event_id, event_type, ts AS valid_from,
-       lead(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS valid_to,
-       lead(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) IS NULL AS is_current
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST) AS valid_to,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST) IS NULL AS is_current
 FROM v
 """
 
@@ -164,16 +165,17 @@ WITH e AS (
   SELECT user_id, event_id, event_type, ts,
          lag(event_type) OVER w AS prev_type, row_number() OVER w AS rn
   FROM events WHERE user_id IS NOT NULL AND event_type IS DISTINCT FROM 'purchase'
-  WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST)),
 v AS (SELECT * FROM e WHERE rn = 1 OR prev_type IS DISTINCT FROM event_type),
 h AS (SELECT user_id, event_id AS first_event_id, event_type, ts AS valid_from,
-             lead(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS valid_to FROM v),
-p AS (SELECT event_id, user_id, ts, value FROM events WHERE event_type = 'purchase'),
+             lead(ts) OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST) AS valid_to FROM v),
+p AS (SELECT row_number() OVER () AS pid, event_id, user_id, ts, value FROM events
+      WHERE event_type = 'purchase'),
 m AS (
-  SELECT p.event_id, h.event_type,
-         row_number() OVER (PARTITION BY p.event_id ORDER BY h.first_event_id DESC) AS rn
+  SELECT p.pid, h.event_type,
+         row_number() OVER (PARTITION BY p.pid ORDER BY h.first_event_id DESC) AS rn
   FROM p JOIN h ON p.user_id = h.user_id AND h.valid_from <= p.ts
                AND (h.valid_to IS NULL OR p.ts < h.valid_to))
 SELECT p.event_id, p.user_id, p.ts, p.value, m.event_type AS prior_type
-FROM p LEFT JOIN m ON p.event_id = m.event_id AND m.rn = 1
+FROM p LEFT JOIN m ON p.pid = m.pid AND m.rn = 1
 """

@@ -60,11 +60,14 @@ def _keeper(ts_col: str, delay_us: int):
 def dedupe_within_delay(stream: DataFrame, key: str, ts: str, delay_seconds: int) -> DataFrame:
     """De-duplicate a streaming frame on ``key`` within ``delay_seconds`` of
     event time ``ts`` (a TIMESTAMP column).  Among rows equal in key and
-    time, one is kept.  Output has the input's columns."""
+    time, one is kept; rows with a null key or time are all kept.  Output
+    has the input's columns."""
     delay_us = int(delay_seconds) * 1_000_000
     watermarked = stream.withWatermark(ts, f"{int(delay_seconds)} seconds")
-    keyed = watermarked.where(F.col(key).isNotNull())
-    unkeyed = watermarked.where(F.col(key).isNull())
+    # A row without a key or a time cannot fall within the delay of another:
+    # it is passed through.
+    keyed = watermarked.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    unkeyed = watermarked.where(F.col(key).isNull() | F.col(ts).isNull())
     deduped = keyed.groupBy(key).applyInPandasWithState(
         _keeper(ts, delay_us), outputStructType=stream.schema, stateStructType=_STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
