@@ -23,7 +23,7 @@ def _numeric(c: Column, data_type) -> Column:
     return c.cast("double")
 
 
-def write_replay(df: DataFrame, order_by: str, folder: str, slices: int = 16) -> str:
+def write_replay(df: DataFrame, order_by: str, folder: str, slices: int = 8) -> str:
     """Write ``df`` to ``folder`` as ``slices`` ordered slices of ``order_by``.
 
     Rows whose ordering value is null go in the first slice.  Returns the

@@ -1,74 +1,125 @@
-"""Streaming de-duplication with state bounded by a delay.
-
-``dedupe_within_delay`` keeps a row unless a row with the same key was kept
-at most ``delay`` earlier in event time.  A redelivery within the delay is
-dropped; a copy that comes later than the delay counts as a new row.
-
-Spark's ``dropDuplicatesWithinWatermark`` keeps whichever copy of a key a
-micro-batch happens to see first, and expires keys only at batch
-boundaries.  This operator must keep the *earliest* copy and compare exact
-times, so it runs a small per-key state machine with
-``applyInPandasWithState``: the state is the time of the last kept row, the
-rows of a key within a batch are taken in time order, and an event-time
-timeout removes the state once the watermark passes ``last kept + delay`` --
-after that no row of the key can fall within the delay, so state stays
-bounded by the delay.  Rows with a null key are passed through untouched.
+"""Streaming de-duplication within a delay, on the JVM.
+
+Rule: a row is kept unless a row with the same key was kept at most
+``delay`` earlier in event time (rows equal in key and time count once).  A
+redelivery within the delay is dropped; a copy later than the delay counts
+as new.  With copies that all arrive within the delay of the first, this
+keeps exactly the first copy of each key.
+
+Spark's ``dropDuplicatesWithinWatermark`` keeps whichever copy a micro-batch
+meets first and expires keys only at batch ends, so it can neither promise
+the earliest copy nor compare exact times.  ``dedupe_into`` therefore runs
+each micro-batch through ``foreachBatch`` as a static plan:
+
+1. the batch is reduced to one row per (key, time);
+2. the previously kept rows of the batch's keys are read back from the sink
+   -- only those within ``delay`` before the batch's earliest time, which
+   partition pruning on the sink's day column keeps small;
+3. per key, the batch's times are folded in order (``aggregate`` over the
+   sorted times, a JVM higher-order function) starting from the last kept
+   time, which yields the times to keep;
+4. the kept rows are written to the sink partitions ``(part_day, batch_id)``
+   with dynamic overwrite, so a batch replayed after a restart replaces its
+   own output instead of adding copies.
+
+The state is the sink itself, bounded by the delay; the query's checkpoint
+holds the source offsets.  Rows with a null key or time are always kept.
+A key's rows within one micro-batch are folded in one task; the trigger
+bounds that (``maxFilesPerTrigger``), not the table size.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-_STATE_SCHEMA = "last_kept_us LONG"
-
-
-def _keeper(ts_col: str, delay_us: int):
-    def keep(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        stamps = pd.to_datetime(rows[ts_col], utc=True)
-        micros = (stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(1, "us")
-        order = micros.sort_values(kind="stable").index
-        last = state.get[0] if state.exists else None
-        kept = []
-        for i in order:
-            t = int(micros[i])
-            if last is None or t - last > delay_us:
-                kept.append(i)
-                last = t
-        state.update((last,))
-        # Fires once the watermark passes last + delay (milliseconds, rounded
-        # up); never set behind the current watermark, which Spark rejects.
-        expiry = math.ceil((last + delay_us) / 1000)
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        if kept:
-            yield rows.loc[kept]
-    return keep
-
-
-def dedupe_within_delay(stream: DataFrame, key: str, ts: str, delay_seconds: int) -> DataFrame:
-    """De-duplicate a streaming frame on ``key`` within ``delay_seconds`` of
-    event time ``ts`` (a TIMESTAMP column).  Among rows equal in key and
-    time, one is kept; rows with a null key or time are all kept.  Output
-    has the input's columns."""
-    delay_us = int(delay_seconds) * 1_000_000
-    watermarked = stream.withWatermark(ts, f"{int(delay_seconds)} seconds")
-    # A row without a key or a time cannot fall within the delay of another:
-    # it is passed through.
-    keyed = watermarked.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    unkeyed = watermarked.where(F.col(key).isNull() | F.col(ts).isNull())
-    deduped = keyed.groupBy(key).applyInPandasWithState(
-        _keeper(ts, delay_us), outputStructType=stream.schema, stateStructType=_STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
-    return deduped.unionByName(unkeyed)
+
+from ..functions.columns import utc_date
+from ..operators.latest import latest_per_key
+
+DAY_COLUMN = "part_day"
+BATCH_COLUMN = "batch_id"
+
+
+def keep_times(times: Column, last_kept: Column, delay_seconds: int) -> Column:
+    """Fold sorted times from the last kept time: the times to keep."""
+    gap = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    start = F.struct(last_kept.alias("last"),
+                     F.array().cast("array<timestamp>").alias("kept"))
+
+    def step(acc, t):
+        keep = acc["last"].isNull() | (t > acc["last"] + gap)
+        return F.when(keep, F.struct(t.alias("last"),
+                                     F.array_append(acc["kept"], t).alias("kept"))).otherwise(acc)
+
+    return F.aggregate(times, start, step, lambda acc: acc["kept"])
+
+
+def _prior_kept(spark, sink: str, key: str, ts: str, keys: DataFrame, since: dt.datetime,
+                batch_id: int) -> DataFrame | None:
+    """Last kept time per key among earlier batches' rows at or after ``since``."""
+    try:
+        kept = spark.read.parquet(sink)
+    except AnalysisException:
+        return None
+    # One spare day guards against the driver's local zone shifting the date.
+    first_day = since.date() - dt.timedelta(days=1)
+    kept = kept.where((F.col(DAY_COLUMN) >= F.lit(first_day)) & (F.col(BATCH_COLUMN) < batch_id)
+                      & (F.col(ts) >= F.lit(since)))
+    return (kept.select(key, ts).join(keys, key, "left_semi")
+            .groupBy(key).agg(F.max(ts).alias("__last")))
+
+
+def dedupe_batch(batch: DataFrame, batch_id: int, sink: str, key: str, ts: str,
+                 delay_seconds: int) -> None:
+    """De-duplicate one micro-batch against the sink and write its kept rows."""
+    spark = batch.sparkSession
+    cols = batch.columns
+    batch = batch.persist()
+    try:
+        passthrough = batch.where(F.col(key).isNull() | F.col(ts).isNull())
+        keyed = batch.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        since = keyed.agg(F.min(ts)).first()[0]
+        out = passthrough
+        if since is not None:
+            one = latest_per_key(keyed, [key, ts], [F.struct(*[F.col(c) for c in cols])])
+            keys = one.select(key).distinct()
+            per_key = one.groupBy(key).agg(F.array_sort(F.collect_list(ts)).alias("__times"))
+            prior = _prior_kept(spark, sink, key, ts, keys,
+                                since - dt.timedelta(seconds=delay_seconds), batch_id)
+            if prior is not None:
+                per_key = per_key.join(prior, key, "left")
+            else:
+                per_key = per_key.withColumn("__last", F.lit(None).cast("timestamp"))
+            kept = per_key.select(key, F.explode(keep_times(F.col("__times"), F.col("__last"),
+                                                            delay_seconds)).alias(ts))
+            out = out.unionByName(one.join(kept, [key, ts], "inner").select(*cols))
+        (out.withColumn(DAY_COLUMN, F.coalesce(utc_date(ts), F.lit(dt.date(1970, 1, 1))))
+            .withColumn(BATCH_COLUMN, F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY_COLUMN, BATCH_COLUMN).parquet(sink))
+    finally:
+        batch.unpersist()
+
+
+def dedupe_into(stream: DataFrame, sink: str, checkpoint: str, key: str, ts: str,
+                delay_seconds: int, available_now: bool = True):
+    """Start the de-duplicating stream into ``sink``; returns the query.
+
+    ``ts`` must be a TIMESTAMP column.  The stream should deliver rows in
+    ``ts`` order across micro-batches (as a stream read in arrival order of
+    that column does); each batch is then compared with everything kept
+    within the delay before it, which makes the result exact.
+    """
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, bid: dedupe_batch(df, bid, sink, key, ts, delay_seconds))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_deduped(spark, sink: str) -> DataFrame:
+    """The de-duplicated rows, without the sink's bookkeeping columns."""
+    return spark.read.parquet(sink).drop(DAY_COLUMN, BATCH_COLUMN)

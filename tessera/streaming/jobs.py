@@ -19,7 +19,7 @@ from ..operators.latest import latest_per_key
 from ..session import new_work_path
 from ..sources.replay import write_replay
 from ..sources.tables import load_table
-from .dedupe import dedupe_within_delay
+from .dedupe import dedupe_into, read_deduped
 
 EVENT_COLUMNS = ("event_id", "ts", "user_id", "event_type", "value", "props")
 TRIP_EVENT_COLUMNS = ("event_id", "trip_id", "event_type", "event_ts", "received_ts",
@@ -27,6 +27,7 @@ TRIP_EVENT_COLUMNS = ("event_id", "trip_id", "event_type", "event_ts", "received
 
 
 def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
+    """Run a stream over everything available into a parquet file sink."""
     q = (stream.writeStream.outputMode(mode).format("parquet")
          .option("path", sink).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -53,9 +54,10 @@ def dedupe_event_stream(spark: SparkSession, events: DataFrame, delay_seconds: i
     work = work or new_work_path(spark, "events_dedupe")
     src = write_replay(events, "ts", f"{work}/source")
     stream = events_as_utc(_file_stream(spark, src, events.schema, files_per_batch))
-    deduped = dedupe_within_delay(stream, "event_id", "ts", delay_seconds)
-    _run_to_sink(deduped.select(*EVENT_COLUMNS), f"{work}/sink", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/sink").select(*EVENT_COLUMNS)
+    q = dedupe_into(stream.select(*EVENT_COLUMNS), f"{work}/sink", f"{work}/checkpoint",
+                    "event_id", "ts", delay_seconds)
+    q.awaitTermination()
+    return read_deduped(spark, f"{work}/sink").select(*EVENT_COLUMNS)
 
 
 def hourly_event_counts(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
@@ -86,20 +88,18 @@ def events_hourly_stream(spark: SparkSession, data_dir: str, work: str | None =
 REDELIVERY_WINDOW_SECONDS = 24 * 3600  # redeliveries reach the table within a day
 
 
-def dedupe_trip_events(stream: DataFrame) -> DataFrame:
-    """Keep the first received copy of each app event (by received_ts)."""
-    return dedupe_within_delay(stream, "event_id", "received_ts", REDELIVERY_WINDOW_SECONDS)
-
-
 def run_trip_event_dedupe(spark: SparkSession, data_dir: str, work: str,
                           files_per_batch: int = 1) -> str:
     """Replay trip_events in received_ts order through the de-duplication
-    stream into ``<work>/dedup`` (a file sink, readable as a stream)."""
+    stream into ``<work>/dedup``; each event's first received copy is kept
+    and redeliveries within a day of it are dropped.  Returns the sink."""
     events = load_table(spark, data_dir, "trip_events")
     src = write_replay(events, "received_ts", f"{work}/source")
     stream = _file_stream(spark, src, events.schema, files_per_batch)
-    _run_to_sink(dedupe_trip_events(stream).select(*TRIP_EVENT_COLUMNS), f"{work}/dedup",
-                 f"{work}/checkpoint_dedup")
+    q = dedupe_into(stream.select(*TRIP_EVENT_COLUMNS), f"{work}/dedup",
+                    f"{work}/checkpoint_dedup", "event_id", "received_ts",
+                    REDELIVERY_WINDOW_SECONDS)
+    q.awaitTermination()
     return f"{work}/dedup"
 
 
@@ -109,7 +109,7 @@ def stream_trip_events_dedupe(spark: SparkSession, data_dir: str,
     first received copy, appended to a table."""
     work = work or new_work_path(spark, "trip_events_dedupe")
     sink = run_trip_event_dedupe(spark, data_dir, work)
-    return spark.read.parquet(sink).select(*TRIP_EVENT_COLUMNS)
+    return read_deduped(spark, sink).select(*TRIP_EVENT_COLUMNS)
 
 
 LATENESS_SECONDS = 30 * 60  # events received later than this after their window's end are late
@@ -148,7 +148,8 @@ def stream_trip_event_windows(spark: SparkSession, data_dir: str,
     work = work or new_work_path(spark, "trip_event_windows")
     dedup = run_trip_event_dedupe(spark, data_dir, work)
     schema = spark.read.parquet(dedup).schema
-    windows = zone_event_windows(spark.readStream.schema(schema).parquet(dedup))
+    windows = zone_event_windows(spark.readStream.schema(schema).parquet(dedup)
+                                 .select(*TRIP_EVENT_COLUMNS))
     updates = f"{work}/window_updates"
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.incremental import last_commit, run_incremental
 from tessera.operators.latest import latest_per_key
 from tessera.sources.replay import write_replay
-from tessera.streaming.dedupe import dedupe_within_delay
+from tessera.streaming.dedupe import dedupe_into, read_deduped
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -55,7 +55,7 @@ def _brute_dedupe(rows, delay):
     return kept
 
 
-def test_dedupe_within_delay_matches_brute_force(spark, scratch):
+def test_dedupe_matches_brute_force_and_restarts_cleanly(spark, scratch):
     rows = []
     for i in range(60):
         base = T0 + dt.timedelta(minutes=37 * i)
@@ -64,24 +64,22 @@ def test_dedupe_within_delay_matches_brute_force(spark, scratch):
             rows.append((i % 13, base + dt.timedelta(minutes=30), f"r{i}+30m"))
         if i % 5 == 0:
             rows.append((i % 13, base + dt.timedelta(hours=3), f"r{i}+3h"))
+        if i % 7 == 0:
+            rows.append((i % 13, base + dt.timedelta(minutes=61), f"r{i}+61m"))
     rows += [(None, T0, "nokey"), (None, T0, "nokey2"), (4, None, "notime")]
     df = spark.createDataFrame(rows, "k long, t timestamp, tag string")
     src = write_replay(df, "t", os.path.join(scratch, "src"), slices=6)
-    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    out = dedupe_within_delay(stream, "k", "t", 3600)
-    q = (out.writeStream.format("parquet").option("path", os.path.join(scratch, "sink"))
-         .option("checkpointLocation", os.path.join(scratch, "ck"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted(r.tag for r in spark.read.parquet(os.path.join(scratch, "sink")).collect())
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+
+    def run():
+        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        dedupe_into(stream, sink, ck, "k", "t", 3600).awaitTermination()
+
+    run()
+    got = sorted(r.tag for r in read_deduped(spark, sink).collect())
     want = sorted(r[2] for r in _brute_dedupe(rows, 3600))
     assert got == want
     # restarting on the same checkpoint adds nothing
-    stream2 = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    q2 = (dedupe_within_delay(stream2, "k", "t", 3600).writeStream.format("parquet")
-          .option("path", os.path.join(scratch, "sink"))
-          .option("checkpointLocation", os.path.join(scratch, "ck"))
-          .trigger(availableNow=True).start())
-    q2.awaitTermination()
-    assert spark.read.parquet(os.path.join(scratch, "sink")).count() == len(want)
-    assert spark.read.parquet(os.path.join(scratch, "sink")).where(F.col("k").isNull()).count() == 2
+    run()
+    assert sorted(r.tag for r in read_deduped(spark, sink).collect()) == want
+    assert read_deduped(spark, sink).where(F.col("k").isNull()).count() == 2
