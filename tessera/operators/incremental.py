@@ -50,8 +50,9 @@ def last_commit(spark: SparkSession, target: str) -> tuple[int, str | None] | No
 
 
 def _commit(spark: SparkSession, target: str, version: int, mark: str | None) -> None:
-    (spark.createDataFrame([(version, mark)], MARK_SCHEMA).coalesce(1)
-          .write.mode("overwrite").json(f"{target}/marks/{version:06d}"))
+    row = spark.range(1).select(F.lit(version).cast("int").alias("version"),
+                                F.lit(mark).cast("string").alias("mark"))
+    row.write.mode("overwrite").json(f"{target}/marks/{version:06d}")
 
 
 def _write_snapshot(df: DataFrame, target: str, version: int) -> DataFrame:

@@ -41,15 +41,21 @@ def write_feed(parsed: DataFrame, out_path: str) -> tuple[str, str]:
     of adding copies.
     """
     good_path, bad_path = f"{out_path}/good", f"{out_path}/quarantine"
-    parsed = parsed.withColumn("source_file", F.col("file_name"))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    (parsed.where(~F.col("is_malformed")).drop("line", "is_malformed", "error")
-           .write.mode("overwrite").options(**writer_opts).partitionBy("source_file")
-           .parquet(good_path))
-    (parsed.where(F.col("is_malformed"))
-           .select("file_name", "line_no", "line", "error", "source_file")
-           .write.mode("overwrite").options(**writer_opts).partitionBy("source_file")
-           .parquet(bad_path))
+    # One task per landing file: each file's partition is written by one
+    # writer, and the parse runs once for both outputs.
+    parsed = (parsed.withColumn("source_file", F.col("file_name"))
+              .repartition("source_file").persist())
+    try:
+        writer_opts = {"partitionOverwriteMode": "dynamic"}
+        (parsed.where(~F.col("is_malformed")).drop("line", "is_malformed", "error")
+               .write.mode("overwrite").options(**writer_opts).partitionBy("source_file")
+               .parquet(good_path))
+        (parsed.where(F.col("is_malformed"))
+               .select("file_name", "line_no", "line", "error", "source_file")
+               .write.mode("overwrite").options(**writer_opts).partitionBy("source_file")
+               .parquet(bad_path))
+    finally:
+        parsed.unpersist()
     return good_path, bad_path
 
 
