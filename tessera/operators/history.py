@@ -11,6 +11,15 @@ fact of a key with every version of the key before filtering.  Facts and
 version starts are unioned into one sorted stream per key and each fact
 takes the last version start at or before it (``last(..., ignorenulls)``
 over a running frame), which is one sort and no pair explosion.
+
+Both need "the previous row of the same key".  A window partitioned by the
+key alone would put every row of a hot key (say a third of the table) in one
+task.  So windows are partitioned by (key, time bucket) -- one day by
+default -- and each bucket is seeded with the last row (or version) of the
+key's earlier buckets, found from a one-row-per-(key, bucket) summary (a
+grouped aggregate, combined map-side) windowed over buckets.  A hot key's
+rows spread over its buckets; only its summary, one row per bucket, is
+ordered per key.
 """
 
 from __future__ import annotations
@@ -21,25 +30,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BUCKET_MICROS = 86_400_000_000  # width of the time buckets that split a key's rows: one day
+_BEFORE_ALL = -(2 ** 62)  # bucket of rows without a time; sorts first, like null times
+
+
 def _ordered(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def time_bucket(ts: str | Column, width_micros: int = BUCKET_MICROS) -> Column:
+    """Bucket number of a timestamp (null times share the first bucket)."""
+    c = _ordered(ts).cast("timestamp")
+    return F.coalesce(F.floor(F.unix_micros(c) / F.lit(width_micros)).cast("bigint"),
+                      F.lit(_BEFORE_ALL).cast("bigint"))
+
+
+def neighbour_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                       bucket: str, value: Column, name: str, previous: bool = True) -> DataFrame:
+    """Add ``name``: ``value`` on the previous (or next) row of the same key
+    in ``order``; null on the key's first (last) row.
+
+    ``order`` must be total within a key and ``bucket`` must not decrease
+    along it.  Keys must be non-null.
+    """
+    keys = list(keys)
+    order_cols = [_ordered(o) for o in order]
+    packed = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order_cols)], value.alias("__v"))
+    df = df.withColumn("__pk", packed)
+    pick = F.max if previous else F.min
+    ends = df.groupBy(*keys, bucket).agg(pick("__pk").alias("__end"))
+    w_buckets = Window.partitionBy(*keys).orderBy(bucket)
+    shift = F.lag if previous else F.lead
+    seeds = ends.select(*keys, bucket, shift("__end").over(w_buckets).alias("__seed"))
+    df = df.join(seeds, [*keys, bucket], "left")
+    w_in = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
+    near = F.coalesce(shift("__pk").over(w_in), F.col("__seed"))
+    return df.withColumn(name, near.getField("__v")).drop("__pk", "__seed")
+
+
 def mark_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                 tracked: Sequence[str], flag: str = "is_change") -> DataFrame:
+                 tracked: Sequence[str], ts: str, flag: str = "is_change") -> DataFrame:
     """Flag rows whose tracked columns differ from the previous row of the key.
 
     The first row of every key is flagged.  Comparison is null-safe.
     """
-    w = Window.partitionBy(*keys).orderBy(*[_ordered(o) for o in order])
     state = F.struct(*[F.col(c) for c in tracked])
-    prev = F.lag(state).over(w)
-    return df.withColumn(flag, prev.isNull() | ~prev.eqNullSafe(state))
+    df = df.withColumn("__b", time_bucket(ts))
+    df = neighbour_in_order(df, keys, order, "__b", F.struct(state.alias("s")), "__prev")
+    prev = F.col("__prev.s")
+    return (df.withColumn(flag, F.col("__prev").isNull() | ~prev.eqNullSafe(state))
+              .drop("__b", "__prev"))
 
 
 def build_history(states: DataFrame, keys: Sequence[str], ts: str,
                   order: Sequence[str | Column], tracked: Sequence[str],
-                  closes: Column | None = None, carry: Sequence[str] = ()) -> DataFrame:
+                  closes: Column | None = None, carry: Sequence[str] = (),
+                  bucket_micros: int = BUCKET_MICROS) -> DataFrame:
     """Versions of ``tracked`` per key from an ordered state sequence.
 
     ``states`` holds one row per state; ``order`` sorts a key's states (it
@@ -52,25 +98,28 @@ def build_history(states: DataFrame, keys: Sequence[str], ts: str,
     closing state, null when open) and ``is_current``.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(*[_ordered(o) for o in order])
     is_close = closes if closes is not None else F.lit(False)
-    df = states.withColumn("__close", F.coalesce(is_close, F.lit(False)))
+    nonnull = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        nonnull = c if nonnull is None else nonnull & c
+    df = states.where(nonnull).withColumn("__close", F.coalesce(is_close, F.lit(False)))
     state = F.struct(*[F.col(c) for c in tracked])
     # A closing row compares as "no state", so the next state always opens.
-    cur = F.when(F.col("__close"), F.lit(None)).otherwise(state)
-    df = df.withColumn("__state", cur)
-    df = (df.withColumn("__prev_state", F.lag("__state").over(w))
-            .withColumn("__prev_close", F.lag("__close").over(w)))
-    prev_state, prev_close = F.col("__prev_state"), F.col("__prev_close")
-    opens = (~F.col("__close")) & (prev_close.isNull() | prev_close
+    df = df.withColumn("__state", F.when(F.col("__close"), F.lit(None)).otherwise(state))
+    df = df.withColumn("__b", time_bucket(ts, bucket_micros))
+    df = neighbour_in_order(df, keys, order, "__b",
+                            F.struct(F.col("__state").alias("s"), F.col("__close").alias("c")),
+                            "__prev")
+    prev_state, prev_close = F.col("__prev.s"), F.col("__prev.c")
+    opens = (~F.col("__close")) & (F.col("__prev").isNull() | prev_close
                                    | ~prev_state.eqNullSafe(F.col("__state")))
     df = df.withColumn("__opens", opens)
     # Boundaries are the rows that open a version or close one; a closing row
     # directly after another closing row or at the start is not a boundary.
-    boundary = F.col("__opens") | (F.col("__close") & (prev_close.isNotNull() & ~prev_close))
-    edges = df.where(boundary)
-    w2 = Window.partitionBy(*keys).orderBy(*[_ordered(o) for o in order])
-    edges = edges.withColumn("valid_to", F.lead(F.col(ts)).over(w2))
+    boundary = F.col("__opens") | (F.col("__close") & F.col("__prev").isNotNull() & ~prev_close)
+    edges = df.where(boundary).drop("__prev")
+    edges = neighbour_in_order(edges, keys, order, "__b", F.col(ts), "valid_to", previous=False)
     versions = edges.where(F.col("__opens"))
     return versions.select(
         *[F.col(k) for k in keys], *[F.col(c) for c in tracked],
@@ -81,7 +130,8 @@ def build_history(states: DataFrame, keys: Sequence[str], ts: str,
 
 def attach_as_of(facts: DataFrame, versions: DataFrame, keys: Sequence[str],
                  fact_ts: str, valid_from: str, valid_to: str,
-                 take: Sequence[str], tie: Sequence[str | Column] = ()) -> DataFrame:
+                 take: Sequence[str], tie: Sequence[str | Column] = (),
+                 bucket_micros: int = BUCKET_MICROS) -> DataFrame:
     """Left as-of join: each fact gets the version with
     ``valid_from <= fact_ts < valid_to`` (a null ``valid_to`` is open).
 
@@ -112,27 +162,34 @@ def attach_as_of(facts: DataFrame, versions: DataFrame, keys: Sequence[str],
         F.lit(None).cast(v.schema["__ver"].dataType).alias("__ver"),
         F.struct(*[F.col(c) for c in fact_cols]).alias("__fact"))
 
-    null_key = None
+    unmatched = F.lit(False)
     for k in keys:
-        c = F.col(k).isNull()
-        null_key = c if null_key is None else null_key | c
-
-    # Facts with a null key or null time can match nothing: keep them aside
-    # so they do not form one huge null-key window partition.
-    f_keyed = f.where(~null_key & F.col("__t").isNotNull())
-    f_unkeyed = f.where(null_key | F.col("__t").isNull())
-    v = v.where(~null_key & F.col("__t").isNotNull())
-
-    w = (Window.partitionBy(*keys).orderBy(F.col("__t"), F.col("__kind"), F.col("__tie"))
+        unmatched = unmatched | F.col(k).isNull()
+    unmatched = unmatched | F.col("__t").isNull()
+    # A fact with a null key or time can match nothing.  Rather than send all
+    # of them to one null-key window partition, each gets its own salt; real
+    # keys use salt 0, as do the versions.  One pass over the facts.
+    f = f.withColumn("__salt", F.when(unmatched, F.monotonically_increasing_id())
+                     .otherwise(F.lit(0).cast("bigint")))
+    v = v.where(~unmatched).withColumn("__salt", F.lit(0).cast("bigint"))
+
+    stream = v.unionByName(f).withColumn("__b", time_bucket("__t", bucket_micros))
+    part = [*keys, "__salt", "__b"]
+    # Seed of each bucket: the last version of the key's earlier buckets.
+    last_in_bucket = F.max(F.when(F.col("__kind") == 0,
+                                  F.struct(F.col("__t"), F.col("__tie"), F.col("__ver"))))
+    summary = stream.groupBy(*part).agg(last_in_bucket.alias("__bv"))
+    earlier = (Window.partitionBy(*keys, "__salt").orderBy("__b")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    seeds = summary.select(*part, F.last("__bv", ignorenulls=True).over(earlier).alias("__seed"))
+    stream = stream.join(seeds, part, "left")
+    w = (Window.partitionBy(*part).orderBy(F.col("__t"), F.col("__kind"), F.col("__tie"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stream = v.unionByName(f_keyed)
-    stream = stream.withColumn("__last", F.last("__ver", ignorenulls=True).over(w))
+    stream = stream.withColumn("__last", F.coalesce(F.last("__ver", ignorenulls=True).over(w),
+                                                    F.col("__seed.__ver")))
     matched = stream.where(F.col("__kind") == 1)
     last_to = F.col(f"__last.{valid_to}")
     covers = F.col("__last").isNotNull() & (last_to.isNull() | (F.col("__t") < last_to))
     ver = F.when(covers, F.col("__last"))
-    out = matched.select(*[F.col(f"__fact.{c}").alias(c) for c in fact_cols],
-                         *[ver.getField(c).alias(c) for c in take])
-    rest = f_unkeyed.select(*[F.col(f"__fact.{c}").alias(c) for c in fact_cols],
-                            *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in take])
-    return out.unionByName(rest)
+    return matched.select(*[F.col(f"__fact.{c}").alias(c) for c in fact_cols],
+                          *[ver.getField(c).alias(c) for c in take])

@@ -19,7 +19,7 @@ from ..operators.incremental import run_incremental
 from ..operators.latest import latest_per_key
 from ..session import new_work_path
 from ..sources.tables import load_table
-from .trips import _CURRENT_SQL, clean_trips, latest_trip_report
+from .trips import _CURRENT_SQL, clean_trips, latest_reports
 
 DRIVER_COLUMNS = ("driver_id", "full_name", "email", "phone", "city", "tier", "status",
                   "rating", "signup_at", "updated_at")
@@ -206,7 +206,8 @@ def trips_with_driver_version(spark: SparkSession, data_dir: str) -> DataFrame:
         "driver_id", "valid_from", "valid_to",
         F.col("city").alias("driver_city"), F.col("tier").alias("driver_tier"),
         F.col("status").alias("driver_status"), F.col("valid_from").alias("driver_valid_from"))
-    trips = latest_trip_report(spark, data_dir).select("trip_id", "driver_id", "requested_at")
+    trips = latest_reports(load_table(spark, data_dir, "trips"), ["driver_id", "requested_at"])
+    trips = trips.select("trip_id", "driver_id", "requested_at")
     out = attach_as_of(trips, versions, ["driver_id"], "requested_at", "valid_from", "valid_to",
                        take=["driver_city", "driver_tier", "driver_status", "driver_valid_from"])
     return out.select("trip_id", "driver_id", "requested_at", "driver_city", "driver_tier",

@@ -122,7 +122,9 @@ WHERE event_type IS DISTINCT FROM 'error'
 
 def type_history(events: DataFrame) -> DataFrame:
     """Type 2 versions of each user's event type (runs of equal type collapse)."""
-    h = build_history(events.where(F.col("user_id").isNotNull()), ["user_id"], "ts",
+    states = events.where(F.col("user_id").isNotNull()).select("user_id", "ts", "event_id",
+                                                               "event_type")
+    h = build_history(states, ["user_id"], "ts",
                       list(EVENT_ORDER), ["event_type"], carry=["event_id"])
     return h.select("user_id", F.col("event_id").alias("first_event_id"), "event_type",
                     "valid_from", "valid_to", "is_current")

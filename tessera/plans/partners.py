@@ -89,7 +89,7 @@ def partner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                          ["file_name", "line_no"])
     feed = feed.select("trip_id", F.col("amount").alias("feed_amount"),
                        F.lit(True).alias("in_feed"))
-    trips = latest_reports(load_table(spark, data_dir, "trips"))
+    trips = latest_reports(load_table(spark, data_dir, "trips"), ["source", "status", "fare"])
     trips = trips.where((F.col("source") == "partner") & (F.col("status") == "completed"))
     trips = trips.select("trip_id", F.col("fare").alias("trip_fare"), F.lit(True).alias("in_trips"))
     j = feed.join(trips, "trip_id", "full_outer")

@@ -25,14 +25,17 @@ MILESTONES = ("requested", "accepted", "arrived", "started")
 DELAY_BUCKETS = (("under_1m", 60), ("1m_to_1h", 3600), ("1h_to_1d", 86400))
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """One row per event_id: its first received copy."""
-    return first_per_key(events, ["event_id"], ["received_ts"]).select(*EVENT_COLUMNS)
+def first_copies(events: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+    """One row per event_id: its first received copy, with ``columns``
+    (projected before the reduction so the scan reads only those)."""
+    wanted = list(dict.fromkeys(["event_id", "received_ts", *columns]))
+    return first_per_key(events.select(*wanted), ["event_id"], ["received_ts"]).select(*columns)
 
 
 def trip_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's milestones, outcome and wait from its de-duplicated events."""
-    ev = first_copies(load_table(spark, data_dir, "trip_events"))
+    ev = first_copies(load_table(spark, data_dir, "trip_events"),
+                      ("trip_id", "event_id", "event_type", "event_ts"))
     t = F.col("event_type")
     terminal = t.isin(*TERMINAL_TYPES)
     aggs = [F.min(F.when(t == m, F.col("event_ts"))).alias(f"{m}_ts") for m in MILESTONES]

@@ -37,8 +37,16 @@ def zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return F.broadcast(load_table(spark, data_dir, "zones").select("zone_id").distinct())
 
 
-def latest_reports(trips: DataFrame) -> DataFrame:
-    """Each trip's latest report (greatest received_at)."""
+def latest_reports(trips: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each trip's latest report (greatest received_at).
+
+    Pass ``columns`` to keep only those: the projection happens before the
+    reduction, so the scan reads just them (a struct of the whole row would
+    otherwise pull every column, notes included, through the shuffle).
+    """
+    if columns is not None:
+        wanted = list(dict.fromkeys(["trip_id", "received_at", *columns]))
+        trips = trips.select(*wanted)
     return latest_per_key(trips, ["trip_id"], ["received_at"])
 
 
@@ -85,7 +93,8 @@ def validation_reasons() -> Column:
 
 def validated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports with ``__reasons``: the validation rules each breaks."""
-    current = latest_trip_report(spark, data_dir)
+    current = latest_reports(load_table(spark, data_dir, "trips"),
+                             [c for c in TRIP_COLUMNS if c != "notes"])
     return _with_zone_flags(current, zone_ids(spark, data_dir)).withColumn(
         "__reasons", validation_reasons())
 

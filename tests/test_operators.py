@@ -5,12 +5,12 @@ import hashlib
 import hmac
 import random
 
-from pyspark.sql import Row
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import keyed_token
 from tessera.operators.changes import apply_changes, diff_snapshots
-from tessera.operators.history import attach_as_of, build_history
+from tessera.operators.history import BUCKET_MICROS, attach_as_of, build_history
 from tessera.operators.latest import first_per_key, latest_per_key
 from tessera.operators.quality import (count_violations, exact_repeat_rows, profile_columns,
                                        repeated_key_rows)
@@ -35,14 +35,16 @@ def test_latest_per_key_nulls_ties_and_repeats(spark):
     assert first == {1: "c", 2: "x"}
 
 
-def test_build_history_collapses_runs_and_closes(spark):
+@pytest.mark.parametrize("bucket", [BUCKET_MICROS, 60_000_000, 150_000_000])
+def test_build_history_collapses_runs_and_closes(spark, bucket):
     # states of one key: a, a, b, delete, delete, b, then a null state twice
     rows = [(1, 1, "a", False), (1, 2, "a", False), (1, 3, "b", False), (1, 4, None, True),
             (1, 5, None, True), (1, 6, "b", False), (1, 7, None, False), (1, 8, None, False),
             (2, 1, "q", False)]
     df = spark.createDataFrame([(k, ts(m), v, d) for k, m, v, d in rows],
                                "k long, t timestamp, v string, is_delete boolean")
-    h = build_history(df, ["k"], "t", ["t"], ["v"], closes=F.col("is_delete"))
+    h = build_history(df, ["k"], "t", ["t"], ["v"], closes=F.col("is_delete"),
+                      bucket_micros=bucket)
     got = sorted(((r.k, r.valid_from), (r.v, r.valid_to, r.is_current)) for r in h.collect())
     assert got == [
         ((1, ts(1)), ("a", ts(3), False)),
@@ -53,7 +55,8 @@ def test_build_history_collapses_runs_and_closes(spark):
     ]
 
 
-def test_attach_as_of_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket", [BUCKET_MICROS, 7 * 60_000_000, 60_000_000])
+def test_attach_as_of_matches_brute_force(spark, bucket):
     rnd = random.Random(7)
     versions, facts = [], []
     for k in range(5):
@@ -70,7 +73,8 @@ def test_attach_as_of_matches_brute_force(spark):
     fdf = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(facts)],
                                 "fid long, k long, t timestamp")
     got = {r.fid: r.label for r in
-           attach_as_of(fdf, vdf, ["k"], "t", "vf", "vt", take=["label"], tie=["n"]).collect()}
+           attach_as_of(fdf, vdf, ["k"], "t", "vf", "vt", take=["label"], tie=["n"],
+                        bucket_micros=bucket).collect()}
     for i, (k, t) in enumerate(facts):
         want = None
         for vk, vf, vt, label, n in versions:
@@ -151,3 +155,48 @@ def test_keyed_token_is_hmac_sha256(spark):
     assert out[0].t == want
     assert out[1].t is None
     assert out[0].t != out[2].t and out[0].t != out[0].t2
+
+
+def _brute_history(rows):
+    """Reference versions: rows are (key, minute, value, is_delete) in order."""
+    out = []
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_key.setdefault(r[0], []).append(r)
+    for k, rs in by_key.items():
+        open_v, prev = None, None  # prev: ("close",) or ("state", value)
+        for _, m, v, d in rs:
+            if d:
+                if prev is not None and prev[0] == "state":
+                    open_v[2] = m
+                    out.append(tuple(open_v))
+                    open_v = None
+                prev = ("close",)
+                continue
+            if prev is None or prev[0] == "close" or prev[1] != v:
+                if open_v is not None:
+                    open_v[2] = m
+                    out.append(tuple(open_v))
+                open_v = [k, m, None, v]
+            prev = ("state", v)
+        if open_v is not None:
+            out.append(tuple(open_v))
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("bucket", [BUCKET_MICROS, 5 * 60_000_000])
+def test_build_history_matches_brute_force(spark, bucket):
+    rnd = random.Random(11)
+    rows = []
+    for k in range(6):
+        minutes = sorted(rnd.sample(range(0, 400), 30))
+        for m in minutes:
+            d = rnd.random() < 0.12
+            rows.append((k, m, None if d else rnd.choice(["a", "b", None]), d))
+    df = spark.createDataFrame([(k, ts(m), v, d) for k, m, v, d in rows],
+                               "k long, t timestamp, v string, is_delete boolean")
+    h = build_history(df, ["k"], "t", ["t"], ["v"], closes=F.col("is_delete"),
+                      bucket_micros=bucket)
+    got = sorted(((r.k, r.valid_from, r.valid_to, r.v) for r in h.collect()), key=str)
+    want = [(k, ts(a), ts(b), v) for k, a, b, v in _brute_history(rows)]
+    assert got == sorted(want, key=str)
