@@ -24,7 +24,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
@@ -110,3 +110,60 @@ def run_incremental(spark: SparkSession, source: DataFrame, arrival: str, target
         _commit(spark, target_path, version + 1, end)
         version, mark, done = version + 1, end, done + 1
     return finalize(snapshot) if finalize else snapshot
+
+
+PART_COLUMN = "part_key"
+
+
+def run_incremental_partitioned(spark: SparkSession, source: DataFrame, arrival: str,
+                                target_path: str, partition: Column,
+                                merge: Callable[[DataFrame, DataFrame], DataFrame],
+                                max_batches: int | None = None) -> DataFrame:
+    """Like ``run_incremental``, for a target kept as one table partitioned
+    by ``partition`` -- an expression of the merge key only, so a key never
+    changes partition.  Each batch rewrites only the partitions its rows
+    fall in (dynamic partition overwrite; the current rows of those
+    partitions are found by a semi-join on the few touched partition values,
+    which prunes the scan), so a daily batch costs what it touches, not the
+    whole target.  The merge must be idempotent (re-merging rows already in
+    the target changes nothing), which makes a batch re-run after a stop
+    between the write and the mark harmless.
+
+    Returns the target's rows (without the partition column).
+    """
+    table = f"{target_path}/table"
+    state = last_commit(spark, target_path)
+    version, mark = state if state is not None else (0, None)
+    columns = source.columns
+
+    def current() -> DataFrame | None:
+        try:
+            return spark.read.parquet(table)
+        except AnalysisException:
+            return None
+
+    done = 0
+    for day in pending_days(source, arrival, mark):
+        if max_batches is not None and done >= max_batches:
+            break
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()).strftime(_MARK_FORMAT)
+        batch = source.where(F.col(arrival) <= F.lit(end).cast("timestamp"))
+        if mark is not None:
+            batch = batch.where(F.col(arrival) > F.lit(mark).cast("timestamp"))
+        batch = batch.withColumn(PART_COLUMN, partition)
+        existing = current()
+        if existing is None:
+            base = batch.limit(0)
+        else:
+            touched = batch.select(PART_COLUMN).distinct()
+            base = existing.join(touched, PART_COLUMN, "left_semi").select(*columns, PART_COLUMN)
+        merged = merge(base.drop(PART_COLUMN), batch.drop(PART_COLUMN)).select(*columns)
+        (merged.withColumn(PART_COLUMN, partition)
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(PART_COLUMN).parquet(table))
+        _commit(spark, target_path, version + 1, end)
+        version, mark, done = version + 1, end, done + 1
+    existing = current()
+    if existing is None:
+        return source.limit(0)
+    return existing.select(*columns)

@@ -475,22 +475,32 @@ SELECT *, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS request_date FROM tri
 
 
 
+# trip_id carries its creation time in its high bits: one partition of the
+# incremental target per 2**48 ids holds about 18 hours of new trips.  Any
+# function of trip_id is correct here; this one keeps late re-reports from
+# touching more than a few partitions.
+TRIP_ID_PARTITION_SHIFT = 48
+
+
 def incremental_trips_load(spark: SparkSession, data_dir: str, out_path: str | None = None,
                            max_batches: int | None = None) -> DataFrame:
     """Load trip reports in UTC-day batches of received_at with a saved mark.
 
     The target keeps, per trip_id, the report with the greatest received_at
-    loaded so far.  Each committed batch saves its mark; a rerun starts
-    after it, so stopping and restarting anywhere neither skips nor doubles
-    rows (see ``tessera.operators.incremental``).
+    loaded so far.  It is partitioned by a function of trip_id, so a batch
+    rewrites only the partitions its reports fall in.  Each committed batch
+    saves its mark; a rerun starts after it, so stopping and restarting
+    anywhere neither skips nor doubles rows (see
+    ``tessera.operators.incremental``).
     """
-    from ..operators.incremental import run_incremental
+    from ..operators.incremental import run_incremental_partitioned
     trips = load_table(spark, data_dir, "trips").select(*TRIP_COLUMNS)
     path = out_path or new_work_path(spark, "trips_incremental")
-    return run_incremental(
+    return run_incremental_partitioned(
         spark, source=trips, arrival="received_at", target_path=path,
-        merge=lambda snapshot, batch: latest_reports(snapshot.unionByName(batch)),
-        initial=trips.limit(0), max_batches=max_batches)
+        partition=F.shiftright(F.col("trip_id"), TRIP_ID_PARTITION_SHIFT),
+        merge=lambda current, batch: latest_reports(current.unionByName(batch)),
+        max_batches=max_batches)
 
 
 INCREMENTAL_TRIPS_LOAD_SQL = LATEST_TRIP_REPORT_SQL

@@ -83,3 +83,17 @@ def test_dedupe_matches_brute_force_and_restarts_cleanly(spark, scratch):
     run()
     assert sorted(r.tag for r in read_deduped(spark, sink).collect()) == want
     assert read_deduped(spark, sink).where(F.col("k").isNull()).count() == 2
+
+
+def test_partitioned_incremental_resume_equals_one_shot(spark, scratch):
+    from tessera.operators.incremental import run_incremental_partitioned
+    src = _reports(spark)
+    want = sorted(_merge(src.limit(0), src).collect())
+    target = os.path.join(scratch, "ptarget")
+    part = F.col("k") % 3
+    run_incremental_partitioned(spark, src, "received", target, part, _merge, max_batches=3)
+    assert last_commit(spark, target)[0] == 3
+    got = run_incremental_partitioned(spark, src, "received", target, part, _merge)
+    assert sorted(got.collect()) == want
+    again = run_incremental_partitioned(spark, src, "received", target, part, _merge)
+    assert sorted(again.collect()) == want
