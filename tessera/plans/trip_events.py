@@ -110,3 +110,39 @@ SELECT event_type,
        count(*) AS events, CAST(count_if(copies > 1) AS BIGINT) AS redelivered
 FROM per_event GROUP BY 1, 2
 """
+
+
+def zone_supply_demand_15m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand against supply per pickup zone and 15-minute window of event time.
+
+    From the de-duplicated app events: requests (requested events), accepted
+    (accepted events), drivers (distinct drivers accepting there) and the
+    accept ratio.  The input for surge pricing and driver positioning.
+    """
+    ev = first_copies(load_table(spark, data_dir, "trip_events"),
+                      ("event_id", "event_type", "event_ts", "zone_id", "driver_id"))
+    ev = ev.where(F.col("event_type").isin("requested", "accepted"))
+    w = F.window("event_ts", "15 minutes")
+    accepted = F.col("event_type") == "accepted"
+    agg = ev.groupBy(w.alias("w"), "zone_id").agg(
+        F.count_if(F.col("event_type") == "requested").alias("requests"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_distinct(F.when(accepted, F.col("driver_id"))).alias("drivers"))
+    return agg.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "zone_id",
+        "requests", "accepted", "drivers",
+        F.when(F.col("requests") > 0, F.col("accepted") / F.col("requests")).alias("accept_ratio"))
+
+
+ZONE_SUPPLY_DEMAND_15M_SQL = _FIRST_COPIES_SQL + """
+, w AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, event_ts) AS ws FROM ev
+        WHERE event_type IN ('requested', 'accepted'))
+SELECT ws AS window_start, ws + INTERVAL 15 MINUTE AS window_end, zone_id,
+       CAST(count_if(event_type = 'requested') AS BIGINT) AS requests,
+       CAST(count_if(event_type = 'accepted') AS BIGINT) AS accepted,
+       count(DISTINCT CASE WHEN event_type = 'accepted' THEN driver_id END) AS drivers,
+       CASE WHEN count_if(event_type = 'requested') > 0
+            THEN count_if(event_type = 'accepted') / count_if(event_type = 'requested') END
+         AS accept_ratio
+FROM w GROUP BY ws, zone_id
+"""

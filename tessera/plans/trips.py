@@ -504,3 +504,82 @@ def incremental_trips_load(spark: SparkSession, data_dir: str, out_path: str | N
 
 
 INCREMENTAL_TRIPS_LOAD_SQL = LATEST_TRIP_REPORT_SQL
+
+
+def _week_start(d) -> Column:
+    """Monday of the ISO week of a date."""
+    return F.date_trunc("week", d).cast("date")
+
+
+def driver_weekly_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the platform owes each driver per ISO week of request date.
+
+    From clean completed trips with a driver: completed trips, fares and
+    tips in exact cents, the part paid in cash (already in the driver's
+    hands) and the payout due for everything else.
+    """
+    s = clean_trips(spark, data_dir).where(
+        (F.col("status") == "completed") & F.col("driver_id").isNotNull())
+    zero = F.lit(0).cast(T.DecimalType(18, 2))
+    fare = F.coalesce(F.col("fare").cast(T.DecimalType(18, 2)), zero)
+    tip = F.coalesce(F.col("tip").cast(T.DecimalType(18, 2)), zero)
+    cash = F.when(F.col("payment_method") == "cash", fare + tip).otherwise(zero)
+    w = s.groupBy("driver_id", _week_start("request_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("completed"), F.sum(fare).alias("__fares"),
+        F.sum(tip).alias("__tips"), F.sum(cash).alias("__cash"))
+    return w.select(
+        "driver_id", "week_start", "completed",
+        F.col("__fares").cast("double").alias("fares"), F.col("__tips").cast("double").alias("tips"),
+        F.col("__cash").cast("double").alias("cash_collected"),
+        (F.col("__fares") + F.col("__tips") - F.col("__cash")).cast("double").alias("payout_due"))
+
+
+DRIVER_WEEKLY_PAYOUTS_SQL = _CURRENT_SQL + """
+, c AS (
+  SELECT driver_id, CAST(date_trunc('week', request_date) AS DATE) AS week_start,
+         coalesce(CAST(fare AS DECIMAL(18, 2)), 0) AS f, coalesce(CAST(tip AS DECIMAL(18, 2)), 0) AS t,
+         payment_method = 'cash' AS is_cash
+  FROM silver WHERE status = 'completed' AND driver_id IS NOT NULL)
+SELECT driver_id, week_start, count(*) AS completed, CAST(sum(f) AS DOUBLE) AS fares,
+       CAST(sum(t) AS DOUBLE) AS tips,
+       CAST(sum(CASE WHEN is_cash THEN f + t ELSE 0 END) AS DOUBLE) AS cash_collected,
+       CAST(sum(f + t) - sum(CASE WHEN is_cash THEN f + t ELSE 0 END) AS DOUBLE) AS payout_due
+FROM c GROUP BY 1, 2
+"""
+
+
+def rider_weekly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rider retention by cohort week.
+
+    A rider's cohort is the ISO week of their first completed clean trip.
+    One row per (cohort week, week offset) with riders active in that later
+    week (at least one completed clean trip), the cohort's size and the
+    share retained.  Rider activity is reduced to one row per (rider, week)
+    by a grouped aggregate before anything is joined, so heavy riders cost
+    one row per week.
+    """
+    s = clean_trips(spark, data_dir).where(F.col("status") == "completed")
+    active = s.groupBy("rider_id", _week_start("request_date").alias("week")).agg(F.lit(1).alias("_a"))
+    first = active.groupBy("rider_id").agg(F.min("week").alias("cohort_week"))
+    j = active.join(first, "rider_id")
+    offsets = j.select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")
+                       .alias("week_offset"), "rider_id")
+    counts = offsets.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("riders"))
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    out = counts.join(sizes, "cohort_week")
+    return out.select("cohort_week", "week_offset", "riders", "cohort_size",
+                      (F.col("riders") / F.col("cohort_size")).alias("retention"))
+
+
+RIDER_WEEKLY_COHORTS_SQL = _CURRENT_SQL + """
+, a AS (SELECT DISTINCT rider_id, CAST(date_trunc('week', request_date) AS DATE) AS week
+        FROM silver WHERE status = 'completed'),
+f AS (SELECT rider_id, min(week) AS cohort_week FROM a GROUP BY 1),
+o AS (SELECT f.cohort_week, CAST((a.week - f.cohort_week) / 7 AS INTEGER) AS week_offset, a.rider_id
+      FROM a JOIN f USING (rider_id)),
+c AS (SELECT cohort_week, week_offset, count(*) AS riders FROM o GROUP BY 1, 2),
+z AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT c.cohort_week, c.week_offset, c.riders, z.cohort_size,
+       c.riders / z.cohort_size AS retention
+FROM c JOIN z USING (cohort_week)
+"""

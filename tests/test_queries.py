@@ -41,6 +41,9 @@ BATCH_JOBS = [
     (partners.partner_reconciliation, partners.PARTNER_RECONCILIATION_SQL),
     (trip_events.trip_lifecycle, trip_events.TRIP_LIFECYCLE_SQL),
     (trip_events.event_lateness_report, trip_events.EVENT_LATENESS_REPORT_SQL),
+    (trips.driver_weekly_payouts, trips.DRIVER_WEEKLY_PAYOUTS_SQL),
+    (trips.rider_weekly_cohorts, trips.RIDER_WEEKLY_COHORTS_SQL),
+    (trip_events.zone_supply_demand_15m, trip_events.ZONE_SUPPLY_DEMAND_15M_SQL),
 ]
 
 SLOW_JOBS = [
