@@ -97,3 +97,54 @@ def test_partitioned_incremental_resume_equals_one_shot(spark, scratch):
     assert sorted(got.collect()) == want
     again = run_incremental_partitioned(spark, src, "received", target, part, _merge)
     assert sorted(again.collect()) == want
+
+
+def test_dedupe_resumes_after_stop_without_gaps_or_copies(spark, scratch):
+    rows = []
+    for i in range(80):
+        base = T0 + dt.timedelta(minutes=23 * i)
+        rows.append((i % 11, base, f"r{i}"))
+        if i % 2 == 0:
+            rows.append((i % 11, base + dt.timedelta(minutes=50), f"r{i}+50m"))
+    df = spark.createDataFrame(rows, "k long, t timestamp, tag string")
+    cut = T0 + dt.timedelta(minutes=23 * 40)
+    src = os.path.join(scratch, "src")
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+
+    def run():
+        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        dedupe_into(stream, sink, ck, "k", "t", 3600).awaitTermination()
+
+    # first half arrives, the job runs and stops; then the rest arrives
+    write_replay(df.where(F.col("t") < F.lit(cut)), "t", src, slices=3)
+    run()
+    write_replay(df.where(F.col("t") >= F.lit(cut)), "t", src, slices=3)
+    run()
+    got = sorted(r.tag for r in read_deduped(spark, sink).collect())
+    assert got == sorted(r[2] for r in _brute_dedupe(rows, 3600))
+
+
+def test_hourly_windows_resume_to_same_result(spark, scratch):
+    from tessera.streaming.jobs import hourly_event_counts
+    rows = [(i, T0 + dt.timedelta(minutes=13 * i), "click" if i % 3 else "view", float(i))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "event_id long, ts timestamp, event_type string, value double")
+
+    def run(src, sink, ck):
+        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        q = (hourly_event_counts(stream).writeStream.outputMode("append").format("parquet")
+             .option("path", sink).option("checkpointLocation", ck)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    one = [os.path.join(scratch, n) for n in ("src1", "sink1", "ck1")]
+    write_replay(df, "event_id", one[0], slices=4)
+    run(*one)
+    two = [os.path.join(scratch, n) for n in ("src2", "sink2", "ck2")]
+    write_replay(df.where("event_id < 120"), "event_id", two[0], slices=2)
+    run(*two)
+    write_replay(df.where("event_id >= 120"), "event_id", two[0], slices=2)
+    run(*two)
+    a = sorted(spark.read.parquet(one[1]).collect())
+    b = sorted(spark.read.parquet(two[1]).collect())
+    assert a == b and len(a) > 0

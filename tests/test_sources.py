@@ -77,3 +77,20 @@ def test_write_partitions_replaces_only_written_partitions(spark, scratch):
     write_partitions(spark.createDataFrame([(9, 2021)], "id long, y int"), path, ["y"])
     assert sorted(r.id for r in read_partitioned(spark, path, schema).collect()) == [1, 4, 9]
     assert read_partitioned(spark, path, schema).where(F.col("y").isNull()).count() == 1
+
+
+def test_partner_feed_reingest_adds_no_rows(spark, scratch):
+    from tessera.plans.partners import write_feed
+    # Landing lines made up for the test.
+    lines = spark.createDataFrame(
+        [("a.jsonl", 1, GOOD), ("a.jsonl", 2, "not json"), ("b.jsonl", 1, GOOD)],
+        "file_name string, line_no long, line string")
+    parsed = parse_partner_lines(lines)
+    out = os.path.join(scratch, "feed")
+    write_feed(parsed, out)
+    write_feed(parsed, out)
+    write_feed(parse_partner_lines(lines.where("file_name = 'a.jsonl'")), out)
+    good = spark.read.parquet(os.path.join(out, "good"))
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert good.count() == 2 and bad.count() == 1
+    assert bad.first().line == "not json" and bad.first().error == "not_json"
