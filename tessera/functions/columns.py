@@ -65,8 +65,10 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def to_utc_instant(ts: Column | str) -> Column:
-    """Read a zone-less TIMESTAMP_NTZ as a UTC instant (TIMESTAMP)."""
-    return F.to_utc_timestamp(col_of(ts).cast("timestamp"), F.current_timezone())
+    """Read a zone-less TIMESTAMP_NTZ as a UTC instant (TIMESTAMP), whatever
+    the session zone: the UTC wall clock is moved to the session zone's wall
+    clock, which the cast then reads as that instant."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), col_of(ts)).cast("timestamp")
 
 
 # --- text ------------------------------------------------------------------
@@ -74,12 +76,16 @@ def to_utc_instant(ts: Column | str) -> Column:
 def value_text(c: Column | str, data_type: T.DataType) -> Column:
     """A value written as text the way profiles report it.
 
-    Integers in decimal, doubles in shortest round-trip text, timestamps as
-    ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in the session zone (UTC), dates as
-    ``yyyy-MM-dd``, strings unchanged.
+    Integers in decimal, doubles in shortest round-trip text, instants
+    (TIMESTAMP) as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC whatever the session
+    zone, zone-less timestamps as stored, dates as ``yyyy-MM-dd``, strings
+    unchanged.
     """
     c = col_of(c)
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(data_type, T.TimestampType):
+        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()),
+                             "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if isinstance(data_type, T.TimestampNTZType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
 

@@ -68,20 +68,6 @@ def neighbour_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     return df.withColumn(name, near.getField("__v")).drop("__pk", "__seed")
 
 
-def mark_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                 tracked: Sequence[str], ts: str, flag: str = "is_change") -> DataFrame:
-    """Flag rows whose tracked columns differ from the previous row of the key.
-
-    The first row of every key is flagged.  Comparison is null-safe.
-    """
-    state = F.struct(*[F.col(c) for c in tracked])
-    df = df.withColumn("__b", time_bucket(ts))
-    df = neighbour_in_order(df, keys, order, "__b", F.struct(state.alias("s")), "__prev")
-    prev = F.col("__prev.s")
-    return (df.withColumn(flag, F.col("__prev").isNull() | ~prev.eqNullSafe(state))
-              .drop("__b", "__prev"))
-
-
 def build_history(states: DataFrame, keys: Sequence[str], ts: str,
                   order: Sequence[str | Column], tracked: Sequence[str],
                   closes: Column | None = None, carry: Sequence[str] = (),

@@ -18,6 +18,3 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
-
-def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, data_dir, n) for n in names]

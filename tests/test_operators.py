@@ -200,3 +200,19 @@ def test_build_history_matches_brute_force(spark, bucket):
     got = sorted(((r.k, r.valid_from, r.valid_to, r.v) for r in h.collect()), key=str)
     want = [(k, ts(a), ts(b), v) for k, a, b, v in _brute_history(rows)]
     assert got == sorted(want, key=str)
+
+
+def test_utc_reading_and_formatting_ignore_session_zone(spark):
+    from tessera.functions.columns import to_utc_instant, utc_date, value_text
+    from pyspark.sql import types as T
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2024-01-01 23:30:00' AS t")
+        row = df.select(to_utc_instant("t").alias("i")).select(
+            F.unix_micros("i").alias("us"), utc_date("i").alias("d"),
+            value_text(F.col("i"), T.TimestampType()).alias("txt")).first()
+        assert row.us == int(dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc).timestamp()) * 10**6
+        assert row.d == dt.date(2024, 1, 1)
+        assert row.txt == "2024-01-01 23:30:00.000000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
