@@ -90,9 +90,15 @@ def value_text(c: Column | str, data_type: T.DataType) -> Column:
     return c.cast("string")
 
 
+def strip_spaces(c: Column | str) -> Column:
+    """Remove leading and trailing white space of any kind (``trim`` removes
+    only the space character)."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+
+
 def collapse_spaces(c: Column | str) -> Column:
     """Trim and collapse every run of white space to one space."""
-    return F.trim(F.regexp_replace(col_of(c), r"\s+", " "))
+    return strip_spaces(F.regexp_replace(col_of(c), r"\s+", " "))
 
 
 def null_if_empty(c: Column) -> Column:

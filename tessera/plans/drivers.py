@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import collapse_spaces, date_key, null_if_empty
+from ..functions.columns import collapse_spaces, date_key, null_if_empty, strip_spaces
 from ..functions.tokens import keyed_token
 from ..operators.history import attach_as_of, build_history
 from ..operators.incremental import run_incremental
@@ -268,7 +268,7 @@ def mask_driver_pii(spark: SparkSession, data_dir: str, secret: str | None = Non
     key = secret if secret is not None else spark.conf.get("tessera.pii.key", DEFAULT_PII_KEY)
     d = load_table(spark, data_dir, "drivers")
     name = null_if_empty(F.lower(collapse_spaces("full_name")))
-    email = null_if_empty(F.lower(F.trim(F.col("email"))))
+    email = null_if_empty(F.lower(strip_spaces("email")))
     phone = null_if_empty(F.regexp_replace(F.col("phone"), r"[^0-9]", ""))
     return d.select("driver_id",
                     keyed_token(name, key, "name").alias("name_token"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import date_key, fare_plus_tip, utc_date
+from ..functions.columns import date_key, fare_plus_tip, strip_spaces, utc_date
 from ..operators.latest import latest_per_key
 from ..operators.quality import (count_violations, exact_repeat_rows, profile_columns,
                                  repeated_key_rows)
@@ -102,7 +102,7 @@ def validated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform(reports: DataFrame) -> DataFrame:
     """Silver shape: every trips column but notes, payment_method trimmed and
     lower-cased, plus the UTC request date."""
-    cols = [F.lower(F.trim(F.col(c))).alias(c) if c == "payment_method" else F.col(c)
+    cols = [F.lower(strip_spaces(F.col(c))).alias(c) if c == "payment_method" else F.col(c)
             for c in TRIP_COLUMNS if c != "notes"]
     return reports.select(*cols, utc_date("requested_at").alias("request_date"))
 
@@ -161,7 +161,7 @@ def load_trips_silver(spark: SparkSession, data_dir: str, out_path: str | None =
     return read_partitioned(spark, silver_path, silver_schema())
 
 
-_CURRENT_SQL = """
+_CURRENT_SQL = r"""
 WITH cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) AS rn
@@ -184,7 +184,8 @@ flagged AS (
 silver AS (
   SELECT trip_id, rider_id, driver_id, vehicle_id, pickup_zone, dropoff_zone, requested_at,
          pickup_at, dropoff_at, distance_km, fare, tip,
-         lower(trim(payment_method)) AS payment_method, status, source, received_at,
+         lower(regexp_replace(payment_method, '^\s+|\s+$', '', 'g')) AS payment_method,
+         status, source, received_at,
          CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS request_date
   FROM flagged WHERE len(reasons) = 0)
 """
