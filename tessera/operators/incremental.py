@@ -5,8 +5,9 @@ A target folder holds numbered snapshots and a mark per committed batch::
     <target>/snapshots/<version>/   the full target after that batch
     <target>/marks/<version>/       one row: version, mark (UTC instant text)
 
-Each run reads the last committed mark, then processes the UTC days of the
-arrival column after it, in order.  A batch takes the source rows with
+Each run reads the last committed mark, stages the source rows after it once
+(partitioned by UTC day of arrival, so a batch reads only its own day), then
+processes those days in order.  A batch takes the source rows with
 ``mark < arrival <= batch end``, merges them into the last snapshot with a
 caller-supplied function, writes the new snapshot, and only then writes the
 mark.  A run that stops anywhere leaves at most an uncommitted snapshot
@@ -74,6 +75,36 @@ def pending_days(source: DataFrame, arrival: str, mark: str | None) -> list[dt.d
     return [r["d"] for r in days.orderBy("d").collect()]
 
 
+STAGE_DAY = "arrival_day"
+
+
+def stage_by_day(source: DataFrame, arrival: str, mark: str | None, folder: str) -> DataFrame:
+    """Write the source rows after ``mark`` once, partitioned by UTC day of
+    arrival, and return a reader over them.
+
+    Every batch then reads only its day's partition (partition pruning)
+    instead of scanning the whole source again: one pass over the source per
+    run, not one per batch.  Staging replaces only the days it writes.
+    """
+    rows = source
+    if mark is not None:
+        rows = rows.where(F.col(arrival) > F.lit(mark).cast("timestamp"))
+    staged = rows.withColumn(STAGE_DAY, utc_date(arrival))
+    (staged.hint("rebalance", STAGE_DAY).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy(STAGE_DAY).parquet(folder))
+    return source.sparkSession.read.schema(staged.schema).parquet(folder)
+
+
+def _batch_rows(staged: DataFrame, arrival: str, day: dt.date, mark: str | None,
+                end: str) -> DataFrame:
+    # A row at exactly the batch end (midnight) sits in the next day's partition.
+    rows = staged.where(F.col(STAGE_DAY).isin(day, day + dt.timedelta(days=1))
+                        & (F.col(arrival) <= F.lit(end).cast("timestamp")))
+    if mark is not None:
+        rows = rows.where(F.col(arrival) > F.lit(mark).cast("timestamp"))
+    return rows.drop(STAGE_DAY)
+
+
 def run_incremental(spark: SparkSession, source: DataFrame, arrival: str, target_path: str,
                     merge: Callable[[DataFrame, DataFrame], DataFrame],
                     initial: DataFrame | None = None,
@@ -98,13 +129,13 @@ def run_incremental(spark: SparkSession, source: DataFrame, arrival: str, target
         version, mark = state
         snapshot = spark.read.parquet(_snapshot_path(target_path, version))
     done = 0
-    for day in pending_days(source, arrival, mark):
+    days = pending_days(source, arrival, mark)
+    staged = stage_by_day(source, arrival, mark, f"{target_path}/staged") if days else None
+    for day in days:
         if max_batches is not None and done >= max_batches:
             break
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()).strftime(_MARK_FORMAT)
-        batch = source.where(F.col(arrival) <= F.lit(end).cast("timestamp"))
-        if mark is not None:
-            batch = batch.where(F.col(arrival) > F.lit(mark).cast("timestamp"))
+        batch = _batch_rows(staged, arrival, day, mark, end)
         nxt = merge(snapshot, batch).select(*snapshot.columns)
         snapshot = _write_snapshot(nxt, target_path, version + 1)
         _commit(spark, target_path, version + 1, end)
@@ -135,22 +166,22 @@ def run_incremental_partitioned(spark: SparkSession, source: DataFrame, arrival:
     state = last_commit(spark, target_path)
     version, mark = state if state is not None else (0, None)
     columns = source.columns
+    table_schema = source.withColumn(PART_COLUMN, partition).schema
 
     def current() -> DataFrame | None:
         try:
-            return spark.read.parquet(table)
+            return spark.read.schema(table_schema).parquet(table)
         except AnalysisException:
             return None
 
     done = 0
-    for day in pending_days(source, arrival, mark):
+    days = pending_days(source, arrival, mark)
+    staged = stage_by_day(source, arrival, mark, f"{target_path}/staged") if days else None
+    for day in days:
         if max_batches is not None and done >= max_batches:
             break
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()).strftime(_MARK_FORMAT)
-        batch = source.where(F.col(arrival) <= F.lit(end).cast("timestamp"))
-        if mark is not None:
-            batch = batch.where(F.col(arrival) > F.lit(mark).cast("timestamp"))
-        batch = batch.withColumn(PART_COLUMN, partition)
+        batch = _batch_rows(staged, arrival, day, mark, end).withColumn(PART_COLUMN, partition)
         existing = current()
         if existing is None:
             base = batch.limit(0)
