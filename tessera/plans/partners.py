@@ -41,17 +41,22 @@ def write_feed(parsed: DataFrame, out_path: str) -> tuple[str, str]:
     of adding copies.
     """
     good_path, bad_path = f"{out_path}/good", f"{out_path}/quarantine"
-    # One task per landing file: each file's partition is written by one
-    # writer, and the parse runs once for both outputs.
-    parsed = (parsed.withColumn("source_file", F.col("file_name"))
-              .repartition("source_file").persist())
+    # The parse is computed once for both outputs.  Persisting also keeps the
+    # optimizer from pushing the good/bad filters into the parse, which would
+    # copy the error test into every typed column.
+    parsed = parsed.withColumn("source_file", F.col("file_name")).persist()
     try:
         writer_opts = {"partitionOverwriteMode": "dynamic"}
+        # Rebalancing on the file clusters each file's rows into few output
+        # files, while adaptive execution still splits a very large landing
+        # file over several tasks.
         (parsed.where(~F.col("is_malformed")).drop("line", "is_malformed", "error")
+               .hint("rebalance", "source_file")
                .write.mode("overwrite").options(**writer_opts).partitionBy("source_file")
                .parquet(good_path))
         (parsed.where(F.col("is_malformed"))
                .select("file_name", "line_no", "line", "error", "source_file")
+               .hint("rebalance", "source_file")
                .write.mode("overwrite").options(**writer_opts).partitionBy("source_file")
                .parquet(bad_path))
     finally:
@@ -76,17 +81,20 @@ def ingest_partner_feed(spark: SparkSession, data_dir: str, out_path: str | None
     return good.select(*FEED_COLUMNS).unionByName(bad)
 
 
-def partner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_reconciliation(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Match partner-reported trips with the platform's completed partner trips.
 
-    Feed side: good feed rows, the first per trip_id by (file, line).
-    Platform side: latest reports with source 'partner' and status
-    'completed'.  One row per trip_id on either side with the result
-    'matched', 'amount_mismatch', 'missing_in_trips' or 'missing_in_feed'.
+    Feed side: the good rows of the ingested feed (the landing lines are
+    ingested into ``out_path`` first and the typed table is read back), the
+    first per trip_id by (file, line).  Platform side: latest reports with
+    source 'partner' and status 'completed'.  One row per trip_id on either
+    side with the result 'matched', 'amount_mismatch', 'missing_in_trips' or
+    'missing_in_feed'.
     """
-    feed = parse_partner_lines(load_table(spark, data_dir, "partner_feed"))
-    feed = first_per_key(feed.where(~F.col("is_malformed")), ["trip_id"],
-                         ["file_name", "line_no"])
+    path = out_path or new_work_path(spark, "partner_feed")
+    good_path, _ = write_feed(parse_partner_lines(load_table(spark, data_dir, "partner_feed")), path)
+    feed = spark.read.parquet(good_path).select("trip_id", "file_name", "line_no", "amount")
+    feed = first_per_key(feed, ["trip_id"], ["file_name", "line_no"])
     feed = feed.select("trip_id", F.col("amount").alias("feed_amount"),
                        F.lit(True).alias("in_feed"))
     trips = latest_reports(load_table(spark, data_dir, "trips"), ["source", "status", "fare"])
@@ -104,7 +112,6 @@ def partner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                     "feed_amount", "trip_fare", result.alias("result"))
 
 
-
 _FEED_CTES = r"""
 c AS (
   SELECT file_name, line_no,
