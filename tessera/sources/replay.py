@@ -8,6 +8,7 @@ picks files oldest first -- delivers them in that order, one slice per
 micro-batch (``maxFilesPerTrigger=1``).  A slice must be a single file:
 two files of one slice could land in different micro-batches, and the
 second would then arrive behind a watermark already advanced past it.
+Choose ``slices`` so that one slice is a sensible file size.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ def write_replay(df: DataFrame, order_by: str, folder: str, slices: int = 8) ->
         if upper is not None:
             cond = key <= F.lit(upper)
             part = part.where(cond | key.isNull()) if lower is None else part.where(cond)
-        part.coalesce(1).write.mode("append").parquet(folder)
+        # repartition, not coalesce: the scan and filter stay parallel and
+        # only the slice's single file is written by one task.
+        part.repartition(1).write.mode("append").parquet(folder)
         lower = upper
     return folder
