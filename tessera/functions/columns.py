@@ -82,6 +82,8 @@ def value_text(c: Column | str, data_type: T.DataType) -> Column:
     unchanged.
     """
     c = col_of(c)
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return double_text(c)
     if isinstance(data_type, T.TimestampType):
         return F.date_format(F.to_utc_timestamp(c, F.current_timezone()),
                              "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -96,6 +98,24 @@ def strip_spaces(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
 
 
+def double_text(c: Column | str) -> Column:
+    """Shortest round-trip text of a double in plain decimal notation.
+
+    Spark's own cast writes the shortest digits but switches to E-notation
+    at 1e7 and below 1e-3.  A double converted to DECIMAL keeps those same
+    shortest digits, so the decimal's text with trailing zeros removed is
+    the plain form (``12345678.9``, ``0.0001``, ``3.0``).  Values a
+    DECIMAL(38, 18) cannot hold exactly (beyond 1e20 or below 1e-6 in size),
+    NaN and infinities keep Spark's text.
+    """
+    c = col_of(c)
+    dec = c.try_cast(T.DecimalType(38, 18))
+    plain = F.regexp_replace(F.regexp_replace(dec.cast("string"), "0+$", ""), r"\.$", ".0")
+    small = (F.abs(c) < F.lit(1e-6)) & (c != 0)
+    return F.when(c.isNull(), F.lit(None)).when(dec.isNull() | small, c.cast("string")) \
+            .otherwise(plain)
+
+
 def collapse_spaces(c: Column | str) -> Column:
     """Trim and collapse every run of white space to one space."""
     return strip_spaces(F.regexp_replace(col_of(c), r"\s+", " "))

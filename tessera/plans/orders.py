@@ -99,6 +99,27 @@ def profile_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(load_table(spark, data_dir, "customer"))
 
 
+def profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """DuckDB statement of a column profile; ``columns`` pairs each name with
+    how its values are written: 'num' (numbers), 'text' or 'instant'."""
+    parts = []
+    for name, kind in columns:
+        if kind == "instant":
+            lo = f"strftime(min({name}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+            hi = f"strftime(max({name}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+        else:
+            lo, hi = f"CAST(min({name}) AS VARCHAR)", f"CAST(max({name}) AS VARCHAR)"
+        parts.append(f"SELECT '{name}' AS column_name, count(*) - count({name}) AS null_count, "
+                     f"count(DISTINCT {name}) AS distinct_count, {lo} AS min_value, "
+                     f"{hi} AS max_value FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_CUSTOMER_SQL = profile_sql("customer", [
+    ("c_custkey", "num"), ("c_name", "text"), ("c_nationkey", "num"), ("c_acctbal", "num"),
+    ("c_mktsegment", "text")])
+
+
 def check_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of not-null, uniqueness, range and foreign-key rules in lineitem.
 

@@ -21,6 +21,7 @@ from ..operators.quality import (count_violations, exact_repeat_rows, profile_co
                                  repeated_key_rows)
 from ..operators.summaries import rollup_totals, top_k_per_group
 from ..operators.writes import read_partitioned, write_partitions
+from .orders import profile_sql
 from ..session import new_work_path
 from ..sources.tables import load_table
 
@@ -253,6 +254,14 @@ def profile_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(load_table(spark, data_dir, "trips"))
 
 
+PROFILE_TRIPS_SQL = profile_sql("trips", [
+    ("trip_id", "num"), ("rider_id", "num"), ("driver_id", "num"), ("vehicle_id", "num"),
+    ("pickup_zone", "num"), ("dropoff_zone", "num"), ("requested_at", "instant"),
+    ("pickup_at", "instant"), ("dropoff_at", "instant"), ("distance_km", "num"), ("fare", "num"),
+    ("tip", "num"), ("payment_method", "text"), ("status", "text"), ("source", "text"),
+    ("received_at", "instant"), ("notes", "text")])
+
+
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar rows from the first trip request date to the last receipt date.
 

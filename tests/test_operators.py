@@ -135,7 +135,7 @@ def test_profile_columns_handles_all_null_and_types(spark):
     assert got["i"] == (0, 2, "1", "3")
     assert got["n"] == (3, 0, None, None)
     assert got["s"] == (0, 3, " b", "a")
-    assert got["d"][:2] == (1, 2) and float(got["d"][2]) == 1e-5 and got["d"][3] == "2.5"
+    assert got["d"] == (1, 2, "0.00001", "2.5")
 
 
 def test_count_violations_zero_rows_and_uniqueness(spark):

@@ -14,6 +14,8 @@ BATCH_JOBS = [
     (orders.revenue_by_region_year, orders.REVENUE_BY_REGION_YEAR_SQL),
     (orders.region_nation_year_rollup, orders.REGION_NATION_YEAR_ROLLUP_SQL),
     (orders.check_lineitem, orders.CHECK_LINEITEM_SQL),
+    (orders.profile_customer, orders.PROFILE_CUSTOMER_SQL),
+    (trips.profile_trips, trips.PROFILE_TRIPS_SQL),
     (orders.orders_by_year_write, orders.ORDERS_BY_YEAR_WRITE_SQL),
     (events.latest_event_per_user, events.LATEST_EVENT_PER_USER_SQL),
     (events.event_snapshot_diff, events.EVENT_SNAPSHOT_DIFF_SQL),
