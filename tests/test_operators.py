@@ -216,3 +216,19 @@ def test_utc_reading_and_formatting_ignore_session_zone(spark):
         assert row.txt == "2024-01-01 23:30:00.000000"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hot_key_spreads_over_window_partitions(spark):
+    # One key holds most facts over 30 days; its window work must not land in one task.
+    facts = [(i, 1 if i % 4 else 2 + i % 7, ts(60 * (i % 720))) for i in range(4000)]
+    versions = [(k, ts(0), None, f"v{k}", 0) for k in range(1, 9)]
+    fdf = spark.createDataFrame(facts, "fid long, k long, t timestamp")
+    vdf = spark.createDataFrame(versions, "k long, vf timestamp, vt timestamp, label string, n int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = attach_as_of(fdf, vdf, ["k"], "t", "vf", "vt", take=["label"], tie=["n"])
+        spread = (out.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count())
+        assert spread > 1
+        assert out.where("k = 1 AND label = 'v1'").count() == 3000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
