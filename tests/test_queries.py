@@ -154,3 +154,27 @@ def test_silver_and_quarantine_partition_the_trips(spark, folder):
     every = {r.trip_id for r in spark.read.parquet(os.path.join(folder, "trips.parquet"))
              .select("trip_id").distinct().collect()}
     assert not silver & bad and silver | bad == every
+
+
+def test_driver_merge_and_trip_load_resume_after_stop(spark, sf001, tmp_path):
+    for job, sql, name in ((drivers.merge_driver_changes, drivers.MERGE_DRIVER_CHANGES_SQL, "d"),
+                           (trips.incremental_trips_load, trips.INCREMENTAL_TRIPS_LOAD_SQL, "t")):
+        path = str(tmp_path / name)
+        job(spark, sf001, out_path=path, max_batches=4)      # stops after four days
+        assert_same(job(spark, sf001, out_path=path), sf001, sql)
+        assert_same(job(spark, sf001, out_path=path), sf001, sql)  # a rerun changes nothing
+
+
+def test_silver_rerun_replaces_only_its_dates(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    path = str(tmp_path / "silver")
+    silver_path, _ = trips.write_silver(spark, sf001, path)
+    before = trips.read_partitioned(spark, silver_path, trips.silver_schema())
+    dates = sorted({r.request_date for r in before.select("request_date").distinct().collect()})
+    keep = before.where(F.col("request_date") != dates[0]).collect()
+    # rerun one date with a changed row set: only that date's partition changes
+    rerun = trips.clean_trips(spark, sf001).where(F.col("request_date") == dates[0]).limit(1)
+    trips.write_partitions(rerun, silver_path, ["request_date"])
+    after = trips.read_partitioned(spark, silver_path, trips.silver_schema())
+    assert after.where(F.col("request_date") == dates[0]).count() == 1
+    assert sorted(after.where(F.col("request_date") != dates[0]).collect()) == sorted(keep)
