@@ -158,7 +158,7 @@ def test_keyed_token_is_hmac_sha256(spark):
 
 
 def _brute_history(rows):
-    """Reference versions: rows are (key, minute, value, is_delete) in order."""
+    """Expected versions: rows are (key, minute, value, is_delete) in order."""
     out = []
     by_key = {}
     for r in sorted(rows, key=lambda r: (r[0], r[1])):
