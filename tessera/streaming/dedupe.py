@@ -13,8 +13,8 @@ each micro-batch through ``foreachBatch`` as a static plan:
 
 1. the batch is reduced to one row per (key, time);
 2. the previously kept rows of the batch's keys are read back from the sink
-   -- only those within ``delay`` before the batch's earliest time, which
-   partition pruning on the sink's day column keeps small;
+   -- only those within ``delay`` before the batch's earliest time, from the
+   few day folders that can hold them (no listing of the whole sink);
 3. per key, the batch's times are folded in order (``aggregate`` over the
    sorted times, a JVM higher-order function) starting from the last kept
    time, which yields the times to keep;
@@ -58,16 +58,22 @@ def keep_times(times: Column, last_kept: Column, delay_seconds: int) -> Column:
 
 
 def _prior_kept(spark, sink: str, key: str, ts: str, keys: DataFrame, since: dt.datetime,
-                batch_id: int) -> DataFrame | None:
-    """Last kept time per key among earlier batches' rows at or after ``since``."""
+                until: dt.datetime, batch_id: int) -> DataFrame | None:
+    """Last kept time per key among earlier batches' rows at or after ``since``.
+
+    Only the sink's day folders from ``since`` to ``until`` are listed and
+    read (one spare day on each side guards against the driver's local zone
+    shifting a date), so the look-back stays small however long the stream
+    has run.
+    """
+    first, last = since.date() - dt.timedelta(days=1), until.date() + dt.timedelta(days=1)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    pattern = f"{sink}/{DAY_COLUMN}={{{','.join(d.isoformat() for d in days)}}}"
     try:
-        kept = spark.read.parquet(sink)
+        kept = spark.read.option("basePath", sink).parquet(pattern)
     except AnalysisException:
         return None
-    # One spare day guards against the driver's local zone shifting the date.
-    first_day = since.date() - dt.timedelta(days=1)
-    kept = kept.where((F.col(DAY_COLUMN) >= F.lit(first_day)) & (F.col(BATCH_COLUMN) < batch_id)
-                      & (F.col(ts) >= F.lit(since)))
+    kept = kept.where((F.col(BATCH_COLUMN) < batch_id) & (F.col(ts) >= F.lit(since)))
     return (kept.select(key, ts).join(keys, key, "left_semi")
             .groupBy(key).agg(F.max(ts).alias("__last")))
 
@@ -81,14 +87,14 @@ def dedupe_batch(batch: DataFrame, batch_id: int, sink: str, key: str, ts: str,
     try:
         passthrough = batch.where(F.col(key).isNull() | F.col(ts).isNull())
         keyed = batch.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-        since = keyed.agg(F.min(ts)).first()[0]
+        since, until = keyed.agg(F.min(ts), F.max(ts)).first()
         out = passthrough
         if since is not None:
             one = latest_per_key(keyed, [key, ts], [F.struct(*[F.col(c) for c in cols])])
             keys = one.select(key).distinct()
             per_key = one.groupBy(key).agg(F.array_sort(F.collect_list(ts)).alias("__times"))
             prior = _prior_kept(spark, sink, key, ts, keys,
-                                since - dt.timedelta(seconds=delay_seconds), batch_id)
+                                since - dt.timedelta(seconds=delay_seconds), until, batch_id)
             if prior is not None:
                 per_key = per_key.join(prior, key, "left")
             else:
