@@ -64,10 +64,13 @@ def hourly_event_counts(stream: DataFrame, lateness: str = "2 hours") -> DataFra
     """Tumbling one-hour counts and value sums per event type, with windows
     closed (and their state dropped) once the watermark passes their end."""
     s = stream.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+    # Summed as decimals (exact for values with up to ten decimals), so a
+    # window's total does not depend on how rows fell into micro-batches.
+    value = F.col("value").cast("decimal(38,10)")
     agg = s.groupBy(F.window("ts", "1 hour").alias("w"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"))
+        F.count(F.lit(1)).alias("events"), F.sum(value).alias("value_sum"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "event_type", "events", "value_sum")
+                      "event_type", "events", F.col("value_sum").cast("double").alias("value_sum"))
 
 
 def events_hourly_stream(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -179,7 +182,7 @@ WITH e AS (
   FROM events WHERE ts IS NOT NULL),
 b AS (SELECT *, time_bucket(INTERVAL 1 HOUR, ts) AS window_start FROM e)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, event_type,
-       count(*) AS events, sum(value) AS value_sum
+       count(*) AS events, CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) AS value_sum
 FROM b
 WHERE seen IS NULL OR window_start + INTERVAL 1 HOUR > seen - INTERVAL 2 HOURS
 GROUP BY window_start, event_type
