@@ -115,3 +115,36 @@ SELECT vehicle_id, arg_min_null(plate, seq) AS plate, arg_min_null(driver_id, se
        arg_max_null(next_date, seq) AS valid_to, arg_max_null(next_date, seq) IS NULL AS is_current
 FROM y GROUP BY vehicle_id, run
 """
+
+
+def normalized_plate(plate) -> F.Column:
+    """A plate in upper case with everything but letters and digits removed."""
+    return F.upper(F.regexp_replace(plate, "[^A-Za-z0-9]", ""))
+
+
+def vehicle_plate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles whose plate is written in more than one way across exports.
+
+    Plates that differ only in case or separators (``ABC-1234`` and
+    ``abc1234``) normalize to the same text; one row per (vehicle,
+    normalized plate) with more than one raw spelling: the sorted spellings
+    and the first and last export listing the vehicle with that plate.  The
+    spellings of one vehicle are few, so collecting them per group is
+    bounded.
+    """
+    ex = load_table(spark, data_dir, "vehicle_exports").where(F.col("plate").isNotNull())
+    g = ex.groupBy("vehicle_id", normalized_plate(F.col("plate")).alias("normalized_plate")).agg(
+        F.array_sort(F.collect_set("plate")).alias("variants"),
+        F.min("export_date").alias("first_seen"), F.max("export_date").alias("last_seen"))
+    return g.where(F.size("variants") > 1)
+
+
+VEHICLE_PLATE_VARIANTS_SQL = """
+WITH p AS (SELECT vehicle_id, plate, export_date,
+                  upper(regexp_replace(plate, '[^A-Za-z0-9]', '', 'g')) AS normalized_plate
+           FROM vehicle_exports WHERE plate IS NOT NULL)
+SELECT vehicle_id, normalized_plate, list_sort(list_distinct(list(plate))) AS variants,
+       min(export_date) AS first_seen, max(export_date) AS last_seen
+FROM p GROUP BY vehicle_id, normalized_plate
+HAVING count(DISTINCT plate) > 1
+"""
