@@ -179,3 +179,31 @@ def test_silver_rerun_replaces_only_its_dates(spark, sf001, tmp_path):
     after = trips.read_partitioned(spark, silver_path, trips.silver_schema())
     assert after.where(F.col("request_date") == dates[0]).count() == 1
     assert sorted(after.where(F.col("request_date") != dates[0]).collect()) == sorted(keep)
+
+
+def _apply(old, new, diff, key):
+    """Old rows minus deleted and updated keys, plus the new rows of inserted
+    and updated keys."""
+    changed = diff.select(key, "change")
+    kept = old.join(changed, key, "left_anti").select(*old.columns)
+    added = new.join(changed.where("change <> 'deleted'"), key, "left_semi").select(*old.columns)
+    return kept.unionByName(added)
+
+
+def test_event_snapshot_diff_applied_to_old_gives_new(spark, folder):
+    ev = spark.read.parquet(os.path.join(folder, "events.parquet"))
+    old = events._snapshot_before(ev, "2024-01-10 00:00:00")
+    new = events._snapshot_before(ev, "2024-01-20 00:00:00")
+    diff = events.event_snapshot_diff(spark, folder)
+    assert sorted(_apply(old, new, diff, "user_id").collect()) == sorted(new.collect())
+
+
+def test_vehicle_diff_applied_to_first_export_gives_last(spark, folder):
+    from pyspark.sql import functions as F
+    ex = spark.read.parquet(os.path.join(folder, "vehicle_exports.parquet"))
+    first, last = ex.agg(F.min("export_date"), F.max("export_date")).first()
+    cols = ["vehicle_id", *vehicles.COMPARED]
+    old = ex.where(F.col("export_date") == first).select(*cols).dropDuplicates()
+    new = ex.where(F.col("export_date") == last).select(*cols).dropDuplicates()
+    diff = vehicles.diff_vehicle_exports(spark, folder)
+    assert sorted(_apply(old, new, diff, "vehicle_id").collect()) == sorted(new.collect())
