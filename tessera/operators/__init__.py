@@ -1,0 +1,2 @@
+"""Reusable DataFrame transformations: latest rows, histories, as-of joins, diffs,
+rollups, data-quality rules, partition-replacing writes and incremental loads."""

@@ -1,0 +1 @@
+"""The jobs, one module per data domain."""

@@ -1,0 +1 @@
+"""Reading tables, landing files and replayed streams."""
