@@ -197,9 +197,13 @@ TRIPS_QUARANTINE_SQL = _CURRENT_SQL + (
     "SELECT trip_id, received_at, reasons FROM flagged WHERE len(reasons) > 0")
 
 
-def trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current trip reports failing validation, with every rule each breaks."""
-    return quarantined_trips(spark, data_dir)
+def trips_quarantine(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Current trip reports failing validation, with every rule each breaks,
+    as written beside the clean table by the silver load and read back."""
+    path = out_path or new_work_path(spark, "trips_silver")
+    _, quarantine_path = write_silver(spark, data_dir, path)
+    q = quarantined_trips(spark, data_dir)
+    return spark.read.schema(q.schema).parquet(quarantine_path)
 
 
 def check_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,8 +329,21 @@ SELECT city, CAST(rank AS INTEGER) AS rank, zone_id, zone_name, trips FROM ranke
 """
 
 
-def zone_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, outcomes, revenue and mean wait per request date and pickup zone."""
+def zone_daily_metrics(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Requests, outcomes, revenue and mean wait per request date and pickup zone.
+
+    The metrics are written partitioned by request_date with dynamic
+    partition overwrite (a rerun rewrites only the dates it computes) and
+    read back.
+    """
+    metrics = zone_daily_metric_rows(spark, data_dir)
+    path = out_path or new_work_path(spark, "zone_daily_metrics")
+    write_partitions(metrics, path, ["request_date"])
+    return read_partitioned(spark, path, metrics.schema).select(*metrics.columns)
+
+
+def zone_daily_metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``zone_daily_metrics``, before they are written."""
     s = clean_trips(spark, data_dir)
     status = F.col("status")
     completed = status == "completed"
