@@ -150,6 +150,14 @@ def stream_trip_event_windows(spark: SparkSession, data_dir: str,
     """
     work = work or new_work_path(spark, "trip_event_windows")
     dedup = run_trip_event_dedupe(spark, data_dir, work)
+    return run_window_updates(spark, dedup, work)
+
+
+def run_window_updates(spark: SparkSession, dedup: str, work: str) -> DataFrame:
+    """Stream the de-duplicated events in ``dedup`` through the window
+    aggregation into an update log under ``work`` and return the final
+    windows (the last update of each).  Rerunning on the same ``work``
+    resumes from the checkpoint."""
     schema = spark.read.parquet(dedup).schema
     windows = zone_event_windows(spark.readStream.schema(schema).parquet(dedup)
                                  .select(*TRIP_EVENT_COLUMNS))

@@ -148,3 +148,35 @@ def test_hourly_windows_resume_to_same_result(spark, scratch):
     a = sorted(spark.read.parquet(one[1]).collect())
     b = sorted(spark.read.parquet(two[1]).collect())
     assert a == b and len(a) > 0
+
+
+def test_zone_windows_resume_to_same_windows(spark, scratch):
+    from tessera.streaming.jobs import run_window_updates
+    rows = []
+    for i in range(300):
+        ev_ts = T0 + dt.timedelta(minutes=4 * i)
+        late = dt.timedelta(minutes=50) if i % 17 == 0 else dt.timedelta(seconds=5)
+        rows.append((f"e{i}", i // 4, "requested" if i % 2 else "accepted", ev_ts, ev_ts + late,
+                     None if i % 5 == 0 else 100 + i % 3, i % 3, 0.0, 0.0, "{}"))
+    df = spark.createDataFrame(rows, "event_id string, trip_id long, event_type string, "
+                               "event_ts timestamp, received_ts timestamp, driver_id long, "
+                               "zone_id long, lat double, lon double, payload string")
+    one = os.path.join(scratch, "one")
+    write_replay(df, "received_ts", os.path.join(one, "dedup"), slices=3)
+    a = run_window_updates(spark, os.path.join(one, "dedup"), one)
+    two = os.path.join(scratch, "two")
+    cut = T0 + dt.timedelta(minutes=600)
+    write_replay(df.where(F.col("received_ts") < F.lit(cut)), "received_ts",
+                 os.path.join(two, "dedup"), slices=2)
+    run_window_updates(spark, os.path.join(two, "dedup"), two)
+    write_replay(df.where(F.col("received_ts") >= F.lit(cut)), "received_ts",
+                 os.path.join(two, "dedup"), slices=2)
+    b = run_window_updates(spark, os.path.join(two, "dedup"), two)
+    ra, rb = sorted(a.collect()), sorted(b.collect())
+    assert ra == rb and len(ra) > 0
+    # an event counts only when received at most 30 minutes after its window ends
+    counted = sum(r.events for r in ra)
+    expected = sum(1 for r in rows
+                   if r[4] <= r[3] - dt.timedelta(minutes=r[3].minute % 15, seconds=r[3].second)
+                   + dt.timedelta(minutes=45))
+    assert counted == expected
