@@ -27,12 +27,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.arrow import bound_batches
 from tessera.sources.tables import load_table
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Words whose ids a worker remembers; beyond it, the table starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 _NEVER = 1 << 60
 
@@ -160,6 +161,7 @@ def codec_of(tokenizer_json: str) -> BytePairCodec:
 def share_tokenizer(spark: SparkSession, tokenizer_path: str | None):
     """Send the tokenizer file (a few MB) to the workers once; it has to be
     readable on the driver only."""
+    bound_batches(spark)
     with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as f:
         return spark.sparkContext.broadcast(f.read())
 
