@@ -150,6 +150,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each near-duplicate group, with all its columns.
+
+    Of rows that repeat an id, one stays; rows without an id all stay.
+    """
+    groups = near_duplicates(spark, docs, words, percent)
+    kept = groups.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    return (docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id IS NULL")))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by their two-word shingles."""
     return near_duplicates(spark, load_table(spark, data_dir, "documents"), words=2, percent=80)
