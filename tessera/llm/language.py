@@ -5,9 +5,9 @@ text is the mean of its subwords' embeddings, and a linear softmax over that mea
 gives the languages' probabilities.  Embeddings and softmax are trained together
 by stochastic gradient descent, on whole texts and on short cuttings of them.
 
-On cuttings kept aside, a temperature fits the probabilities to the share of
-right answers, and a rejection level is set: the lowest confidence from which on
-the answers are right as often as asked.
+On texts and cuttings kept aside, a temperature is fitted that brings the
+probabilities in line with how often the answers are right.  An answer whose
+calibrated probability is below a half is rejected: it is more likely wrong.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tessera.sources.tables import load_table
 SAMPLE_PER_LANGUAGE = 300  # documents of each language that a fit may use
 BUCKETS, WIDTH = 4096, 16
 UNKNOWN = "und"
-RIGHT_WHEN_SURE = 0.99  # asked share of right answers among those not rejected
+ACCEPTED_FROM = 0.5  # calibrated probability from which an answer is accepted
 REMEMBERED_WORDS = 200_000
 
 _LETTERS = regex.compile(r"\p{L}+")
@@ -48,13 +48,12 @@ def subword_buckets(word: str) -> list[int]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Each bucket's share in the languages' logits, and how far to trust them."""
+    """Each bucket's share in the languages' logits, and how sharp these are."""
 
     languages: tuple[str, ...]
     logits: np.ndarray  # bucket x language: embeddings times softmax weights
     bias: np.ndarray
     temperature: float
-    reject_below: float
 
     def probabilities(self, means: np.ndarray) -> np.ndarray:
         z = (means + self.bias) / self.temperature
@@ -93,8 +92,10 @@ def _cuttings(text: str, rng: np.random.Generator, n: int) -> list[str]:
 def fit_language(texts: list[str], langs: list[str], seed: int = 1, epochs: int = 5,
                  batch: int = 64, rate: float = 2.0) -> LanguageModel:
     """Train on texts and their languages.  A tenth of the texts is kept aside to
-    fit the temperature and the rejection level."""
+    fit the temperature.  Without texts, the model knows no language."""
     languages = tuple(sorted(set(langs)))
+    if not languages:
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     rng = np.random.default_rng(seed)
     known: dict[str, list[int]] = {}
     rows, answers, aside = [], [], []
@@ -138,21 +139,14 @@ def fit_language(texts: list[str], langs: list[str], seed: int = 1, epochs: int
     logits = embeddings @ softmax
 
     test = np.flatnonzero(aside) if aside.any() else np.arange(len(rows))
-    means = np.concatenate([dense(test[i:i + 256]) @ logits for i in range(0, len(test), 256)]) \
-        if len(test) else np.zeros((0, len(languages)))
-    best = LanguageModel(languages, logits, bias, 1.0, 0.0)
-    loss = np.inf
-    for temperature in np.geomspace(0.1, 10, 41):
-        model = LanguageModel(languages, logits, bias, float(temperature), 0.0)
-        p = model.probabilities(means)[np.arange(len(test)), y[test]]
-        if len(test) and (now := -np.log(p + 1e-9).mean()) < loss:
-            best, loss = model, now
-    p = best.probabilities(means)
-    order = np.argsort(-p.max(1)) if len(test) else np.empty(0, int)
-    right = np.cumsum(p.argmax(1)[order] == y[test][order]) / np.arange(1, len(order) + 1) if len(test) else order
-    sure = np.flatnonzero(right >= RIGHT_WHEN_SURE)
-    reject = float(p.max(1)[order[sure[-1]]]) if len(sure) and sure[-1] + 1 < len(order) else 0.0
-    return LanguageModel(languages, logits, bias, best.temperature, reject)
+    means = np.concatenate([np.zeros((0, len(languages))),
+                            *(dense(test[i:i + 256]) @ logits for i in range(0, len(test), 256))])
+
+    def loss(temperature: float) -> float:
+        p = LanguageModel(languages, logits, bias, temperature).probabilities(means)
+        return -np.log(p[np.arange(len(test)), y[test]] + 1e-9).sum()
+
+    return LanguageModel(languages, logits, bias, min(map(float, np.geomspace(0.1, 10, 41)), key=loss))
 
 
 def fit_language_of(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -168,7 +162,7 @@ def identify_language(spark: SparkSession, text: str, model: LanguageModel) -> C
 
     A null text, or one without a letter, is ``und`` with score 0, and so is every
     text if nothing could be learned; these are not accepted, and neither are
-    answers below the model's rejection level.
+    answers with a probability below ``ACCEPTED_FROM``.
     """
     bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -182,7 +176,7 @@ def identify_language(spark: SparkSession, text: str, model: LanguageModel) -> C
             p = np.zeros(1) if mean is None else model.probabilities(mean)
             langs.append(UNKNOWN if mean is None else model.languages[int(p.argmax())])
             scores.append(float(p.max()))
-        accepted = [lang != UNKNOWN and s >= model.reject_below for lang, s in zip(langs, scores)]
+        accepted = [lang != UNKNOWN and s >= ACCEPTED_FROM for lang, s in zip(langs, scores)]
         return pa.StructArray.from_arrays(
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
             names=["lang_pred", "score", "accepted"])
