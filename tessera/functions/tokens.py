@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 _BLOCK = 64  # SHA-256 block size in bytes
 
+# How a padded key reads in a printed plan.
+PADDED_KEY_TEXT = rf"[0-9A-Fa-f]{{{2 * _BLOCK}}}"
+
 
 def _padded_keys(secret: str) -> tuple[bytes, bytes]:
     key = secret.encode("utf-8")

@@ -1,22 +1,19 @@
-"""Incremental loads in arrival-time batches with a saved high-water mark.
+"""Incremental loads with a saved high-water mark.
 
-A target folder holds numbered snapshots and a mark per committed batch::
+A target folder holds the data of each load in a folder of its own and, per
+committed load, a mark: the arrival time up to which rows are in::
 
-    <target>/snapshots/<version>/   the full target after that batch
-    <target>/marks/<version>/       one row: version, mark (UTC instant text)
+    <target>/loads/load=<version>/   what that load wrote
+    <target>/marks/<version>/        version, mark and, for partitioned targets,
+                                     the load in which each partition's rows lie
 
-Each run reads the last committed mark, stages the source rows after it once
-(partitioned by UTC day of arrival, so a batch reads only its own day), then
-processes those days in order.  A batch takes the source rows with
-``mark < arrival <= batch end``, merges them into the last snapshot with a
-caller-supplied function, writes the new snapshot, and only then writes the
-mark.  A run that stops anywhere leaves at most an uncommitted snapshot
-folder, which the next run overwrites; a committed batch is never applied
-twice because the next run starts after its mark.  Every snapshot is read
-back from its files, so each batch starts from a short lineage.
+A load writes only its own new folder and then, in one step, its mark.  Until the
+mark is there, readers see the target as it was; a run that stops anywhere leaves at
+most a folder without a mark, which the next run writes again.  Committed data is
+never overwritten, and no committed row is read again from the source.
 
-All reads and writes go through Spark, so the folder can live on any shared
-file system the cluster uses.
+All reads and writes go through Spark, so the folder can live on any shared file
+system the cluster uses.
 """
 
 from __future__ import annotations
@@ -24,42 +21,75 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
+from .writes import path_exists
 
-MARK_SCHEMA = "version INT, mark STRING"
+MARK_SCHEMA = "version INT, mark STRING, part STRING, load INT"
 _MARK_FORMAT = "%Y-%m-%dT%H:%M:%S.%fZ"  # UTC instant, read the same in any session zone
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _snapshot_path(target: str, version: int) -> str:
-    return f"{target}/snapshots/{version:06d}"
+def _load_path(target: str, version: int) -> str:
+    return f"{target}/loads/load={version}"
+
+
+def _last_marks(spark: SparkSession, target: str) -> list:
+    if not path_exists(spark, f"{target}/marks"):
+        return []
+    marks = spark.read.schema(MARK_SCHEMA).json(f"{target}/marks/*")
+    last = marks.agg(F.max("version")).first()[0]
+    return marks.where(F.col("version") == last).collect()
 
 
 def last_commit(spark: SparkSession, target: str) -> tuple[int, str | None] | None:
-    """(version, mark) of the last committed batch, or None for a new target."""
-    try:
-        marks = spark.read.schema(MARK_SCHEMA).json(f"{target}/marks/*")
-    except AnalysisException:
-        return None
-    row = marks.orderBy(F.col("version").desc()).limit(1).collect()
-    if not row:
-        return None
-    return row[0]["version"], row[0]["mark"]
+    """(version, mark) of the last committed load, or None for a new target."""
+    rows = _last_marks(spark, target)
+    return (rows[0]["version"], rows[0]["mark"]) if rows else None
 
 
-def _commit(spark: SparkSession, target: str, version: int, mark: str | None) -> None:
-    row = spark.range(1).select(F.lit(version).cast("int").alias("version"),
-                                F.lit(mark).cast("string").alias("mark"))
-    row.write.mode("overwrite").json(f"{target}/marks/{version:06d}")
+def _commit(spark: SparkSession, target: str, version: int, mark: str | None,
+            parts: dict[str, int] | None = None) -> None:
+    rows = [(version, mark, p, load) for p, load in (parts or {None: None}).items()]
+    spark.createDataFrame(rows, MARK_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        f"{target}/marks/{version:06d}")
 
 
-def _write_snapshot(df: DataFrame, target: str, version: int) -> DataFrame:
-    path = _snapshot_path(target, version)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _after(source: DataFrame, arrival: str, mark: str | None) -> DataFrame:
+    arrived = F.col(arrival)
+    return source.where(arrived.isNotNull() if mark is None else arrived > F.lit(mark).cast("timestamp"))
+
+
+def run_incremental(spark: SparkSession, source: DataFrame, arrival: str, target_path: str,
+                    merge: Callable[[DataFrame, DataFrame], DataFrame], initial: DataFrame,
+                    finalize: Callable[[DataFrame], DataFrame] | None = None,
+                    until: dt.datetime | None = None) -> DataFrame:
+    """Merge everything that arrived since the saved mark into a new snapshot.
+
+    ``merge(snapshot, rows)`` returns the next snapshot; it gets all pending rows at
+    once, so a run writes one snapshot however long ago the last one was.
+    ``initial`` is the snapshot before the first load.  ``until`` (a UTC time) leaves
+    later arrivals to a later run.  Returns ``finalize`` of the latest snapshot.
+    """
+    state = last_commit(spark, target_path)
+    version, mark = state or (0, None)
+    pending = _after(source, arrival, mark)
+    if until is not None:
+        pending = pending.where(F.col(arrival) <= F.lit(until.strftime(_MARK_FORMAT)).cast("timestamp"))
+    newest = pending.agg(F.max(F.unix_micros(arrival))).first()[0]
+    snapshot = initial if state is None else \
+        spark.read.schema(initial.schema).parquet(_load_path(target_path, version))
+    if newest is not None or state is None:
+        merged = snapshot if newest is None else merge(snapshot, pending).select(*initial.columns)
+        version += 1
+        merged.write.mode("overwrite").parquet(_load_path(target_path, version))
+        if newest is not None:
+            mark = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=newest)).strftime(_MARK_FORMAT)
+        _commit(spark, target_path, version, mark)
+        snapshot = spark.read.schema(initial.schema).parquet(_load_path(target_path, version))
+    return finalize(snapshot) if finalize else snapshot
 
 
 def pending_days(source: DataFrame, arrival: str, mark: str | None) -> list[dt.date]:
@@ -68,10 +98,7 @@ def pending_days(source: DataFrame, arrival: str, mark: str | None) -> list[dt.d
     One value per day reaches the driver: the list grows with the time span
     covered, not with the number of rows.
     """
-    rows = source.select(arrival)
-    if mark is not None:
-        rows = rows.where(F.col(arrival) > F.lit(mark).cast("timestamp"))
-    days = rows.select(utc_date(arrival).alias("d")).where(F.col("d").isNotNull()).distinct()
+    days = _after(source.select(arrival), arrival, mark).select(utc_date(arrival).alias("d")).distinct()
     return [r["d"] for r in days.orderBy("d").collect()]
 
 
@@ -86,10 +113,7 @@ def stage_by_day(source: DataFrame, arrival: str, mark: str | None, folder: str)
     instead of scanning the whole source again: one pass over the source per
     run, not one per batch.  Staging replaces only the days it writes.
     """
-    rows = source
-    if mark is not None:
-        rows = rows.where(F.col(arrival) > F.lit(mark).cast("timestamp"))
-    staged = rows.withColumn(STAGE_DAY, utc_date(arrival))
+    staged = _after(source, arrival, mark).withColumn(STAGE_DAY, utc_date(arrival))
     (staged.hint("rebalance", STAGE_DAY).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy(STAGE_DAY).parquet(folder))
     return source.sparkSession.read.schema(staged.schema).parquet(folder)
@@ -100,47 +124,7 @@ def _batch_rows(staged: DataFrame, arrival: str, day: dt.date, mark: str | None,
     # A row at exactly the batch end (midnight) sits in the next day's partition.
     rows = staged.where(F.col(STAGE_DAY).isin(day, day + dt.timedelta(days=1))
                         & (F.col(arrival) <= F.lit(end).cast("timestamp")))
-    if mark is not None:
-        rows = rows.where(F.col(arrival) > F.lit(mark).cast("timestamp"))
-    return rows.drop(STAGE_DAY)
-
-
-def run_incremental(spark: SparkSession, source: DataFrame, arrival: str, target_path: str,
-                    merge: Callable[[DataFrame, DataFrame], DataFrame],
-                    initial: DataFrame | None = None,
-                    finalize: Callable[[DataFrame], DataFrame] | None = None,
-                    max_batches: int | None = None) -> DataFrame:
-    """Load ``source`` into ``target_path`` day by day of ``arrival``.
-
-    ``merge(snapshot, batch)`` returns the next snapshot; ``initial`` is the
-    snapshot before the first batch (required, may be an empty frame with
-    the snapshot's schema).  ``max_batches`` stops after that many batches in
-    this run (a later run resumes).  Returns ``finalize`` of the latest
-    committed snapshot (the snapshot itself by default).
-    """
-    state = last_commit(spark, target_path)
-    if state is None:
-        if initial is None:
-            raise ValueError("a new target needs an initial snapshot")
-        snapshot = _write_snapshot(initial, target_path, 0)
-        _commit(spark, target_path, 0, None)
-        version, mark = 0, None
-    else:
-        version, mark = state
-        snapshot = spark.read.parquet(_snapshot_path(target_path, version))
-    done = 0
-    days = pending_days(source, arrival, mark)
-    staged = stage_by_day(source, arrival, mark, f"{target_path}/staged") if days else None
-    for day in days:
-        if max_batches is not None and done >= max_batches:
-            break
-        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()).strftime(_MARK_FORMAT)
-        batch = _batch_rows(staged, arrival, day, mark, end)
-        nxt = merge(snapshot, batch).select(*snapshot.columns)
-        snapshot = _write_snapshot(nxt, target_path, version + 1)
-        _commit(spark, target_path, version + 1, end)
-        version, mark, done = version + 1, end, done + 1
-    return finalize(snapshot) if finalize else snapshot
+    return _after(rows, arrival, mark).drop(STAGE_DAY)
 
 
 PART_COLUMN = "part_key"
@@ -150,51 +134,42 @@ def run_incremental_partitioned(spark: SparkSession, source: DataFrame, arrival:
                                 target_path: str, partition: Column,
                                 merge: Callable[[DataFrame, DataFrame], DataFrame],
                                 max_batches: int | None = None) -> DataFrame:
-    """Like ``run_incremental``, for a target kept as one table partitioned
-    by ``partition`` -- an expression of the merge key only, so a key never
-    changes partition.  Each batch rewrites only the partitions its rows
-    fall in (dynamic partition overwrite; the current rows of those
-    partitions are found by a semi-join on the few touched partition values,
-    which prunes the scan), so a daily batch costs what it touches, not the
-    whole target.  The merge must be idempotent (re-merging rows already in
-    the target changes nothing), which makes a batch re-run after a stop
-    between the write and the mark harmless.
-
+    """Load ``source`` day by day of ``arrival`` into a target partitioned by
+    ``partition``, an expression of the merge key only, so that a key never
+    changes partition.
+
+    A batch reads the partitions that its rows fall in, by their folders, and
+    writes them anew in its own folder; its mark then names, for every partition,
+    the load that holds it.  A daily batch costs what it touches, not the whole
+    target.  ``max_batches`` stops after that many batches (a later run resumes).
     Returns the target's rows (without the partition column).
     """
-    table = f"{target_path}/table"
-    state = last_commit(spark, target_path)
-    version, mark = state if state is not None else (0, None)
     columns = source.columns
-    table_schema = source.withColumn(PART_COLUMN, partition).schema
-
-    def current() -> DataFrame | None:
-        try:
-            return spark.read.schema(table_schema).parquet(table)
-        except AnalysisException:
-            return None
-
-    done = 0
-    days = pending_days(source, arrival, mark)
+    schema = source.withColumn(PART_COLUMN, partition).schema
+    rows = _last_marks(spark, target_path)
+    version, mark = (rows[0]["version"], rows[0]["mark"]) if rows else (0, None)
+    holds = {r["part"]: r["load"] for r in rows if r["part"] is not None}
+
+    def current(parts: list[str]) -> DataFrame:
+        paths = [f"{_load_path(target_path, holds[p])}/{PART_COLUMN}={p}" for p in parts if p in holds]
+        if not paths:
+            return source.limit(0)
+        return (spark.read.schema(schema).option("basePath", f"{target_path}/loads")
+                .parquet(*paths).select(*columns))
+
+    days = pending_days(source, arrival, mark)[:max_batches]
     staged = stage_by_day(source, arrival, mark, f"{target_path}/staged") if days else None
     for day in days:
-        if max_batches is not None and done >= max_batches:
-            break
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()).strftime(_MARK_FORMAT)
-        batch = _batch_rows(staged, arrival, day, mark, end).withColumn(PART_COLUMN, partition)
-        existing = current()
-        if existing is None:
-            base = batch.limit(0)
-        else:
-            touched = batch.select(PART_COLUMN).distinct()
-            base = existing.join(touched, PART_COLUMN, "left_semi").select(*columns, PART_COLUMN)
-        merged = merge(base.drop(PART_COLUMN), batch.drop(PART_COLUMN)).select(*columns)
-        (merged.withColumn(PART_COLUMN, partition)
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(PART_COLUMN).parquet(table))
-        _commit(spark, target_path, version + 1, end)
-        version, mark, done = version + 1, end, done + 1
-    existing = current()
-    if existing is None:
-        return source.limit(0)
-    return existing.select(*columns)
+        batch = _batch_rows(staged, arrival, day, mark, end)
+        # a few values per day: those of the partition expression, not of the key
+        touched = [_NULL_PARTITION if r[0] is None else str(r[0])
+                   for r in batch.select(partition.cast("string")).distinct().collect()]
+        version += 1
+        (merge(current(touched), batch).select(*columns).withColumn(PART_COLUMN, partition)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(PART_COLUMN).parquet(_load_path(target_path, version)))
+        holds |= dict.fromkeys(touched, version)
+        _commit(spark, target_path, version, end, holds)
+        mark = end
+    return current(list(holds))

@@ -72,9 +72,28 @@ def repeated_key_rows(df: DataFrame, keys: Sequence[str], rule_name: str) -> Dat
         .select(F.lit(rule_name).alias("rule_name"), "violations")
 
 
-def exact_repeat_rows(df: DataFrame, rule_name: str) -> DataFrame:
-    """Rows minus distinct rows, as one rule count."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+def orphan_rows(df: DataFrame, key: str, parents: DataFrame, parent_key: str,
+                rule_name: str) -> DataFrame:
+    """Rows whose non-null key no parent has, as one rule count.
+
+    Rows are counted per key before the join, so the join sees each key once and
+    the rows themselves are not shuffled.
+    """
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    orphans = per_key.join(parents.select(F.col(parent_key).alias(key)), key, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("violations")) \
+        .select(F.lit(rule_name).alias("rule_name"), "violations")
+
+
+def exact_repeat_rows(df: DataFrame, keys: Sequence[str], rule_name: str) -> DataFrame:
+    """Rows minus distinct rows, as one rule count.
+
+    A row is compared by its ``keys`` and a SHA-256 of all its values, so long
+    texts are not shuffled.
+    """
+    whole = F.sha2(F.to_json(F.struct(*df.columns), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
+    per_row = df.groupBy(*keys, whole.alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint")
                        .alias("violations")) \
         .select(F.lit(rule_name).alias("rule_name"), "violations")

@@ -1,4 +1,4 @@
-"""Partitioned table writes that replace only the partitions they contain."""
+"""Partitioned table writes that replace only the partitions they should."""
 
 from __future__ import annotations
 
@@ -8,26 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system the path names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                     fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite).
-
-    A rerun with the same rows leaves the folder unchanged; partitions not
-    in ``df`` are never touched.  Rows are rebalanced on the partition
-    columns first: each output partition gets few files, and adaptive
-    execution splits a partition value that holds a large share of the rows
-    over several tasks instead of one.
+                     fmt: str = "parquet", replace_all: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions
+    present in ``df`` or, with ``replace_all``, the whole table: partitions that no
+    longer have rows go too.
+
+    Rows are rebalanced on the partition columns first: each output partition gets
+    few files, and adaptive execution splits a partition value that holds a large
+    share of the rows over several tasks instead of one.
     """
     cols = list(partition_by)
     (df.hint("rebalance", *cols)
        .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
        .partitionBy(*cols)
        .format(fmt)
        .save(path))
 
 
+def replace_dates(df: DataFrame, path: str, column: str, dates: Sequence) -> None:
+    """Replace the partitions of these dates with the rows of ``df``, which has no
+    other dates.  A date without rows becomes an empty partition; all others stay."""
+    write_partitions(df, path, [column])
+    filled = {r[0] for r in df.select(column).distinct().collect()}
+    empty = df.sparkSession.createDataFrame([], df.drop(column).schema)
+    for date in dates:
+        if date not in filled and path_exists(df.sparkSession, f"{path}/{column}={date}"):
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={date}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType,
                      fmt: str = "parquet") -> DataFrame:
     """Read a partitioned folder back with a fixed schema (partition columns

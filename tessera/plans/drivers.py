@@ -9,11 +9,13 @@ copies; every job orders a driver's changes by ``lsn`` and treats copies
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import collapse_spaces, date_key, null_if_empty, strip_spaces
-from ..functions.tokens import keyed_token
+from ..functions.tokens import PADDED_KEY_TEXT, keyed_token
 from ..operators.history import attach_as_of, build_history
 from ..operators.incremental import run_incremental
 from ..operators.latest import latest_per_key
@@ -27,12 +29,6 @@ CHANGE_COLUMNS = ("lsn", "driver_id", "op", "commit_ts", "full_name", "email", "
                   "city", "tier", "status", "rating", "ingested_at")
 HISTORY_TRACKED = ("city", "tier", "status")
 
-# Key used when neither an argument nor the ``tessera.pii.key`` setting gives
-# one.  Tokens made with it are only as private as this source file; set the
-# setting to a managed secret for any real export.
-DEFAULT_PII_KEY = "tessera-demo-key"
-
-
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each driver's change with the greatest lsn, deletes included."""
     return latest_per_key(changes, ["driver_id"], ["lsn"])
@@ -50,24 +46,6 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
-def merge_changes(drivers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert a batch of changes into a driver snapshot.
-
-    The change with the greatest lsn per driver wins.  A delete drops the
-    driver; an insert or update replaces the attributes as carried and sets
-    updated_at to the commit time, keeping signup_at from the snapshot (null
-    for drivers the snapshot lacks).
-    """
-    last = last_changes(changes)
-    kept = drivers.join(last.select("driver_id"), "driver_id", "left_anti")
-    signup = drivers.select("driver_id", "signup_at")
-    upserts = (last.where(F.col("op") != "D")
-               .join(signup, "driver_id", "left")
-               .select("driver_id", "full_name", "email", "phone", "city", "tier", "status",
-                       "rating", "signup_at", F.col("commit_ts").alias("updated_at")))
-    return kept.select(*DRIVER_COLUMNS).unionByName(upserts.select(*DRIVER_COLUMNS))
-
-
 def _apply_change_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
     """One ingestion batch applied to the merge state.
 
@@ -101,14 +79,14 @@ def _apply_change_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_driver_changes(spark: SparkSession, data_dir: str,
-                         out_path: str | None = None, max_batches: int | None = None) -> DataFrame:
+                         out_path: str | None = None, until: dt.datetime | None = None) -> DataFrame:
     """The current drivers table: the change log upserted into the snapshot.
 
-    Changes are applied in daily ingestion batches with a saved mark, each
-    batch writing a new snapshot folder (the input snapshot is never
-    modified).  Per driver the change with the greatest lsn wins whatever
-    order the changes landed in; a final delete removes the driver.  A run
-    stopped between or inside batches resumes after the last committed one.
+    Each run applies all changes ingested since the saved mark (up to ``until``, if
+    given) at once and writes one new snapshot folder; the input snapshot is
+    never modified.  Per driver the change with the greatest lsn wins whatever
+    order the changes landed in; a final delete removes the driver.  A stopped
+    run is repeated from the last committed snapshot.
     """
     drivers = load_table(spark, data_dir, "drivers").select(*DRIVER_COLUMNS)
     initial = drivers.withColumn("applied_lsn", F.lit(None).cast("bigint")) \
@@ -117,7 +95,7 @@ def merge_driver_changes(spark: SparkSession, data_dir: str,
     path = out_path or new_work_path(spark, "drivers_current")
     return run_incremental(
         spark, source=changes, arrival="ingested_at", target_path=path,
-        merge=_apply_change_batch, initial=initial, max_batches=max_batches,
+        merge=_apply_change_batch, initial=initial, until=until,
         finalize=lambda s: s.where(~F.col("deleted")).select(*DRIVER_COLUMNS))
 
 
@@ -244,7 +222,7 @@ def build_trip_fact(spark: SparkSession, data_dir: str, out_path: str | None = N
         duration.cast("bigint").alias("duration_s"))
     from ..operators.writes import write_partitions
     path = out_path or new_work_path(spark, "trip_fact")
-    write_partitions(fact, path, ["date_key"])
+    write_partitions(fact, path, ["date_key"], replace_all=True)
     return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
@@ -263,9 +241,15 @@ def mask_driver_pii(spark: SparkSession, data_dir: str, secret: str | None = Non
 
     Values are normalized first (name: trimmed, inner white space collapsed,
     lower case; e-mail: trimmed, lower case; phone: digits only) so the same
-    person gives the same token in every run with the same key.
+    person gives the same token in every run with the same key.  The key comes
+    from ``secret`` or the ``tessera.pii.key`` setting; without one, nothing is
+    masked and the job fails.  Plans print the key as a row of hex digits, which
+    the session is told to redact.
     """
-    key = secret if secret is not None else spark.conf.get("tessera.pii.key", DEFAULT_PII_KEY)
+    key = secret or spark.conf.get("tessera.pii.key", None)
+    if not key:
+        raise ValueError("no key: pass secret or set tessera.pii.key to a managed secret")
+    spark.conf.set("spark.sql.redaction.string.regex", PADDED_KEY_TEXT)
     d = load_table(spark, data_dir, "drivers")
     name = null_if_empty(F.lower(collapse_spaces("full_name")))
     email = null_if_empty(F.lower(strip_spaces("email")))

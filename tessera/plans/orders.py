@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import exact_sum_as_double, net_price
-from ..operators.quality import count_violations, profile_columns, repeated_key_rows
+from ..operators.quality import count_violations, orphan_rows, profile_columns, repeated_key_rows
 from ..operators.summaries import rollup_totals
 from ..operators.writes import read_partitioned, write_partitions
 from ..session import new_work_path
@@ -124,20 +124,14 @@ def check_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of not-null, uniqueness, range and foreign-key rules in lineitem.
 
     A rule whose test is unknown because of a null counts as broken.  Parent
-    keys are de-duplicated before the existence joins so a repeated parent
-    key can never multiply line rows.
+    order keys are de-duplicated before their join so that a repeated one cannot
+    multiply line rows; part and supplier keys are counted before theirs.
     """
     li = load_table(spark, data_dir, "lineitem")
     orders = (load_table(spark, data_dir, "orders")
               .groupBy("o_orderkey").agg(F.min("o_orderdate").alias("o_orderdate"))
               .withColumn("__order_found", F.lit(True)))
-    parts = (load_table(spark, data_dir, "part").select("p_partkey").distinct()
-             .withColumn("__part_found", F.lit(True)))
-    supps = (load_table(spark, data_dir, "supplier").select("s_suppkey").distinct()
-             .withColumn("__supp_found", F.lit(True)))
-    j = (li.join(orders, li.l_orderkey == orders.o_orderkey, "left")
-           .join(parts, li.l_partkey == parts.p_partkey, "left")
-           .join(supps, li.l_suppkey == supps.s_suppkey, "left"))
+    j = li.join(orders, li.l_orderkey == orders.o_orderkey, "left")
     rules = {
         "not_null_l_orderkey": F.col("l_orderkey").isNull(),
         "not_null_l_partkey": F.col("l_partkey").isNull(),
@@ -146,12 +140,12 @@ def check_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
         "discount_range": F.coalesce(~F.col("l_discount").between(0, 0.10), F.lit(True)),
         "quantity_positive": F.coalesce(~(F.col("l_quantity") > 0), F.lit(True)),
         "fk_orders": F.col("l_orderkey").isNotNull() & F.col("__order_found").isNull(),
-        "fk_part": F.col("l_partkey").isNotNull() & F.col("__part_found").isNull(),
-        "fk_supplier": F.col("l_suppkey").isNotNull() & F.col("__supp_found").isNull(),
     }
     unique = repeated_key_rows(li.select("l_orderkey", "l_linenumber"),
                                ["l_orderkey", "l_linenumber"], "unique_order_line")
-    return count_violations(j, rules, extra=[unique])
+    parts = orphan_rows(li, "l_partkey", load_table(spark, data_dir, "part"), "p_partkey", "fk_part")
+    suppliers = orphan_rows(li, "l_suppkey", load_table(spark, data_dir, "supplier"), "s_suppkey", "fk_supplier")
+    return count_violations(j, rules, extra=[unique, parts, suppliers])
 
 
 CHECK_LINEITEM_SQL = """

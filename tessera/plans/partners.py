@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.latest import first_per_key
+from ..operators.writes import read_partitioned, write_partitions
 from ..session import new_work_path
 from ..sources.landing import parse_json_records
 from ..sources.tables import load_table
@@ -32,36 +33,36 @@ def parse_partner_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*FEED_COLUMNS, "line")
 
 
-def write_feed(parsed: DataFrame, out_path: str) -> tuple[str, str]:
+_LANDING = r"partner=([^/]+)/dt=([^/]+)/"
+_GOOD = [c for c in FEED_COLUMNS if c not in ("is_malformed", "error")]
+_FOLDERS = ["landing_partner", "landing_date"]
+
+
+def write_feed(parsed: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
     """Good lines to ``<out>/good`` as a typed table, malformed lines to
-    ``<out>/quarantine`` with file, line number, raw text and reason.
+    ``<out>/quarantine`` with file, line number, raw text and reason; returns both,
+    read back.
 
-    Both are partitioned by source file and written with dynamic partition
-    overwrite, so ingesting the same files again replaces their rows instead
-    of adding copies.
+    Both tables are replaced as a whole, so a landing file that was sent again, or
+    corrected, leaves nothing behind.  They are partitioned by the landing
+    folder's partner and date.
     """
-    good_path, bad_path = f"{out_path}/good", f"{out_path}/quarantine"
     # The parse is computed once for both outputs.  Persisting also keeps the
     # optimizer from pushing the good/bad filters into the parse, which would
     # copy the error test into every typed column.
-    parsed = parsed.withColumn("source_file", F.col("file_name")).persist()
+    parsed = parsed.withColumns({c: F.regexp_extract("file_name", _LANDING, i + 1)
+                                 for i, c in enumerate(_FOLDERS)}).persist()
+    spark = parsed.sparkSession
     try:
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        # Rebalancing on the file clusters each file's rows into few output
-        # files, while adaptive execution still splits a very large landing
-        # file over several tasks.
-        (parsed.where(~F.col("is_malformed")).drop("line", "is_malformed", "error")
-               .hint("rebalance", "source_file")
-               .write.mode("overwrite").options(**writer_opts).partitionBy("source_file")
-               .parquet(good_path))
-        (parsed.where(F.col("is_malformed"))
-               .select("file_name", "line_no", "line", "error", "source_file")
-               .hint("rebalance", "source_file")
-               .write.mode("overwrite").options(**writer_opts).partitionBy("source_file")
-               .parquet(bad_path))
+        outputs = []
+        for name, rows in (("good", parsed.where(~F.col("is_malformed")).select(*_GOOD, *_FOLDERS)),
+                           ("quarantine", parsed.where("is_malformed").select(
+                               "file_name", "line_no", "line", "error", *_FOLDERS))):
+            write_partitions(rows, f"{out_path}/{name}", _FOLDERS, replace_all=True)
+            outputs.append(read_partitioned(spark, f"{out_path}/{name}", rows.schema).drop(*_FOLDERS))
     finally:
         parsed.unpersist()
-    return good_path, bad_path
+    return outputs[0], outputs[1]
 
 
 def ingest_partner_feed(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -69,16 +70,10 @@ def ingest_partner_feed(spark: SparkSession, data_dir: str, out_path: str | None
     return every line read back: typed columns for good lines, the reason
     for malformed ones."""
     parsed = parse_partner_lines(load_table(spark, data_dir, "partner_feed"))
-    path = out_path or new_work_path(spark, "partner_feed")
-    good_path, bad_path = write_feed(parsed, path)
-    good = spark.read.parquet(good_path).drop("source_file").withColumns(
-        {"is_malformed": F.lit(False), "error": F.lit(None).cast("string")})
-    bad = spark.read.parquet(bad_path).drop("source_file", "line").withColumn(
-        "is_malformed", F.lit(True))
-    types = {f.name: f.dataType for f in parsed.schema.fields}
-    bad = bad.select(*[F.col(c) if c in bad.columns else F.lit(None).cast(types[c]).alias(c)
-                       for c in FEED_COLUMNS])
-    return good.select(*FEED_COLUMNS).unionByName(bad)
+    good, bad = write_feed(parsed, out_path or new_work_path(spark, "partner_feed"))
+    good = good.withColumns({"is_malformed": F.lit(False), "error": F.lit(None).cast("string")})
+    bad = bad.withColumn("is_malformed", F.lit(True))
+    return good.unionByName(bad.drop("line"), allowMissingColumns=True).select(*FEED_COLUMNS)
 
 
 def partner_reconciliation(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -92,8 +87,8 @@ def partner_reconciliation(spark: SparkSession, data_dir: str, out_path: str | N
     'missing_in_feed'.
     """
     path = out_path or new_work_path(spark, "partner_feed")
-    good_path, _ = write_feed(parse_partner_lines(load_table(spark, data_dir, "partner_feed")), path)
-    feed = spark.read.parquet(good_path).select("trip_id", "file_name", "line_no", "amount")
+    good, _ = write_feed(parse_partner_lines(load_table(spark, data_dir, "partner_feed")), path)
+    feed = good.select("trip_id", "file_name", "line_no", "amount")
     feed = first_per_key(feed, ["trip_id"], ["file_name", "line_no"])
     feed = feed.select("trip_id", F.col("amount").alias("feed_amount"),
                        F.lit(True).alias("in_feed"))

@@ -11,6 +11,9 @@ aggregated before it meets a dimension.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +23,7 @@ from ..operators.latest import latest_per_key
 from ..operators.quality import (count_violations, exact_repeat_rows, profile_columns,
                                  repeated_key_rows)
 from ..operators.summaries import rollup_totals, top_k_per_group
-from ..operators.writes import read_partitioned, write_partitions
+from ..operators.writes import read_partitioned, replace_dates, write_partitions
 from .orders import profile_sql
 from ..session import new_work_path
 from ..sources.tables import load_table
@@ -114,13 +117,6 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(v.where(F.size("__reasons") == 0))
 
 
-def quarantined_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid current reports with every rule they break."""
-    v = validated_reports(spark, data_dir)
-    return v.where(F.size("__reasons") > 0).select(
-        "trip_id", "received_at", F.col("__reasons").alias("reasons"))
-
-
 def silver_schema() -> T.StructType:
     return T.StructType([
         T.StructField("trip_id", T.LongType()), T.StructField("rider_id", T.LongType()),
@@ -136,29 +132,44 @@ def silver_schema() -> T.StructType:
         T.StructField("request_date", T.DateType())])
 
 
-def write_silver(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str, str]:
+QUARANTINE_SCHEMA = "trip_id BIGINT, received_at TIMESTAMP, reasons ARRAY<STRING>, request_date DATE"
+
+
+def write_silver(spark: SparkSession, data_dir: str, out_path: str,
+                 dates: Sequence[dt.date] | None = None) -> tuple[str, str]:
     """Write the clean table partitioned by request_date and the quarantine
     beside it.  The current reports are computed once and checkpointed to the
     shared folder, so both outputs come from one pass over the raw reports
     and a lost executor recomputes nothing upstream.
 
-    Returns (silver_path, quarantine_path).  Rerunning replaces only the
-    request dates present in the new rows.
+    Both tables are partitioned by request date.  With ``dates``, only the trips
+    requested on these are recomputed, and these dates are replaced in both
+    tables, those without rows included; otherwise both tables are replaced.
+    Returns (silver_path, quarantine_path).
     """
-    v = validated_reports(spark, data_dir).checkpoint()
+    v = validated_reports(spark, data_dir)
+    if dates is not None:
+        v = v.where(utc_date("requested_at").isin(*dates))
+    v = v.checkpoint()
     silver_path, quarantine_path = f"{out_path}/silver", f"{out_path}/quarantine"
-    write_partitions(conform(v.where(F.size("__reasons") == 0)), silver_path, ["request_date"])
-    (v.where(F.size("__reasons") > 0)
-      .select("trip_id", "received_at", F.col("__reasons").alias("reasons"))
-      .write.mode("overwrite").parquet(quarantine_path))
+    invalid = v.where(F.size("__reasons") > 0).select(
+        "trip_id", "received_at", F.col("__reasons").alias("reasons"),
+        utc_date("requested_at").alias("request_date"))
+    for rows, path in ((conform(v.where(F.size("__reasons") == 0)), silver_path), (invalid, quarantine_path)):
+        if dates is None:
+            write_partitions(rows, path, ["request_date"], replace_all=True)
+        else:
+            replace_dates(rows, path, "request_date", dates)
     return silver_path, quarantine_path
 
 
-def load_trips_silver(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def load_trips_silver(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      dates: Sequence[dt.date] | None = None) -> DataFrame:
     """Clean raw trip reports into one valid current row per trip, written
-    partitioned by request date (invalid ones go to the quarantine folder)."""
+    partitioned by request date (invalid ones go to the quarantine folder).
+    ``dates`` limits a rerun to these request dates."""
     path = out_path or new_work_path(spark, "trips_silver")
-    silver_path, _ = write_silver(spark, data_dir, path)
+    silver_path, _ = write_silver(spark, data_dir, path, dates)
     return read_partitioned(spark, silver_path, silver_schema())
 
 
@@ -202,8 +213,7 @@ def trips_quarantine(spark: SparkSession, data_dir: str, out_path: str | None =
     as written beside the clean table by the silver load and read back."""
     path = out_path or new_work_path(spark, "trips_silver")
     _, quarantine_path = write_silver(spark, data_dir, path)
-    q = quarantined_trips(spark, data_dir)
-    return spark.read.schema(q.schema).parquet(quarantine_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).drop("request_date")
 
 
 def check_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +234,7 @@ def check_trips(spark: SparkSession, data_dir: str) -> DataFrame:
                                & ~F.col("payment_method").isin(*PAYMENT_METHODS)),
         "received_before_request": F.col("received_at") < F.col("requested_at"),
     }
-    extra = [exact_repeat_rows(trips, "exact_repeat_rows"),
+    extra = [exact_repeat_rows(trips, ["trip_id", "received_at"], "exact_repeat_rows"),
              repeated_key_rows(trips.select("trip_id"), ["trip_id"], "repeated_trip_id")]
     return count_violations(j, rules, extra=extra)
 
@@ -332,13 +342,12 @@ SELECT city, CAST(rank AS INTEGER) AS rank, zone_id, zone_name, trips FROM ranke
 def zone_daily_metrics(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Requests, outcomes, revenue and mean wait per request date and pickup zone.
 
-    The metrics are written partitioned by request_date with dynamic
-    partition overwrite (a rerun rewrites only the dates it computes) and
-    read back.
+    The metrics are written partitioned by request_date and read back; a rerun
+    replaces them all, dates that no longer have trips included.
     """
     metrics = zone_daily_metric_rows(spark, data_dir)
     path = out_path or new_work_path(spark, "zone_daily_metrics")
-    write_partitions(metrics, path, ["request_date"])
+    write_partitions(metrics, path, ["request_date"], replace_all=True)
     return read_partitioned(spark, path, metrics.schema).select(*metrics.columns)
 
 
@@ -382,7 +391,7 @@ def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, completions, revenue, distance and active span per driver and day."""
     s = clean_trips(spark, data_dir).where(F.col("driver_id").isNotNull())
     completed = F.col("status") == "completed"
-    dist = F.col("distance_km").cast(T.DecimalType(24, 6))
+    dist = F.col("distance_km").cast(T.DecimalType(38, 18))
     m = s.groupBy("driver_id", "request_date").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(completed).alias("completed"),
@@ -403,7 +412,7 @@ SELECT driver_id, request_date, count(*) AS trips,
        CAST(coalesce(sum(CASE WHEN status = 'completed' THEN
             coalesce(CAST(fare AS DECIMAL(18, 2)), 0) + coalesce(CAST(tip AS DECIMAL(18, 2)), 0)
             END), 0) AS DOUBLE) AS revenue,
-       CAST(coalesce(sum(CASE WHEN status = 'completed' THEN CAST(distance_km AS DECIMAL(24, 6))
+       CAST(coalesce(sum(CASE WHEN status = 'completed' THEN CAST(distance_km AS DECIMAL(38, 18))
             END), 0) AS DOUBLE) AS distance_km,
        min(requested_at) AS first_request, max(dropoff_at) AS last_dropoff
 FROM silver WHERE driver_id IS NOT NULL
@@ -419,7 +428,7 @@ def zone_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     j = s.join(zones, s.pickup_zone == zones.zone_id)
     out = rollup_totals(j, ["state", "city", "district", "zone_id"],
                         {"revenue": fare_plus_tip(),
-                         "distance_km": F.col("distance_km").cast(T.DecimalType(24, 6))},
+                         "distance_km": F.col("distance_km").cast(T.DecimalType(38, 18))},
                         count_name="trips")
     return out.select("state", "city", "district", "zone_id", "level", "trips",
                       F.col("revenue").cast("double").alias("revenue"),
@@ -432,7 +441,7 @@ SELECT z.state, z.city, z.district, z.zone_id,
        count(*) AS trips,
        CAST(sum(coalesce(CAST(fare AS DECIMAL(18, 2)), 0) + coalesce(CAST(tip AS DECIMAL(18, 2)), 0))
             AS DOUBLE) AS revenue,
-       CAST(sum(CAST(distance_km AS DECIMAL(24, 6))) AS DOUBLE) AS distance_km
+       CAST(sum(CAST(distance_km AS DECIMAL(38, 18))) AS DOUBLE) AS distance_km
 FROM silver s JOIN zones z ON s.pickup_zone = z.zone_id
 WHERE s.status = 'completed'
 GROUP BY ROLLUP (z.state, z.city, z.district, z.zone_id)

@@ -17,20 +17,13 @@ COMPARED = ("plate", "driver_id", "model", "model_year", "seats", "status", "ins
 TRACKED = ("plate", "driver_id", "status")
 
 
-def _export(exports: DataFrame, date_col) -> DataFrame:
-    return exports.where(F.col("export_date") == date_col).dropDuplicates()
-
-
 def diff_vehicle_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles inserted, deleted or updated between the first and last export,
     naming the changed columns."""
     exports = load_table(spark, data_dir, "vehicle_exports")
-    bounds = exports.agg(F.min("export_date").alias("first"), F.max("export_date").alias("last"))
-    # The two dates are one row; joining them (broadcast) keeps the filter in the plan.
-    first = exports.join(F.broadcast(bounds.select(F.col("first").alias("export_date"))),
-                         "export_date", "left_semi").dropDuplicates()
-    last = exports.join(F.broadcast(bounds.select(F.col("last").alias("export_date"))),
-                        "export_date", "left_semi").dropDuplicates()
+    # two dates, so that each export's date is a filter of its scan
+    dates = exports.agg(F.min("export_date"), F.max("export_date")).first()
+    first, last = (exports.where(F.col("export_date") == F.lit(d)).dropDuplicates() for d in dates)
     d = diff_snapshots(first, last, ["vehicle_id"], compare=list(COMPARED))
     return d.select("vehicle_id", "change", "changed_columns")
 

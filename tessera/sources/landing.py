@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_ZONED_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$"
+_ZONED_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+_END = "end of line"  # stands behind a line to show that nothing else does
 
 
 def strip_line(raw: Column) -> Column:
@@ -52,7 +53,14 @@ def parse_json_records(lines: DataFrame, text: str, strings: Sequence[str],
     """
     required = [*strings, *integers, *numbers, *instants]
     df = lines.withColumn("__clean", strip_line(F.col(text)))
-    df = df.withColumn("__v", F.try_parse_json(F.col("__clean")))
+    # The parser stops at the end of the first value.  In a list with an end mark,
+    # a line that is more than one value gives no list, or not one of two.
+    # A repeated key is no error here; without the setting, it would be.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = df.withColumn("__l", F.try_parse_json(F.concat(F.lit("["), F.col("__clean"), F.lit(f',"{_END}"]'))))
+    whole = ((F.try_variant_get("__l", "$[1]", "string") == _END)
+             & F.try_variant_get("__l", "$[2]", "variant").isNull())
+    df = df.withColumn("__v", F.when(whole, F.variant_get("__l", "$[0]", "variant")))
     v = F.col("__v")
     # Each key's JSON type once, as its own column ('VOID' for a JSON null,
     # null when the key is absent), so later tests reference it cheaply.
@@ -70,7 +78,10 @@ def parse_json_records(lines: DataFrame, text: str, strings: Sequence[str],
         bad = bad | ~F.col(f"__t_{k}").isin(*_INTEGER_TYPES)
     for k in numbers:
         bad = bad | ~_is_number(F.col(f"__t_{k}"))
-    df = df.withColumns({f"__s_{k}": F.try_variant_get(v, f"$.{k}", "string") for k in instants})
+    # offsets may be written +hh, +hhmm or +hh:mm
+    df = df.withColumns({f"__s_{k}": F.regexp_replace(F.regexp_replace(
+        F.try_variant_get(v, f"$.{k}", "string"), r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00"),
+        r"([+-]\d{2})(\d{2})$", "$1:$2") for k in instants})
     for k in instants:
         s = F.col(f"__s_{k}")
         bad = (bad | (F.col(f"__t_{k}") != "STRING") | ~s.rlike(_ZONED_DATETIME)
@@ -91,5 +102,5 @@ def parse_json_records(lines: DataFrame, text: str, strings: Sequence[str],
     for k, out in instants.items():
         typed[out] = F.when(good, F.try_to_timestamp(F.col(f"__s_{k}")))
     df = df.withColumns(typed)
-    helpers = ["__clean", "__v", *[f"__t_{k}" for k in required], *[f"__s_{k}" for k in instants]]
+    helpers = ["__clean", "__l", "__v", *[f"__t_{k}" for k in required], *[f"__s_{k}" for k in instants]]
     return df.withColumn("is_malformed", ~good).drop(*helpers)

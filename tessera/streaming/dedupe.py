@@ -31,13 +31,15 @@ bounds that (``maxFilesPerTrigger``), not the table size.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ..functions.columns import utc_date
 from ..operators.latest import latest_per_key
+from ..operators.writes import path_exists
 
 DAY_COLUMN = "part_day"
 BATCH_COLUMN = "batch_id"
@@ -68,11 +70,10 @@ def _prior_kept(spark, sink: str, key: str, ts: str, keys: DataFrame, since: dt.
     """
     first, last = since.date() - dt.timedelta(days=1), until.date() + dt.timedelta(days=1)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    pattern = f"{sink}/{DAY_COLUMN}={{{','.join(d.isoformat() for d in days)}}}"
-    try:
-        kept = spark.read.option("basePath", sink).parquet(pattern)
-    except AnalysisException:
+    folders = [f for f in (f"{sink}/{DAY_COLUMN}={d.isoformat()}" for d in days) if path_exists(spark, f)]
+    if not folders:
         return None
+    kept = spark.read.option("basePath", sink).parquet(*folders)
     kept = kept.where((F.col(BATCH_COLUMN) < batch_id) & (F.col(ts) >= F.lit(since)))
     return (kept.select(key, ts).join(keys, key, "left_semi")
             .groupBy(key).agg(F.max(ts).alias("__last")))
@@ -111,21 +112,34 @@ def dedupe_batch(batch: DataFrame, batch_id: int, sink: str, key: str, ts: str,
 
 
 def dedupe_into(stream: DataFrame, sink: str, checkpoint: str, key: str, ts: str,
-                delay_seconds: int, available_now: bool = True):
+                delay_seconds: int, available_now: bool = True,
+                then: Callable[[DataFrame, int], None] | None = None):
     """Start the de-duplicating stream into ``sink``; returns the query.
 
+    ``then(kept, batch_id)`` is called with the rows that each micro-batch kept,
+    read back from the sink, within the same micro-batch: if that is replayed, so
+    is the call, under the same id.
+
     ``ts`` must be a TIMESTAMP column.  The stream should deliver rows in
     ``ts`` order across micro-batches (as a stream read in arrival order of
     that column does); each batch is then compared with everything kept
     within the delay before it, which makes the result exact.
     """
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: dedupe_batch(df, bid, sink, key, ts, delay_seconds))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        dedupe_batch(batch, batch_id, sink, key, ts, delay_seconds)
+        if then is not None:
+            kept = read_kept(batch.sparkSession, sink, batch.schema)
+            then(kept.where(F.col(BATCH_COLUMN) == batch_id).select(*batch.columns), batch_id)
+
+    writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_deduped(spark, sink: str) -> DataFrame:
-    """The de-duplicated rows, without the sink's bookkeeping columns."""
-    return spark.read.parquet(sink).drop(DAY_COLUMN, BATCH_COLUMN)
+def read_kept(spark, sink: str, schema: StructType) -> DataFrame:
+    """The sink's rows with their day and batch; none before the first batch."""
+    schema = StructType([*schema.fields, StructField(DAY_COLUMN, DateType()), StructField(BATCH_COLUMN, LongType())])
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)

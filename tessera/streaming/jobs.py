@@ -1,42 +1,40 @@
 """Structured Streaming jobs over the event tables.
 
-Every job reads files as a stream, keeps its progress in a checkpoint folder
-under the session's ``spark.checkpoint.dir`` and writes to a file sink whose
-commit log makes each micro-batch's output appear exactly once, so a stopped
-job restarted on the same checkpoint neither repeats nor loses rows.  The
-``run_*`` functions process everything available (``availableNow``) and
-return the sink read back; the same plans run continuously with a
-processing-time trigger.
+Every job reads files as a stream and keeps its progress in a checkpoint folder
+under the session's ``spark.checkpoint.dir``.  Each micro-batch writes what it adds
+under its own batch id; a batch replayed after a stop replaces its own output, so a
+restarted job neither repeats nor loses rows.
+
+Lateness is decided row by row, from the rows' own times, never from where a
+micro-batch happens to end: results do not depend on how the input was cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import to_utc_instant
-from ..operators.latest import latest_per_key
+from ..operators.writes import path_exists
 from ..session import new_work_path
-from ..sources.replay import write_replay
+from ..sources.replay import ROWS_PER_SLICE, replay, replayed_stream
 from ..sources.tables import load_table
-from .dedupe import dedupe_into, read_deduped
+from .dedupe import dedupe_into, read_kept
 
 EVENT_COLUMNS = ("event_id", "ts", "user_id", "event_type", "value", "props")
 TRIP_EVENT_COLUMNS = ("event_id", "trip_id", "event_type", "event_ts", "received_ts",
                       "driver_id", "zone_id", "lat", "lon", "payload")
 
 
-def _run_to_sink(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
-    """Run a stream over everything available into a parquet file sink."""
-    q = (stream.writeStream.outputMode(mode).format("parquet")
-         .option("path", sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    schema = f"{schema}, batch_id BIGINT"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # --- user events ------------------------------------------------------------
@@ -47,135 +45,176 @@ def events_as_utc(stream: DataFrame) -> DataFrame:
 
 
 def dedupe_event_stream(spark: SparkSession, events: DataFrame, delay_seconds: int = 3600,
-                        work: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                        work: str | None = None, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Drop redelivered events: replay ``events`` as a stream in ts order and
     keep a row unless the same event_id was kept at most the delay earlier.
-    Returns the de-duplicated rows once the stream is exhausted."""
+    Returns the de-duplicated rows once the stream is exhausted; a rerun on the
+    same ``work`` folder goes on from where the last one stopped."""
     work = work or new_work_path(spark, "events_dedupe")
-    src = write_replay(events, "ts", f"{work}/source")
-    stream = events_as_utc(_file_stream(spark, src, events.schema, files_per_batch))
-    q = dedupe_into(stream.select(*EVENT_COLUMNS), f"{work}/sink", f"{work}/checkpoint",
-                    "event_id", "ts", delay_seconds)
-    q.awaitTermination()
-    return read_deduped(spark, f"{work}/sink").select(*EVENT_COLUMNS)
-
-
-def hourly_event_counts(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Tumbling one-hour counts and value sums per event type, with windows
-    closed (and their state dropped) once the watermark passes their end."""
-    s = stream.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-    # Summed as decimals (exact for values with up to ten decimals), so a
-    # window's total does not depend on how rows fell into micro-batches.
-    value = F.col("value").cast("decimal(38,10)")
-    agg = s.groupBy(F.window("ts", "1 hour").alias("w"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.sum(value).alias("value_sum"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "event_type", "events", F.col("value_sum").cast("double").alias("value_sum"))
-
-
-def events_hourly_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+    schema = events_as_utc(events).select(*EVENT_COLUMNS).schema
+
+    def consume() -> None:
+        stream = events_as_utc(replayed_stream(spark, f"{work}/source", events.schema))
+        dedupe_into(stream.select(*EVENT_COLUMNS), f"{work}/sink", f"{work}/checkpoint",
+                    "event_id", "ts", delay_seconds).awaitTermination()
+
+    replay(events, "ts", f"{work}/source", consume, rows_per_slice)
+    return read_kept(spark, f"{work}/sink", schema).select(*EVENT_COLUMNS)
+
+
+HOURLY_LATENESS = "INTERVAL 2 HOURS"
+ID_RANGES = 1000  # parts of a micro-batch whose running greatest times are found side by side
+
+_HOURLY_COUNTS = "window_start TIMESTAMP, event_type STRING, events BIGINT, value_sum DECIMAL(38,18)"
+_SEEN = "by_id TIMESTAMP, greatest TIMESTAMP"
+
+
+def greatest_before(rows: DataFrame, order: str, value: str, earlier: Column) -> DataFrame:
+    """Add ``seen``: the greatest ``value`` among rows with a smaller ``order``, or
+    ``earlier`` if that is greater; null for rows without an ``order``.
+
+    The rows are cut into ranges of ``order``.  A range starts from the greatest value
+    of all ranges before it (one row per range, so a small table) and is then
+    scanned on its own.
+    """
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    width = 1 if low is None else (high - low) // ID_RANGES + 1
+    ranged = rows.withColumn("__range", F.floor((F.col(order) - F.lit(low or 0)) / width))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.where(F.col("__range").isNotNull()).groupBy("__range").agg(F.max(value).alias("__max"))
+              .select("__range", F.max("__max").over(before).alias("__start")))
+    within = Window.partitionBy("__range").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(earlier, F.col("__start"), F.max(value).over(within))
+    return (ranged.join(F.broadcast(starts), "__range", "left")
+            .withColumn("seen", F.when(F.col(order).isNotNull(), seen)).drop("__range", "__start"))
+
+
+def count_hours(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Add one micro-batch's rows to the hourly counts under its batch id.
+
+    A row is late if its hour ended at least the allowed lateness before the greatest
+    ts among rows with a smaller event_id.  From earlier batches, only that
+    greatest ts is needed.
+    """
+    spark = batch.sparkSession
+    rows = batch.where(F.col("ts").isNotNull()).select("event_id", "ts", "event_type", "value").persist()
+    try:
+        prior = (_read_batches(spark, f"{sink}/seen", _SEEN).where(F.col("batch_id") < batch_id)
+                 .agg(F.max(F.unix_micros("by_id"))).first()[0])
+        earlier = F.timestamp_micros(F.lit(prior).cast("bigint"))
+        hour = F.date_trunc("hour", "ts")
+        on_time = F.col("seen").isNull() | (
+            hour + F.expr("INTERVAL 1 HOUR") > F.col("seen") - F.expr(HOURLY_LATENESS))
+        counts = (greatest_before(rows, "event_id", "ts", earlier).where(on_time)
+                  .groupBy(hour.alias("window_start"), "event_type")
+                  .agg(F.count(F.lit(1)).alias("events"),
+                       F.sum(F.col("value").cast("decimal(38,18)")).alias("value_sum")))
+        _write_batch(counts, f"{sink}/counts", batch_id)
+        _write_batch(rows.agg(F.max(F.when(F.col("event_id").isNotNull(), F.col("ts"))).alias("by_id"),
+                              F.max("ts").alias("greatest")), f"{sink}/seen", batch_id)
+    finally:
+        rows.unpersist()
+
+
+def closed_hours(spark: SparkSession, sink: str) -> DataFrame:
+    """The hours that no further row can reach, summed over all micro-batches."""
+    greatest = _read_batches(spark, f"{sink}/seen", _SEEN).agg(F.max(F.unix_micros("greatest"))).first()[0]
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    closed = end <= F.timestamp_micros(F.lit(greatest).cast("bigint")) - F.expr(HOURLY_LATENESS)
+    return (_read_batches(spark, f"{sink}/counts", _HOURLY_COUNTS).where(closed)
+            .groupBy("window_start", "event_type")
+            .agg(F.sum("events").alias("events"), F.sum("value_sum").cast("double").alias("value_sum"))
+            .select("window_start", end.alias("window_end"), "event_type", "events", "value_sum"))
+
+
+def hourly_counts(spark: SparkSession, events: DataFrame, work: str,
+                  rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Replay ``events`` in event_id order and count them by hour and type."""
+    def consume() -> None:
+        stream = events_as_utc(replayed_stream(spark, f"{work}/source", events.schema))
+        (stream.writeStream.foreachBatch(lambda df, batch_id: count_hours(df, batch_id, f"{work}/sink"))
+         .option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+
+    replay(events, "event_id", f"{work}/source", consume, rows_per_slice)
+    return closed_hours(spark, f"{work}/sink")
+
+
+def events_hourly_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Hourly event-time counts per event type over the events table replayed
-    as a stream in event_id order; only windows closed by the 2-hour
-    watermark are output."""
-    events = load_table(spark, data_dir, "events")
-    work = work or new_work_path(spark, "events_hourly")
-    src = write_replay(events, "event_id", f"{work}/source")
-    stream = events_as_utc(_file_stream(spark, src, events.schema, files_per_batch))
-    _run_to_sink(hourly_event_counts(stream), f"{work}/sink", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/sink")
+    as a stream in event_id order; hours still open at the end are not output."""
+    return hourly_counts(spark, load_table(spark, data_dir, "events"),
+                         work or new_work_path(spark, "events_hourly"))
 
 
 # --- app events of trips -----------------------------------------------------
 
 REDELIVERY_WINDOW_SECONDS = 24 * 3600  # redeliveries reach the table within a day
+LATENESS = "INTERVAL 30 MINUTES"  # events received later than this after their window's end are late
 
+_ZONE_COUNTS = ("window_start TIMESTAMP, window_end TIMESTAMP, zone_id BIGINT, event_type STRING, "
+                "driver_id BIGINT, events BIGINT")
 
-def run_trip_event_dedupe(spark: SparkSession, data_dir: str, work: str,
-                          files_per_batch: int = 1) -> str:
-    """Replay trip_events in received_ts order through the de-duplication
-    stream into ``<work>/dedup``; each event's first received copy is kept
-    and redeliveries within a day of it are dropped.  Returns the sink."""
-    events = load_table(spark, data_dir, "trip_events")
-    src = write_replay(events, "received_ts", f"{work}/source")
-    stream = _file_stream(spark, src, events.schema, files_per_batch)
-    q = dedupe_into(stream.select(*TRIP_EVENT_COLUMNS), f"{work}/dedup",
-                    f"{work}/checkpoint_dedup", "event_id", "received_ts",
-                    REDELIVERY_WINDOW_SECONDS)
-    q.awaitTermination()
-    return f"{work}/dedup"
 
+def count_zone_windows(kept: DataFrame, batch_id: int, sink: str) -> None:
+    """Add one micro-batch's events to the 15-minute counts under its batch id.
 
-def stream_trip_events_dedupe(spark: SparkSession, data_dir: str,
-                              work: str | None = None) -> DataFrame:
-    """The app event stream without redeliveries: one row per event_id, its
-    first received copy, appended to a table."""
-    work = work or new_work_path(spark, "trip_events_dedupe")
-    sink = run_trip_event_dedupe(spark, data_dir, work)
-    return read_deduped(spark, sink).select(*TRIP_EVENT_COLUMNS)
+    Whether an event is on time depends on its own two times only, so nothing is
+    carried from batch to batch, and a device clock that runs ahead closes no
+    window.  Counts are kept per driver, which makes distinct drivers a count of
+    rows, not a growing set.
+    """
+    counts = (kept.withColumn("w", F.window("event_ts", "15 minutes"))
+              .where(F.col("received_ts") <= F.col("w.end") + F.expr(LATENESS))
+              .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       "zone_id", "event_type", "driver_id").agg(F.count(F.lit(1)).alias("events")))
+    _write_batch(counts, sink, batch_id)
 
 
-LATENESS_SECONDS = 30 * 60  # events received later than this after their window's end are late
-CLOCK_AHEAD_ALLOWANCE_SECONDS = 60 * 60  # device clocks may run ahead of the server
+def zone_windows(spark: SparkSession, sink: str) -> DataFrame:
+    """All windows, summed over the micro-batches."""
+    return (_read_batches(spark, sink, _ZONE_COUNTS)
+            .groupBy("window_start", "window_end", "zone_id", "event_type", "driver_id")
+            .agg(F.sum("events").alias("events"))
+            .groupBy("window_start", "window_end", "zone_id", "event_type")
+            .agg(F.sum("events").alias("events"), F.count("driver_id").alias("drivers")))
 
 
-def zone_event_windows(stream: DataFrame, window: str = "15 minutes") -> DataFrame:
-    """Fifteen-minute event-time counts per zone and event type.
+def run_trip_events(spark: SparkSession, events: DataFrame, work: str, windows: bool = False,
+                    rows_per_slice: int = ROWS_PER_SLICE) -> None:
+    """Replay app events in received_ts order through the de-duplication stream
+    into ``<work>/dedup``; each event's first received copy is kept.  With
+    ``windows``, the kept events are counted into ``<work>/windows`` as well."""
+    def count(kept: DataFrame, batch_id: int) -> None:
+        count_zone_windows(kept, batch_id, f"{work}/windows")
 
-    An event counts only when received no more than the lateness after its
-    window's end (an explicit, exact filter).  The watermark on event_ts,
-    set to the lateness plus an allowance for device clocks running ahead,
-    only bounds the state: a window's state is dropped once no on-time event
-    can still reach it.
-    """
-    w = F.window("event_ts", window)
-    s = (stream.withWatermark("event_ts", f"{LATENESS_SECONDS + CLOCK_AHEAD_ALLOWANCE_SECONDS} seconds")
-         .withColumn("w", w)
-         .where(F.col("received_ts") <= F.col("w.end") + F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")))
-    agg = s.groupBy("w", "zone_id", "event_type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("driver_id")).cast("bigint").alias("drivers"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "zone_id", "event_type", "events", "drivers")
+    def consume() -> None:
+        stream = replayed_stream(spark, f"{work}/source", events.schema).select(*TRIP_EVENT_COLUMNS)
+        dedupe_into(stream, f"{work}/dedup", f"{work}/checkpoint", "event_id", "received_ts",
+                    REDELIVERY_WINDOW_SECONDS, then=count if windows else None).awaitTermination()
 
+    replay(events, "received_ts", f"{work}/source", consume, rows_per_slice)
 
-def stream_trip_event_windows(spark: SparkSession, data_dir: str,
+
+def stream_trip_events_dedupe(spark: SparkSession, data_dir: str,
                               work: str | None = None) -> DataFrame:
-    """Windowed counts over the de-duplicated app event stream.
+    """The app event stream without redeliveries: one row per event_id, its
+    first received copy, appended to a table."""
+    work = work or new_work_path(spark, "trip_events_dedupe")
+    events = load_table(spark, data_dir, "trip_events").select(*TRIP_EVENT_COLUMNS)
+    run_trip_events(spark, events, work)
+    return read_kept(spark, f"{work}/dedup", events.schema).select(*TRIP_EVENT_COLUMNS)
 
-    The de-duplicated table is read as a stream; window rows are emitted in
-    update mode, each micro-batch's updates appended with its batch id, and
-    the final table is the last update of every window -- so every window is
-    in the result, including those the watermark has not closed yet.
-    """
+
+def stream_trip_event_windows(spark: SparkSession, data_dir: str,
+                              work: str | None = None) -> DataFrame:
+    """Fifteen-minute counts per zone and event type over the de-duplicated app
+    event stream, without events received more than 30 minutes after their
+    window's end."""
     work = work or new_work_path(spark, "trip_event_windows")
-    dedup = run_trip_event_dedupe(spark, data_dir, work)
-    return run_window_updates(spark, dedup, work)
-
-
-def run_window_updates(spark: SparkSession, dedup: str, work: str) -> DataFrame:
-    """Stream the de-duplicated events in ``dedup`` through the window
-    aggregation into an update log under ``work`` and return the final
-    windows (the last update of each).  Rerunning on the same ``work``
-    resumes from the checkpoint."""
-    schema = spark.read.parquet(dedup).schema
-    windows = zone_event_windows(spark.readStream.schema(schema).parquet(dedup)
-                                 .select(*TRIP_EVENT_COLUMNS))
-    updates = f"{work}/window_updates"
-
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        # Rewriting a batch id replaces that batch's rows: a replayed batch
-        # after a restart cannot add copies.
-        (batch.withColumn("batch_id", F.lit(batch_id))
-              .write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}"))
-
-    q = (windows.writeStream.outputMode("update").foreachBatch(append_updates)
-         .option("checkpointLocation", f"{work}/checkpoint_windows")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    final = latest_per_key(spark.read.parquet(updates),
-                           ["window_start", "zone_id", "event_type"], ["batch_id"])
-    return final.select("window_start", "window_end", "zone_id", "event_type", "events", "drivers")
+    events = load_table(spark, data_dir, "trip_events").select(*TRIP_EVENT_COLUMNS)
+    run_trip_events(spark, events, work, windows=True)
+    return zone_windows(spark, f"{work}/windows")
 
 
 # Windows the job outputs, with the lateness rule applied row by row: a row
@@ -190,7 +229,7 @@ WITH e AS (
   FROM events WHERE ts IS NOT NULL),
 b AS (SELECT *, time_bucket(INTERVAL 1 HOUR, ts) AS window_start FROM e)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, event_type,
-       count(*) AS events, CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) AS value_sum
+       count(*) AS events, CAST(sum(CAST(value AS DECIMAL(38, 18))) AS DOUBLE) AS value_sum
 FROM b
 WHERE seen IS NULL OR window_start + INTERVAL 1 HOUR > seen - INTERVAL 2 HOURS
 GROUP BY window_start, event_type

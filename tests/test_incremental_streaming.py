@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.incremental import last_commit, run_incremental
+from tessera.operators import incremental
+from tessera.operators.incremental import last_commit, run_incremental, run_incremental_partitioned
 from tessera.operators.latest import latest_per_key
-from tessera.sources.replay import write_replay
-from tessera.streaming.dedupe import dedupe_into, read_deduped
+from tessera.streaming import jobs
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -27,19 +29,42 @@ def _merge(snapshot, batch):
     return latest_per_key(snapshot.unionByName(batch), ["k"], ["received", "v"])
 
 
-def test_incremental_resume_equals_one_shot(spark, scratch):
+def test_snapshots_in_two_runs_equal_one_run(spark, scratch):
     src = _reports(spark)
     want = sorted(_merge(src.limit(0), src).collect())
     target = os.path.join(scratch, "target")
-    run_incremental(spark, src, "received", target, _merge, initial=src.limit(0), max_batches=2)
+    first = run_incremental(spark, src, "received", target, _merge, src.limit(0),
+                            until=dt.datetime(2024, 3, 4))
+    assert 0 < first.agg(F.max("received")).first()[0].timestamp() <= dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc).timestamp()
     version, mark = last_commit(spark, target)
-    assert version == 2 and mark is not None
-    got = run_incremental(spark, src, "received", target, _merge, initial=src.limit(0))
-    assert sorted(got.collect()) == want
+    assert version == 1 and mark <= "2024-03-04T00:00:00.000000Z"
+    got = run_incremental(spark, src, "received", target, _merge, src.limit(0))
+    assert sorted(got.collect()) == want and last_commit(spark, target)[0] == 2
     # a rerun after everything is committed changes nothing
-    version_before = last_commit(spark, target)[0]
-    again = run_incremental(spark, src, "received", target, _merge, initial=src.limit(0))
-    assert sorted(again.collect()) == want and last_commit(spark, target)[0] == version_before
+    again = run_incremental(spark, src, "received", target, _merge, src.limit(0))
+    assert sorted(again.collect()) == want and last_commit(spark, target)[0] == 2
+
+
+def test_a_batch_stopped_before_its_mark_loses_nothing(spark, scratch, monkeypatch):
+    src = _reports(spark)
+    want = sorted(_merge(src.limit(0), src).collect())
+    target, part = os.path.join(scratch, "target"), F.col("k") % 3
+    run_incremental_partitioned(spark, src, "received", target, part, _merge, max_batches=3)
+    before = sorted(run_incremental_partitioned(spark, src, "received", target, part, _merge, max_batches=0).collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            run_incremental_partitioned(spark, src, "received", target, part, _merge)
+    assert last_commit(spark, target)[0] == 3
+    unchanged = run_incremental_partitioned(spark, src, "received", target, part, _merge, max_batches=0)
+    assert sorted(unchanged.collect()) == before
+    got = run_incremental_partitioned(spark, src, "received", target, part, _merge)
+    assert sorted(got.collect()) == want
+    again = run_incremental_partitioned(spark, src, "received", target, part, _merge)
+    assert sorted(again.collect()) == want
 
 
 def _brute_dedupe(rows, delay):
@@ -55,128 +80,117 @@ def _brute_dedupe(rows, delay):
     return kept
 
 
-def test_dedupe_matches_brute_force_and_restarts_cleanly(spark, scratch):
+def _stop_after(monkeypatch, module, name, calls):
+    """Make a function fail once it was called so many times."""
+    real, left = getattr(module, name), [calls]
+
+    def stopping(*args, **kwargs):
+        if left[0] == 0:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        return real(*args, **kwargs)
+    monkeypatch.setattr(module, name, stopping)
+
+
+def _user_events(spark):
     rows = []
     for i in range(60):
         base = T0 + dt.timedelta(minutes=37 * i)
         rows.append((i % 13, base, f"r{i}"))
-        if i % 3 == 0:
-            rows.append((i % 13, base + dt.timedelta(minutes=30), f"r{i}+30m"))
-        if i % 5 == 0:
-            rows.append((i % 13, base + dt.timedelta(hours=3), f"r{i}+3h"))
-        if i % 7 == 0:
-            rows.append((i % 13, base + dt.timedelta(minutes=61), f"r{i}+61m"))
+        for every, later in ((3, 30), (5, 180), (7, 61)):
+            if i % every == 0:
+                rows.append((i % 13, base + dt.timedelta(minutes=later), f"r{i}+{later}m"))
     rows += [(None, T0, "nokey"), (None, T0, "nokey2"), (4, None, "notime")]
-    df = spark.createDataFrame(rows, "k long, t timestamp, tag string")
-    src = write_replay(df, "t", os.path.join(scratch, "src"), slices=6)
-    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    df = spark.createDataFrame(rows, "event_id long, ts timestamp, props string")
+    return rows, df.select("event_id", F.col("ts").cast("timestamp_ntz").alias("ts"), F.lit(1).cast("long").alias("user_id"),
+                           F.lit("view").alias("event_type"), F.lit(0.5).alias("value"), "props")
 
-    def run():
-        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
-        dedupe_into(stream, sink, ck, "k", "t", 3600).awaitTermination()
 
-    run()
-    got = sorted(r.tag for r in read_deduped(spark, sink).collect())
+def test_dedupe_equals_brute_force_after_a_stop_and_a_rerun(spark, scratch, monkeypatch):
+    rows, events = _user_events(spark)
     want = sorted(r[2] for r in _brute_dedupe(rows, 3600))
-    assert got == want
-    # restarting on the same checkpoint adds nothing
-    run()
-    assert sorted(r.tag for r in read_deduped(spark, sink).collect()) == want
-    assert read_deduped(spark, sink).where(F.col("k").isNull()).count() == 2
-
-
-def test_partitioned_incremental_resume_equals_one_shot(spark, scratch):
-    from tessera.operators.incremental import run_incremental_partitioned
-    src = _reports(spark)
-    want = sorted(_merge(src.limit(0), src).collect())
-    target = os.path.join(scratch, "ptarget")
-    part = F.col("k") % 3
-    run_incremental_partitioned(spark, src, "received", target, part, _merge, max_batches=3)
-    assert last_commit(spark, target)[0] == 3
-    got = run_incremental_partitioned(spark, src, "received", target, part, _merge)
-    assert sorted(got.collect()) == want
-    again = run_incremental_partitioned(spark, src, "received", target, part, _merge)
-    assert sorted(again.collect()) == want
-
-
-def test_dedupe_resumes_after_stop_without_gaps_or_copies(spark, scratch):
-    rows = []
-    for i in range(80):
-        base = T0 + dt.timedelta(minutes=23 * i)
-        rows.append((i % 11, base, f"r{i}"))
-        if i % 2 == 0:
-            rows.append((i % 11, base + dt.timedelta(minutes=50), f"r{i}+50m"))
-    df = spark.createDataFrame(rows, "k long, t timestamp, tag string")
-    cut = T0 + dt.timedelta(minutes=23 * 40)
-    src = os.path.join(scratch, "src")
-    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
-
-    def run():
-        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
-        dedupe_into(stream, sink, ck, "k", "t", 3600).awaitTermination()
-
-    # first half arrives, the job runs and stops; then the rest arrives
-    write_replay(df.where(F.col("t") < F.lit(cut)), "t", src, slices=3)
-    run()
-    write_replay(df.where(F.col("t") >= F.lit(cut)), "t", src, slices=3)
-    run()
-    got = sorted(r.tag for r in read_deduped(spark, sink).collect())
-    assert got == sorted(r[2] for r in _brute_dedupe(rows, 3600))
-
-
-def test_hourly_windows_resume_to_same_result(spark, scratch):
-    from tessera.streaming.jobs import hourly_event_counts
-    rows = [(i, T0 + dt.timedelta(minutes=13 * i), "click" if i % 3 else "view", float(i))
-            for i in range(200)]
-    df = spark.createDataFrame(rows, "event_id long, ts timestamp, event_type string, value double")
-
-    def run(src, sink, ck):
-        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
-        q = (hourly_event_counts(stream).writeStream.outputMode("append").format("parquet")
-             .option("path", sink).option("checkpointLocation", ck)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    one = [os.path.join(scratch, n) for n in ("src1", "sink1", "ck1")]
-    write_replay(df, "event_id", one[0], slices=4)
-    run(*one)
-    two = [os.path.join(scratch, n) for n in ("src2", "sink2", "ck2")]
-    write_replay(df.where("event_id < 120"), "event_id", two[0], slices=2)
-    run(*two)
-    write_replay(df.where("event_id >= 120"), "event_id", two[0], slices=2)
-    run(*two)
-    a = sorted(spark.read.parquet(one[1]).collect())
-    b = sorted(spark.read.parquet(two[1]).collect())
-    assert a == b and len(a) > 0
-
-
-def test_zone_windows_resume_to_same_windows(spark, scratch):
-    from tessera.streaming.jobs import run_window_updates
+    run = lambda: jobs.dedupe_event_stream(spark, events, 3600, work=scratch, rows_per_slice=20)
+    with monkeypatch.context() as m:
+        _stop_after(m, jobs, "dedupe_into", 2)
+        with pytest.raises(RuntimeError):
+            run()
+    for _ in range(2):
+        assert sorted(r.props for r in run().collect()) == want
+
+
+def _hours_by_hand(rows):
+    """Lateness row by row: the greatest ts among rows with a smaller id."""
+    hour, two = dt.timedelta(hours=1), dt.timedelta(hours=2)
+    counts = {}
+    for event_id, ts, kind, value in rows:
+        if ts is None:
+            continue
+        seen = max((t for i, t, *_ in rows if t and None not in (i, event_id) and i < event_id), default=None)
+        start = ts.replace(minute=0, second=0, microsecond=0)
+        if seen is None or start + hour > seen - two:
+            n, total = counts.get((start, kind), (0, 0.0))
+            counts[start, kind] = n + 1, total + value
+    end = max(t for _, t, *_ in rows if t) - two
+    return sorted((start, kind, n, total) for (start, kind), (n, total) in counts.items() if start + hour <= end)
+
+
+def test_hours_leave_out_rows_late_within_a_batch_however_it_is_cut(spark, scratch, monkeypatch):
+    rng = random.Random(1)
+    rows = [(i, T0 + dt.timedelta(minutes=11 * i - rng.choice([0, 0, 0, 100, 260])), rng.choice(["click", "view"]), 0.25)
+            for i in range(150)] + [(7, T0 + dt.timedelta(hours=9), "view", 0.5), (None, T0, "view", 1.0), (8, None, "view", 1.0)]
+    events = spark.createDataFrame(rows, "event_id long, t timestamp, event_type string, value double").select(
+        "event_id", F.col("t").cast("timestamp_ntz").alias("ts"), "event_type", "value")
+    want = _hours_by_hand(rows)
+    got = lambda df: sorted((r.window_start.astimezone(dt.timezone.utc), r.event_type, r.events, r.value_sum) for r in df.collect())
+    assert got(jobs.hourly_counts(spark, events, f"{scratch}/one")) == want
+    cut = lambda: jobs.hourly_counts(spark, events, f"{scratch}/cut", rows_per_slice=40)
+    with monkeypatch.context() as m:
+        _stop_after(m, jobs, "replayed_stream", 2)
+        with pytest.raises(RuntimeError):
+            cut()
+    assert got(cut()) == want and got(cut()) == want
+
+
+def _trip_events(spark):
     rows = []
-    for i in range(300):
-        ev_ts = T0 + dt.timedelta(minutes=4 * i)
+    for i in range(120):
+        at = T0 + dt.timedelta(minutes=4 * i)
         late = dt.timedelta(minutes=50) if i % 17 == 0 else dt.timedelta(seconds=5)
-        rows.append((f"e{i}", i // 4, "requested" if i % 2 else "accepted", ev_ts, ev_ts + late,
+        rows.append((f"e{i}", i // 4, "requested" if i % 2 else "accepted", at, at + late,
                      None if i % 5 == 0 else 100 + i % 3, i % 3, 0.0, 0.0, "{}"))
-    df = spark.createDataFrame(rows, "event_id string, trip_id long, event_type string, "
-                               "event_ts timestamp, received_ts timestamp, driver_id long, "
-                               "zone_id long, lat double, lon double, payload string")
-    one = os.path.join(scratch, "one")
-    write_replay(df, "received_ts", os.path.join(one, "dedup"), slices=3)
-    a = run_window_updates(spark, os.path.join(one, "dedup"), one)
-    two = os.path.join(scratch, "two")
-    cut = T0 + dt.timedelta(minutes=600)
-    write_replay(df.where(F.col("received_ts") < F.lit(cut)), "received_ts",
-                 os.path.join(two, "dedup"), slices=2)
-    run_window_updates(spark, os.path.join(two, "dedup"), two)
-    write_replay(df.where(F.col("received_ts") >= F.lit(cut)), "received_ts",
-                 os.path.join(two, "dedup"), slices=2)
-    b = run_window_updates(spark, os.path.join(two, "dedup"), two)
-    ra, rb = sorted(a.collect()), sorted(b.collect())
-    assert ra == rb and len(ra) > 0
-    # an event counts only when received at most 30 minutes after its window ends
-    counted = sum(r.events for r in ra)
-    expected = sum(1 for r in rows
-                   if r[4] <= r[3] - dt.timedelta(minutes=r[3].minute % 15, seconds=r[3].second)
-                   + dt.timedelta(minutes=45))
-    assert counted == expected
+    # one device clock runs a day ahead, and one event is delivered twice
+    rows.append(("ahead", 1, "accepted", T0 + dt.timedelta(days=1), T0, 100, 1, 0.0, 0.0, "{}"))
+    rows.append((*rows[5][:4], rows[5][4] + dt.timedelta(hours=2), *rows[5][5:]))
+    return rows, spark.createDataFrame(rows, "event_id string, trip_id long, event_type string, event_ts timestamp, "
+                                             "received_ts timestamp, driver_id long, zone_id long, lat double, "
+                                             "lon double, payload string")
+
+
+def test_zone_windows_survive_a_clock_ahead_and_a_replayed_batch(spark, scratch, monkeypatch):
+    rows, events = _trip_events(spark)
+    want = {}
+    for r in rows[:-1]:
+        start = r[3] - dt.timedelta(minutes=r[3].minute % 15)
+        if r[4] <= start + dt.timedelta(minutes=45):
+            n, drivers = want.get((start, r[6], r[2]), (0, frozenset()))
+            want[start, r[6], r[2]] = n + 1, drivers | ({r[5]} - {None})
+    want = {k: (n, len(d)) for k, (n, d) in want.items()}
+
+    def got():
+        return {(r.window_start.astimezone(dt.timezone.utc), r.zone_id, r.event_type): (r.events, r.drivers)
+                for r in jobs.zone_windows(spark, f"{scratch}/windows").collect()}
+    run = lambda: jobs.run_trip_events(spark, events, scratch, windows=True, rows_per_slice=50)
+    # stopped after the kept rows and the counts were written, before the batch is committed
+    real = jobs.count_zone_windows
+
+    def count_then_stop(*args):
+        real(*args)
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "count_zone_windows", count_then_stop)
+        with pytest.raises(Exception):
+            run()
+    run()
+    assert got() == want
+    run()
+    assert got() == want

@@ -158,27 +158,50 @@ def test_silver_and_quarantine_partition_the_trips(spark, folder):
 
 
 def test_driver_merge_and_trip_load_resume_after_stop(spark, sf001, tmp_path):
-    for job, sql, name in ((drivers.merge_driver_changes, drivers.MERGE_DRIVER_CHANGES_SQL, "d"),
-                           (trips.incremental_trips_load, trips.INCREMENTAL_TRIPS_LOAD_SQL, "t")):
-        path = str(tmp_path / name)
-        job(spark, sf001, out_path=path, max_batches=4)      # stops after four days
-        assert_same(job(spark, sf001, out_path=path), sf001, sql)
-        assert_same(job(spark, sf001, out_path=path), sf001, sql)  # a rerun changes nothing
-
-
-def test_silver_rerun_replaces_only_its_dates(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-    path = str(tmp_path / "silver")
-    silver_path, _ = trips.write_silver(spark, sf001, path)
-    before = trips.read_partitioned(spark, silver_path, trips.silver_schema())
-    dates = sorted({r.request_date for r in before.select("request_date").distinct().collect()})
-    keep = before.where(F.col("request_date") != dates[0]).collect()
-    # rerun one date with a changed row set: only that date's partition changes
-    rerun = trips.clean_trips(spark, sf001).where(F.col("request_date") == dates[0]).limit(1)
-    trips.write_partitions(rerun, silver_path, ["request_date"])
-    after = trips.read_partitioned(spark, silver_path, trips.silver_schema())
-    assert after.where(F.col("request_date") == dates[0]).count() == 1
-    assert sorted(after.where(F.col("request_date") != dates[0]).collect()) == sorted(keep)
+    path = str(tmp_path / "d")
+    drivers.merge_driver_changes(spark, sf001, out_path=path, until=dt.datetime(2026, 3, 9))
+    for _ in range(2):  # the rest, and a rerun that changes nothing
+        assert_same(drivers.merge_driver_changes(spark, sf001, out_path=path), sf001, drivers.MERGE_DRIVER_CHANGES_SQL)
+    assert sorted(p for p in os.listdir(f"{path}/loads") if p[0] != ".") == ["load=1", "load=2"]
+    path = str(tmp_path / "t")
+    trips.incremental_trips_load(spark, sf001, out_path=path, max_batches=4)
+    assert_same(trips.incremental_trips_load(spark, sf001, out_path=path), sf001, trips.INCREMENTAL_TRIPS_LOAD_SQL)
+
+
+def test_masking_needs_a_key_and_plans_do_not_show_it(spark, folder, capsys):
+    with pytest.raises(ValueError):
+        drivers.mask_driver_pii(spark, folder)
+    secret = "made up for this test"
+    drivers.mask_driver_pii(spark, folder, secret=secret).explain(True)
+    plan = capsys.readouterr().out.lower()
+    assert "sha2" in plan
+    for pad in (0x36, 0x5C):
+        assert bytes(b ^ pad for b in secret.encode()).hex() not in plan
+
+
+def _made_up_trips(spark, folder, fares):
+    """A data folder with one zone and a completed trip per fare, one a day."""
+    day = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    rows = [(i, 1, 1, 1, 1, 1, *[day + dt.timedelta(days=i)] * 3, 1.0, fare, 0.0, " CARD", "completed", "app",
+             day + dt.timedelta(days=i), "note") for i, fare in enumerate(fares)]
+    types = ["long"] * 6 + ["timestamp"] * 3 + ["double"] * 3 + ["string"] * 3 + ["timestamp", "string"]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(trips.TRIP_COLUMNS, types))
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/trips.parquet")
+    spark.createDataFrame([(1,)], "zone_id long").write.mode("overwrite").parquet(f"{folder}/zones.parquet")
+
+
+@pytest.mark.parametrize("dates", [None, [dt.date(2026, 3, 2), dt.date(2026, 3, 4)]])
+def test_a_trip_that_becomes_invalid_moves_to_the_quarantine_alone(spark, tmp_path, dates):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    ids = lambda df: sorted(r.trip_id for r in df.select("trip_id").collect())
+    _made_up_trips(spark, data, [5.0, 5.0, -1.0])
+    assert ids(trips.load_trips_silver(spark, data, out)) == [0, 1]
+    _made_up_trips(spark, data, [-5.0, -5.0, 1.0])
+    silver, quarantine = trips.write_silver(spark, data, out, dates)
+    read = lambda path, schema: ids(spark.read.schema(schema).parquet(path))
+    # without dates all are replaced; with them, the second trip's date stays as it was
+    assert read(silver, trips.silver_schema()) == ([2] if dates is None else [1, 2])
+    assert read(quarantine, trips.QUARANTINE_SCHEMA) == ([0, 1] if dates is None else [0])
 
 
 def _apply(old, new, diff, key):

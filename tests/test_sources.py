@@ -79,18 +79,28 @@ def test_write_partitions_replaces_only_written_partitions(spark, scratch):
     assert read_partitioned(spark, path, schema).where(F.col("y").isNull()).count() == 1
 
 
-def test_partner_feed_reingest_adds_no_rows(spark, scratch):
-    from tessera.plans.partners import write_feed
-    # Landing lines made up for the test.
-    lines = spark.createDataFrame(
-        [("a.jsonl", 1, GOOD), ("a.jsonl", 2, "not json"), ("b.jsonl", 1, GOOD)],
-        "file_name string, line_no long, line string")
-    parsed = parse_partner_lines(lines)
-    out = os.path.join(scratch, "feed")
-    write_feed(parsed, out)
-    write_feed(parsed, out)
-    write_feed(parse_partner_lines(lines.where("file_name = 'a.jsonl'")), out)
-    good = spark.read.parquet(os.path.join(out, "good"))
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert good.count() == 2 and bad.count() == 1
-    assert bad.first().line == "not json" and bad.first().error == "not_json"
+def test_partner_lines_must_be_one_object(spark):
+    lines = [(GOOD, None), (GOOD + " " + GOOD, "not_json"), (GOOD + "]}", "not_json"), (GOOD + ",{}", "not_json"),
+             (GOOD[:-1] + ',"promo":1,"promo":2}', None), (GOOD + "x}", "not_json"), ("[" + GOOD + "]", "not_json"),
+             (GOOD.replace("Z\"", "+00\""), None), (GOOD.replace("Z\"", "-0300\""), None)]
+    df = spark.createDataFrame([("a.jsonl", i, text) for i, (text, _) in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    assert [r.error for r in parse_partner_lines(df).orderBy("line_no").collect()] == [e for _, e in lines]
+
+
+def test_partner_feed_sent_again_leaves_nothing_behind(spark, scratch):
+    from tessera.plans.partners import ingest_partner_feed
+    name = "landing/partner=p/dt=2026-03-02/batch-1.jsonl"
+
+    def ingest(*texts):
+        rows = [(name, i + 1, t) for i, t in enumerate(texts)]
+        (spark.createDataFrame(rows, "file_name string, line_no long, line string")
+         .write.mode("overwrite").parquet(f"{scratch}/data/partner_feed.parquet"))
+        got = ingest_partner_feed(spark, f"{scratch}/data", f"{scratch}/out").collect()
+        return sorted((r.line_no, r.error) for r in got)
+
+    assert ingest(GOOD, "oops", "") == [(1, None), (2, "not_json"), (3, "empty")]
+    assert ingest(GOOD, GOOD) == [(1, None), (2, None)]      # corrected: no bad line
+    assert ingest("oops") == [(1, "not_json")]               # no good line
+
+
