@@ -34,6 +34,19 @@ REMEMBERED_WORDS = 200_000
 _LETTERS = regex.compile(r"\p{L}+")
 
 
+class _Buckets(dict):
+    """Buckets of the n-grams seen so far; texts have far fewer of them than words."""
+
+    def __missing__(self, gram: str) -> int:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        bucket = self[gram] = xxhash.xxh32_intdigest(gram.encode()) % BUCKETS
+        return bucket
+
+
+_bucket_of = _Buckets().__getitem__
+
+
 def subword_buckets(word: str) -> list[int]:
     """Buckets of the letter n-grams (1 to 3, with word borders) of a word."""
     out = []
@@ -41,8 +54,7 @@ def subword_buckets(word: str) -> list[int]:
         marked = f"<{letters}>"
         for size in (1, 2, 3):
             edge = size == 1  # a border alone says nothing
-            out += [xxhash.xxh32_intdigest(marked[i:i + size].encode()) % BUCKETS
-                    for i in range(edge, len(marked) - size + 1 - edge)]
+            out += map(_bucket_of, [marked[i:i + size] for i in range(edge, len(marked) - size + 1 - edge)])
     return out
 
 
