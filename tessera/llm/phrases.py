@@ -30,6 +30,7 @@ from tessera.sources.tables import load_table
 SIZE = 64  # hashes in a fingerprint; the likeness is then good to about 0.06
 CHUNK = 1_000_000  # code points parsed together
 NEIGHBOURHOOD = 1024  # ids, not rows, that share a task when documents are paired
+BROADCAST_RANGES = 1_000_000  # ranges, of 24 bytes each, that may be broadcast
 
 _ONE = np.uint64(1)
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
@@ -121,30 +122,37 @@ def likeness(a: Column | str, b: Column | str, size: int = SIZE) -> Column:
     return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / F.greatest(F.size(smallest), F.lit(1)))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>``, the value in the row with the next smaller doc_id (for
-    the smallest, in the one with the largest).
-
-    Ids are cut into ranges of ``NEIGHBOURHOOD``; a range's rows meet in a task,
-    with a copy of the first row of the next range that has any.  Rows of one id
-    follow each other in no promised order unless their columns differ; rows
-    without an id come last.
+def with_heads(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Cut the rows into ranges of ``NEIGHBOURHOOD`` ids, and add to each range a copy
+    of the first row (by falling id) of the next range that has any; the last range
+    gets that of the first.  ``span`` names the range, ``is_head`` marks the copies.
     """
     span = F.coalesce(F.floor(F.col("doc_id") / NEIGHBOURHOOD), F.lit(-2 ** 62)).alias("span")
     rows = docs.select("doc_id", *columns, span)
-    heads = rows.groupBy("span").agg(F.max("doc_id").alias("head"))  # one small row per range
     order = Window.orderBy(F.desc("span"))
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    guests = heads.select(F.coalesce(F.lead("span").over(order), F.first("span").over(everything)).alias("of"),
-                          "span").join(heads.withColumnRenamed("span", "of"), "of")
-    guests = (rows.withColumnRenamed("span", "of").join(guests, ["of"])
-              .where(F.col("doc_id").eqNullSafe(F.col("head")))
-              .groupBy("span").agg(F.min(F.struct(*columns)).alias("guest"))
-              .select(F.lit(None).cast("long").alias("doc_id"), "guest.*", "span", F.lit(True).alias("is_guest")))
-    within = Window.partitionBy("span").orderBy("is_guest", F.desc_nulls_last("doc_id"), columns[0])
-    return (rows.withColumn("is_guest", F.lit(False)).unionByName(guests)
-            .select("*", *[F.lead(c).over(within).alias(f"next_{c}") for c in columns])
-            .where(~F.col("is_guest")).drop("is_guest", "span"))
+    firsts = docs.select("doc_id", span).groupBy("span").agg(F.max("doc_id").alias("first_id"))
+    wanted = firsts.select(  # one small row per range
+        F.col("span").alias("of"), "first_id",
+        F.coalesce(F.lag("span").over(order), F.last("span").over(everything)).alias("for"))
+    if firsts.count() <= BROADCAST_RANGES:
+        wanted = F.broadcast(wanted)
+    heads = (rows.join(wanted, (F.col("span") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+             .groupBy("for").agg(F.min(F.struct(*columns)).alias("head"))
+             .select(F.lit(None).cast("long").alias("doc_id"), "head.*", F.col("for").alias("span")))
+    return rows.withColumn("is_head", F.lit(False)).unionByName(heads.withColumn("is_head", F.lit(True)))
+
+
+def with_next(ranged: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next_<column>`` to rows from ``with_heads``: the value in the row with
+    the next smaller doc_id or, for the smallest, in the one with the largest.
+
+    Rows of one id follow each other by their first column; rows without an id come
+    last.
+    """
+    within = Window.partitionBy("span").orderBy("is_head", F.desc_nulls_last("doc_id"), columns[0])
+    return (ranged.select("*", *[F.lead(c).over(within).alias(f"next_{c}") for c in columns])
+            .where(~F.col("is_head")).drop("is_head", "span"))
 
 
 def edit_resilience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +164,7 @@ def edit_resilience(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bound_batches(spark)
     docs = load_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("print", fingerprint("text")), ["text", "print"])
+    pairs = with_next(with_heads(docs, ["text"]).withColumn("print", fingerprint("text")), ["text", "print"])
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = (pairs.withColumn("n_chars", n.cast("long"))
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), n - half),

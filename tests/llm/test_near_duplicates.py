@@ -4,7 +4,7 @@ import random
 
 from tessera.llm.components import connected_components
 from tessera.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from tessera.llm.phrases import fingerprints, with_next
+from tessera.llm.phrases import fingerprints, with_heads, with_next
 
 
 def shingles(text, size):
@@ -97,6 +97,6 @@ def test_fingerprints_do_not_depend_on_the_texts_parsed_beside():
 def test_next_row_by_falling_id_crosses_ranges_and_wraps(spark):
     ids = [5, 1023, 1024, 9000, 9001, -3]
     docs = spark.createDataFrame([(i, f"t{i}") for i in ids] + [(None, "none")], "doc_id long, text string")
-    got = {r["text"]: r["next_text"] for r in with_next(docs, ["text"]).collect()}
+    got = {r["text"]: r["next_text"] for r in with_next(with_heads(docs, ["text"]), ["text"]).collect()}
     order = [f"t{i}" for i in sorted(ids, reverse=True)] + ["none"]
     assert got == dict(zip(order, order[1:] + order[:1]))
