@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -34,6 +35,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 # Words whose ids a worker remembers; beyond it, the table starts anew.
 REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 1 << 17  # pairs of tokens likewise
 
 _NEVER = 1 << 60
 
@@ -51,19 +53,33 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class BytePairCodec:
-    """Encoder and decoder for one byte-level BPE tokenizer file (JSON)."""
+class BytePairDecoder:
+    """The bytes of each token of one byte-level BPE tokenizer file (JSON)."""
 
     def __init__(self, tokenizer_json: str):
-        spec = json.loads(tokenizer_json)
+        self._load(json.loads(tokenizer_json))
+
+    def _load(self, spec: dict) -> None:
         if (spec["model"]["type"] != "BPE" or spec["normalizer"]
                 or spec["pre_tokenizer"]["type"] != "ByteLevel"):
             raise ValueError("only byte-level BPE tokenizers without a normalizer are supported")
         alphabet = byte_alphabet()
-        vocab = spec["model"]["vocab"]
-        self.token_bytes = {i: bytes(map(alphabet.__getitem__, t)) for t, i in vocab.items()}
+        self.token_bytes = {i: bytes(map(alphabet.__getitem__, t)) for t, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of these ids; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode(errors="replace")
+
+
+class BytePairCodec(BytePairDecoder):
+    """A decoder that can encode as well, for which it holds the merges and an
+    automaton over the vocabulary."""
+
+    def _load(self, spec: dict) -> None:
+        super()._load(spec)
+        vocab = spec["model"]["vocab"]
         self._special_split = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
@@ -82,9 +98,11 @@ class BytePairCodec:
 
         self._automaton = ahocorasick.Automaton()
         for token in vocab.values():
-            self._automaton.add_word(self.token_bytes[token].decode("latin-1"), token)
+            data = self.token_bytes[token].decode("latin-1")
+            self._automaton.add_word(data, (token, len(data)))
         self._automaton.make_automaton()
         self._words = _WordTable(self)
+        self._apart = lru_cache(REMEMBERED_PAIRS)(self.stay_apart)
 
     @staticmethod
     def _edge(token: int, parts: dict, side: int) -> list[tuple[int, int]]:
@@ -110,11 +128,10 @@ class BytePairCodec:
         data = word.encode().decode("latin-1")
         last = [-1] * len(data)
         start_of = [0] * len(data)
-        lengths = self.token_bytes
-        for end, token in self._automaton.iter(data):
+        for end, (token, length) in self._automaton.iter(data):
             if last[end] < 0:
-                start = end + 1 - len(lengths[token])
-                if start == 0 or self.stay_apart(last[start - 1], token):
+                start = end + 1 - length
+                if start == 0 or self._apart(last[start - 1], token):
                     last[end], start_of[end] = token, start
         ids, end = [], len(data) - 1
         while end >= 0:
@@ -135,10 +152,6 @@ class BytePairCodec:
             self._words.clear()
         return np.frombuffer(b"".join(packed), dtype=np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of these ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode(errors="replace")
-
 
 class _WordTable(dict):
     """Ids of words as packed 32-bit integers, worked out on first use."""
@@ -148,7 +161,7 @@ class _WordTable(dict):
         self._codec = codec
 
     def __missing__(self, word: str) -> bytes:
-        packed = self[word] = np.array(self._codec.encode_word(word), dtype=np.int32).tobytes()
+        packed = self[word] = array("i", self._codec.encode_word(word)).tobytes()
         return packed
 
 
@@ -158,6 +171,13 @@ def codec_of(tokenizer_json: str) -> BytePairCodec:
     return BytePairCodec(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def decoder_of(tokenizer_json: str) -> BytePairDecoder:
+    """One decoder per Python worker and tokenizer; Spark decodes in other workers
+    than it encodes in."""
+    return BytePairDecoder(tokenizer_json)
+
+
 def share_tokenizer(spark: SparkSession, tokenizer_path: str | None):
     """Send the tokenizer file (a few MB) to the workers once; it has to be
     readable on the driver only."""
@@ -195,10 +215,10 @@ def decode_ids(spark: SparkSession, ids: Column | str, tokenizer_path: str | Non
     shared = share_tokenizer(spark, tokenizer_path)
 
     def decode(lists: pa.Array) -> pa.Array:
-        codec = codec_of(shared.value)
+        decoder = decoder_of(shared.value)
         values = lists.values.to_numpy(zero_copy_only=False)
         ends = lists.offsets.to_numpy()
-        return pa.array([codec.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        return pa.array([decoder.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
     return F.arrow_udf(decode, "string")(F.coalesce(ids, F.array().cast("array<int>")))
 
