@@ -141,3 +141,31 @@ SELECT vehicle_id, normalized_plate, list_sort(list_distinct(list(plate))) AS va
 FROM p GROUP BY vehicle_id, normalized_plate
 HAVING count(DISTINCT plate) > 1
 """
+
+
+def vehicle_plate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates that several vehicles hold in the same export, over the platform's
+    and the partners' registers together.
+
+    Exports of one date are one export.  Plates are compared in upper case by
+    their letters A to Z and digits; one with none of these is ignored.
+    """
+    registers = [load_table(spark, data_dir, t).select("export_date", "plate", "vehicle_id")
+                 for t in ("vehicle_exports", "partner_vehicle_exports")]
+    plate = F.regexp_replace(F.upper("plate"), "[^A-Z0-9]", "")
+    held = (registers[0].unionByName(registers[1]).withColumn("plate", plate)
+            .where((F.col("plate") != "") & F.col("vehicle_id").isNotNull()))
+    return (held.groupBy("export_date", "plate")
+            .agg(F.array_sort(F.collect_set(F.col("vehicle_id").cast("long"))).alias("vehicle_ids"))
+            .where(F.size("vehicle_ids") > 1))
+
+
+VEHICLE_PLATE_CONFLICTS_SQL = """
+WITH held AS (
+  SELECT export_date, regexp_replace(upper(plate), '[^A-Z0-9]', '', 'g') AS plate, vehicle_id
+  FROM (SELECT export_date, plate, vehicle_id FROM vehicle_exports
+        UNION ALL SELECT export_date, plate, vehicle_id FROM partner_vehicle_exports))
+SELECT export_date, plate, list_sort(list(DISTINCT vehicle_id)) AS vehicle_ids
+FROM held WHERE plate <> '' AND vehicle_id IS NOT NULL
+GROUP BY export_date, plate HAVING count(DISTINCT vehicle_id) > 1
+"""

@@ -15,6 +15,7 @@ from tessera.operators.latest import first_per_key, latest_per_key
 from tessera.operators.quality import (count_violations, exact_repeat_rows, profile_columns,
                                        repeated_key_rows)
 from tessera.operators.summaries import rollup_totals, top_k_per_group
+from tessera.plans.vehicles import vehicle_plate_conflicts
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -232,3 +233,15 @@ def test_hot_key_spreads_over_window_partitions(spark):
         assert out.where("k = 1 AND label = 'v1'").count() == 3000
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_plates_conflict_across_registers_however_written(spark, tmp_path):
+    # made up for the test
+    own = [("2024-01-01", "ab-12", 1), ("2024-01-01", "AB 12", 1), ("2024-01-01", "- -", 3),
+           ("2024-01-01", "-", 4), ("2024-01-02", "CD34", 1), ("2024-01-03", "CD34", 2), ("2024-01-03", None, 5)]
+    partners = [("2024-01-01", "AB12", 9), ("2024-01-02", "AB12", 9)]
+    for name, rows in {"vehicle_exports": own, "partner_vehicle_exports": partners}.items():
+        (spark.createDataFrame(rows, "export_date string, plate string, vehicle_id long")
+         .write.parquet(str(tmp_path / f"{name}.parquet")))
+    found = vehicle_plate_conflicts(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("2024-01-01", "AB12", [1, 9])]

@@ -40,6 +40,7 @@ BATCH_JOBS = [
     (vehicles.diff_vehicle_exports, vehicles.DIFF_VEHICLE_EXPORTS_SQL),
     (vehicles.vehicle_history, vehicles.VEHICLE_HISTORY_SQL),
     (vehicles.vehicle_plate_variants, vehicles.VEHICLE_PLATE_VARIANTS_SQL),
+    (vehicles.vehicle_plate_conflicts, vehicles.VEHICLE_PLATE_CONFLICTS_SQL),
     (partners.ingest_partner_feed, partners.INGEST_PARTNER_FEED_SQL),
     (partners.partner_reconciliation, partners.PARTNER_RECONCILIATION_SQL),
     (trip_events.trip_lifecycle, trip_events.TRIP_LIFECYCLE_SQL),
