@@ -7,9 +7,9 @@ each prefix.  An automaton over the vocabulary lists the tokens that end at a
 position; the one whose neighbour on the left (the last token of the prefix
 before it) would not have merged with it is the last token there.  Following
 the stored tokens back from the end gives the ids, in time linear in the
-word's length, so a text that is a single word of a million characters is no
-special case.
+word's length.
 
+All new words of a batch of texts take each step together, as numpy arrays.
 Words repeat a lot, so each Python worker keeps the ids of the words it has
 seen in a table of bounded size.
 """
@@ -21,7 +21,6 @@ import os
 from array import array
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -33,10 +32,12 @@ from tessera.sources.tables import load_table
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Words whose ids a worker remembers; beyond it, the table starts anew.
-REMEMBERED_WORDS = 200_000
-REMEMBERED_PAIRS = 1 << 17  # pairs of tokens likewise
+REMEMBERED_WORDS = 200_000  # words whose ids a worker keeps from batch to batch
+PAIR_SLOTS = 1 << 19        # a power of two; each remembers one pair of tokens
+LONG_WORD = 1024            # bytes from which a word is encoded by itself
+BLOCK_CELLS = 1 << 19       # bytes of words, with padding, that take their steps together
 
+_SPACE_WITHIN = regex.compile(r"\s (?:\s|\Z)")
 _NEVER = 1 << 60
 
 
@@ -73,6 +74,49 @@ class BytePairDecoder:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode(errors="replace")
 
 
+class TokenEnds:
+    """An automaton that reads bytes and tells which tokens end at each.
+
+    Its states are the beginnings of tokens; after any bytes, it is in the
+    longest one that they end with.  ``longest[state]`` is the state of the
+    longest token that ends there, ``shorter[state]`` that of the next one, and
+    0 stands for none.
+    """
+
+    def __init__(self, token_bytes: dict[int, bytes]):
+        beginnings = sorted({data[:n] for data in token_bytes.values() for n in range(len(data) + 1)} | {b""},
+                            key=lambda data: (len(data), data))
+        state_of = {data: state for state, data in enumerate(beginnings)}
+        follow: dict[int, list[tuple[int, int]]] = {}
+        for data in beginnings[1:]:
+            follow.setdefault(state_of[data[:-1]], []).append((data[-1], state_of[data]))
+        self.token, self.length = np.zeros((2, len(beginnings)), np.int32)
+        for token, data in token_bytes.items():
+            self.token[state_of[data]], self.length[state_of[data]] = token, len(data)
+
+        # A state's row of next states starts as that of its longest proper ending
+        # that is a state too; one that no token goes on from shares that row.
+        ending, row_of, longest, shorter = ([0] * len(beginnings) for _ in range(4))
+        self.next = np.zeros((len(follow) + 1, 256), np.int32)
+        rows = 1
+        for state, has_token in enumerate(self.length.tolist()):
+            shorter[state] = longest[ending[state]]
+            longest[state] = state if has_token else shorter[state]
+            row_of[state] = row_of[ending[state]]
+            if state in follow:
+                self.next[rows] = self.next[row_of[state]]
+                row_of[state] = rows
+                for byte, longer in follow[state]:
+                    ending[longer] = int(self.next[rows, byte])
+                    self.next[rows, byte] = longer
+                rows += 1
+        self.longest, self.shorter, self.row = (np.array(x, np.int32) for x in (longest, shorter, row_of))
+
+    def step(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The states after one more byte each."""
+        return self.next[self.row[states], data]
+
+
 class BytePairCodec(BytePairDecoder):
     """A decoder that can encode as well, for which it holds the merges and an
     automaton over the vocabulary."""
@@ -83,7 +127,7 @@ class BytePairCodec(BytePairDecoder):
         self._special_split = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
-        self._split = regex.compile(WORD_PATTERN)
+        self._words = regex.compile(WORD_PATTERN).findall
 
         self._merge_rank: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int, int]] = {}
@@ -96,13 +140,10 @@ class BytePairCodec(BytePairDecoder):
         # it was built, each with the rank of the merge that used the piece up.
         self._edges = [{t: self._edge(t, parts, side) for t in vocab.values()} for side in (0, 1)]
 
-        self._automaton = ahocorasick.Automaton()
-        for token in vocab.values():
-            data = self.token_bytes[token].decode("latin-1")
-            self._automaton.add_word(data, (token, len(data)))
-        self._automaton.make_automaton()
-        self._words = _WordTable(self)
-        self._apart = lru_cache(REMEMBERED_PAIRS)(self.stay_apart)
+        self._ends = TokenEnds({t: self.token_bytes[t] for t in vocab.values()})
+        self._known = self._special_ids()
+        self._pairs = np.full(PAIR_SLOTS, -1, np.int64)
+        self._pairs_apart = np.zeros(PAIR_SLOTS, bool)
 
     @staticmethod
     def _edge(token: int, parts: dict, side: int) -> list[tuple[int, int]]:
@@ -123,47 +164,123 @@ class BytePairCodec(BytePairDecoder):
                     return False
         return True
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word, by the last token of each of its prefixes."""
-        data = word.encode().decode("latin-1")
-        last = [-1] * len(data)
-        start_of = [0] * len(data)
-        for end, (token, length) in self._automaton.iter(data):
-            if last[end] < 0:
-                start = end + 1 - length
-                if start == 0 or self._apart(last[start - 1], token):
-                    last[end], start_of[end] = token, start
-        ids, end = [], len(data) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end = start_of[end] - 1
-        return ids[::-1]
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text; a special token's string becomes its id."""
-        packed = []
-        parts = self._special_split.split(text) if any(s in text for s in self.special) else (text,)
-        for part in parts:
-            if part in self.special:
-                packed.append(np.int32(self.special[part]).tobytes())
-            else:
-                packed.extend(map(self._words.__getitem__, self._split.findall(part)))
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        return np.frombuffer(b"".join(packed), dtype=np.int32)
-
-
-class _WordTable(dict):
-    """Ids of words as packed 32-bit integers, worked out on first use."""
-
-    def __init__(self, codec: BytePairCodec):
-        super().__init__()
-        self._codec = codec
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self[word] = array("i", self._codec.encode_word(word)).tobytes()
+    def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``stay_apart`` for many pairs, most of which have been seen before."""
+        pairs = left.astype(np.int64) << 32 | right
+        slots = (pairs * 0x9E3779B97F4A7C1 >> 40) & PAIR_SLOTS - 1
+        apart = self._pairs_apart[slots]
+        new = np.flatnonzero(self._pairs[slots] != pairs)
+        if len(new):
+            distinct, first, which = np.unique(pairs[new], return_index=True, return_inverse=True)
+            answers = np.array([self.stay_apart(p >> 32, p & 0xFFFFFFFF) for p in distinct.tolist()])
+            apart[new] = answers[which]
+            # of pairs that claim the same slot, one gets it with its own answer
+            slots, one = np.unique(slots[new[first]], return_index=True)
+            self._pairs[slots], self._pairs_apart[slots] = distinct[one], answers[one]
+        return apart
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, as packed 32-bit integers."""
+        data = [word.encode() for word in words]
+        order = sorted(range(len(data)), key=lambda i: len(data[i]), reverse=True)
+        packed, at = [b""] * len(data), 0
+        while at < len(order) and len(data[order[at]]) > LONG_WORD:
+            packed[order[at]] = self._encode_long(data[order[at]])
+            at += 1
+        while at < len(order):
+            block = order[at:at + max(1, BLOCK_CELLS // max(1, len(data[order[at]])))]
+            for i, ids in zip(block, self._encode_block([data[i] for i in block])):
+                packed[i] = ids
+            at += len(block)
         return packed
 
+    def _encode_long(self, word: bytes) -> bytes:
+        """The same for a single word, where steps in plain Python take less time."""
+        ends, state = self._ends, 0
+        token, length, longest, shorter = map(memoryview, (ends.token, ends.length, ends.longest, ends.shorter))
+        rows, row_of = memoryview(ends.next), memoryview(ends.row)
+        apart = lru_cache(PAIR_SLOTS)(self.stay_apart)
+        last = array("i", bytes(4 * len(word) + 4))
+        for end, byte in enumerate(word, 1):
+            state = rows[row_of[state], byte]
+            match = longest[state]
+            while (before := last[end - length[match]]) and not apart(token[before], token[match]):
+                match = shorter[match]
+            last[end] = match
+        ids, end = array("i"), len(word)
+        while end:
+            ids.append(token[last[end]])
+            end -= length[last[end]]
+        return ids[::-1].tobytes()
+
+    def _encode_block(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words that come in falling order of length, by the last token of
+        each of their prefixes."""
+        n, size, ends = len(words), len(words[0]), self._ends
+        lengths = np.array([len(w) for w in words])
+        text = np.frombuffer(b"".join(w.ljust(size, b"\0") for w in words), np.uint8).reshape(n, size).T
+        last = np.zeros((size + 1, n), np.int32)  # by prefix length: the state of its last token
+        states = np.zeros(n, np.int32)
+        going = np.searchsorted(-lengths, -np.arange(size), "left")  # words longer than this
+        for end in range(1, size + 1):
+            states = ends.step(states[:going[end - 1]], text[end - 1, :going[end - 1]])
+            match, open_words = ends.longest[states], np.arange(len(states))
+            while len(open_words):
+                before = last[end - ends.length[match], open_words]
+                fits = before == 0  # the token begins the word
+                inside = np.flatnonzero(~fits)
+                fits[inside] = self._apart(ends.token[before[inside]], ends.token[match[inside]])
+                last[end, open_words[fits]] = match[fits]
+                match, open_words = ends.shorter[match[~fits]], open_words[~fits]
+
+        ids, used = np.zeros((n, size), np.int32), np.zeros((n, size), bool)
+        open_words, end = np.flatnonzero(lengths), lengths[lengths > 0]
+        while len(open_words):
+            match = last[end, open_words]
+            ids[open_words, end - 1], used[open_words, end - 1] = ends.token[match], True
+            end = end - ends.length[match]
+            open_words, end = open_words[end > 0], end[end > 0]
+        packed = ids[used].tobytes()
+        cuts = [0, *(4 * np.cumsum(used.sum(1))).tolist()]
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _parts(self, text: str) -> list[str]:
+        """Cut a text into special tokens and parts that can be encoded one by one:
+        at every space, which always begins a word except in a run of white space."""
+        if any(s in text for s in self.special):
+            pieces = self._special_split.split(text)
+            return [p for piece in pieces for p in ([piece] if piece in self.special else self._parts(piece))]
+        if _SPACE_WITHIN.search(text):
+            return self._words(text)
+        first, *others = text.split(" ")
+        return [first, *[" " + other for other in others]]
+
+    def _learn(self, parts: set[str]) -> None:
+        """Work out the ids of parts of texts, each a word or several without a space."""
+        known = self._known
+        several = {part: self._words(part) for part in parts if not (part[:1] == " " and part[1:].isalpha())}
+        words = parts - several.keys()
+        words.update(*several.values())
+        words = list(words - known.keys())
+        known.update(zip(words, self.encode_words(words)))
+        for part, its_words in several.items():
+            known[part] = b"".join([known[w] for w in its_words])
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of whole texts; a special token's string becomes its id."""
+        new: set[str] = set()
+        for text in texts:
+            new.update(self._parts(text or ""))
+        known = self._known
+        self._learn(new - known.keys())
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, self._parts(text or ""))), np.int32) for text in texts]
+        if len(known) > REMEMBERED_WORDS:
+            self._known = self._special_ids()
+        return ids
+
+    def _special_ids(self) -> dict[str, bytes]:
+        return {text: np.int32(token).tobytes() for text, token in self.special.items()}
+
 
 @lru_cache(maxsize=2)
 def codec_of(tokenizer_json: str) -> BytePairCodec:
@@ -203,8 +320,7 @@ def encode_text(spark: SparkSession, text: Column | str, tokenizer_path: str | N
     shared = share_tokenizer(spark, tokenizer_path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        codec = codec_of(shared.value)
-        return int_lists([codec.encode(t.as_py() or "") for t in texts])
+        return int_lists(codec_of(shared.value).encode(texts.to_pylist()))
 
     return F.arrow_udf(encode, "array<int>")(text)
 

@@ -105,8 +105,8 @@ def tokenize_blocks(spark: SparkSession, docs: DataFrame, tokenizer_path: str |
         for batch in batches:
             doc_ids, sources, texts = batch.columns
             ids, before, n = [], [], []
-            for source, text in zip(sources.to_pylist(), texts):
-                packed = codec.encode(text.as_py() or "").tobytes() + end
+            for source, tokens in zip(sources.to_pylist(), codec.encode(texts.to_pylist())):
+                packed = tokens.tobytes() + end
                 ids.append(packed)
                 n.append(len(packed) // 4)
                 before.append(seen.get(source, 0))

@@ -34,10 +34,17 @@ def ids(library, text):
 def test_codec_gives_the_library_ids_for_random_strings(codec, library):
     parts = ["a", "A", " ", "\t", "é", "ß", "日本", "😀", "'s", "'", "12", "<|endoftext|>", " the", "!!", "\u200d", "ing"]
     rng = random.Random(3)
-    for _ in range(2000):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
-        assert codec.encode(text).tolist() == ids(library, text)
-        assert codec.decode(codec.encode(text)) == text
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(2000)]
+    for text, found in zip(texts, codec.encode(texts)):
+        assert found.tolist() == ids(library, text)
+        assert codec.decode(found) == text
+
+
+def test_words_of_every_length_get_the_library_ids(codec, library):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("etaoinß", k=size)) for size in (1, 2, 60, 200, 1000, 1025, 3000)]
+    for text, found in zip(texts, codec.encode(texts)):
+        assert found.tolist() == ids(library, text)
 
 
 def test_columns_round_trip_odd_texts_and_keep_other_columns(spark, library):
