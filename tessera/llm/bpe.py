@@ -16,6 +16,7 @@ seen in a table of bounded size.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from array import array
@@ -268,12 +269,14 @@ class BytePairCodec(BytePairDecoder):
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; a special token's string becomes its id."""
-        new: set[str] = set()
-        for text in texts:
-            new.update(self._parts(text or ""))
         known = self._known
-        self._learn(new - known.keys())
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, self._parts(text or ""))), np.int32) for text in texts]
+        gc.disable()  # nothing made here refers to itself, and each collection would walk all tables
+        try:
+            parts = [self._parts(text or "") for text in texts]
+            self._learn(set().union(*parts) - known.keys())
+            ids = [np.frombuffer(b"".join(map(known.__getitem__, p)), np.int32) for p in parts]
+        finally:
+            gc.enable()
         if len(known) > REMEMBERED_WORDS:
             self._known = self._special_ids()
         return ids
