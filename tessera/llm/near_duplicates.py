@@ -12,15 +12,20 @@
 3. A pair is a link if its full sets overlap enough.  Links join components.
    Buckets whose members still lie in several components get their next
    leaders, until a round of new leaders adds no link.
+4. Some buckets then still hold members of different components that were never
+   compared, as in a family of texts from one template.  Sets that overlap enough
+   share one of their rarest shingles, so these members are joined by those, which
+   misses no link between them (``_rarest_shingles``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import bound_batches
@@ -36,6 +41,9 @@ LEADERS = 8
 # Ids (8 bytes each) that may be broadcast to pick their texts from the corpus.
 BROADCAST_IDS = 1_000_000
 
+# Shingles are counted by this many leading bits of their hashes.
+COUNTED_BITS = 20
+
 SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
@@ -93,6 +101,67 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= (F.size("a_set") + F.size("b_set") - both) * percent).select("a", "b"))
 
 
+def _rarest_shingles(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's rarest shingles: node, n (the set's size), place (from 0, the
+    rarest) and band (the shingle).
+
+    With all shingles in one order, two sets that overlap in c shingles share one
+    among the first n - c + 1 of each.  A link with a set of any size needs an
+    overlap of ``percent`` of n, so the first n * (100 - percent) / 100 + 1 are
+    enough.  Any order is right; the rarest first gives the fewest candidates, and
+    for that, counts of hash ranges will do.
+    """
+    slot = F.shiftrightunsigned("shingle", 64 - COUNTED_BITS).alias("slot")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["count"].to_numpy()
+    shared = spark.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, sizes = [], []
+            for shingles in batch.column(1):
+                hashes = shingles.values.to_numpy()
+                slots = hashes.view(np.uint64) >> np.uint64(64 - COUNTED_BITS)
+                order = np.lexsort((hashes, shared.value[slots]))
+                firsts.append(hashes[order[:len(hashes) * (100 - percent) // 100 + 1]])
+                sizes.append(len(hashes))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
+                names=["node", "n", "rarest"])
+
+    return (sets.select("node", "shingles").mapInArrow(rarest, "node long, n long, rarest array<long>")
+            .select("node", "n", F.posexplode("rarest").alias("place", "band")))
+
+
+def _in_smaller_set(percent: int) -> Column:
+    """Whether a link with a set of the same size or a larger one can have its
+    first common shingle at this place."""
+    return (F.col("n") - F.col("place")) * (100 + percent) >= F.col("n") * 2 * percent
+
+
+def _remaining_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that can link, by their rarest shingles.
+
+    In such a pair, one member at least is outside the component that most holders
+    of the shingle belong to, so that component is never joined with itself.
+    """
+    holders = rare.groupBy("band", "component").agg(F.count("*").alias("holders"))
+    main = (holders.groupBy("band").agg(F.max_by("component", "holders").alias("main"), F.count("*").alias("parts"))
+            .where("parts > 1").select("band", "main"))
+    rare = rare.join(main, "band").withColumn("is_main", F.col("component") == F.col("main")).drop("main")
+    small = rare.where(_in_smaller_set(percent))
+    large = rare.select("band", *[F.col(c).alias(f"b_{c}") for c in ("node", "n", "place", "component", "is_main")])
+    n, b_n = F.col("n"), F.col("b_n")
+    common = F.least(n - F.col("place"), b_n - F.col("b_place"))  # at most, from this shingle on
+    can_link = ((F.col("component") != F.col("b_component"))
+                & ((n < b_n) | ((n == b_n) & (F.col("node") < F.col("b_node")))) & (n * 100 >= b_n * percent)
+                & (common * (100 + percent) >= (n + b_n) * percent))
+    return (small.where("NOT is_main").join(large, "band").where(can_link)
+            .unionByName(small.where("is_main").join(large.where("NOT b_is_main"), "band").where(can_link))
+            .select(F.col("node").alias("a"), F.col("b_node").alias("b")).distinct())
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by at least
     ``percent`` of their union, directly or through others.
@@ -125,6 +194,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     sets = _written(spark, shingle_sets(texts, words).dropDuplicates(["node"]), "shingle-sets")
 
     components = company.select("node", F.col("node").alias("component"))
+    alone = company.select(F.col("node").alias("a"), F.col("node").alias("b"))
     links, first, last = None, 1, 1
     while True:
         members = buckets.join(company, "node").join(components, "node")
@@ -139,9 +209,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
                 break
         last += LEADERS
         links = found if links is None else links.union(found)
-        alone = company.select(F.col("node").alias("a"), F.col("node").alias("b"))
         components = _written(spark, connected_components(spark, links.union(alone)), "components")
 
+    # the buckets' members beyond their leaders
+    several = (buckets.where(F.col("size") > last).join(components, "node").groupBy("band")
+               .agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other"))
+    unsettled = _written(spark, buckets.join(several, "band").select("node").distinct(), "unsettled")
+    if not unsettled.isEmpty():
+        rare = _written(spark, _rarest_shingles(spark, sets.join(unsettled, "node"), percent), "rarest")
+        # one leader for each shingle first: it settles most holders of a common one
+        members = rare.where(_in_smaller_set(percent)).join(company, "node").join(components, "node")
+        for pairs_of in (lambda: _star_pairs(members, 1, 1, percent),
+                         lambda: _remaining_pairs(rare.join(components, "node"), percent)):
+            found = _written(spark, _links(pairs_of(), sets, percent), "found")
+            if not found.isEmpty():
+                links = links.union(found)
+                components = _written(spark, connected_components(spark, links.union(alone)), "components")
+
     joined = classes.join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id"))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(joined, "set_key", "left")

@@ -55,6 +55,16 @@ def test_groups_equal_brute_force(spark):
         assert got == brute_force(rows, size)
 
 
+def test_notices_of_one_template_link_only_by_a_word_that_they_share(spark):
+    """Two adjacent words vary: pairs that share one have 18 of 22 shingles in
+    common and link, all others have 17 of 23 and do not."""
+    before, after = ([f"{side}{i}" for i in range(n)] for side, n in (("b", 9), ("a", 10)))
+    rows = [(i, " ".join([*before, f"x{i // 2}", f"y{i}", *after])) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark, docs, words=2).collect()}
+    assert got == {i: group for i, (_, group, _) in brute_force(rows, 2).items()}
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b c d e f", "x"), (1, "a b c d e f", "y"), (1, "a b c d e f", "y"), (2, "other words here", None),
             (None, "a b c d e f", "z"), (4, None, "n"), (5, None, "n")]
