@@ -24,6 +24,7 @@ SAMPLE_ROWS = 2000  # texts that the order of the rules is estimated on
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
+STRETCH_WORDS = 1000
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -77,6 +78,22 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             .drop("__words", "__hash", "__windows", "__sorted", "__places", "__lines"))
 
 
+def distinct_by_stretch(words: Column) -> Column:
+    """The distinct words of each stretch of an array, summed up.
+
+    Any language repeats more of its words the longer a text gets, so their share
+    in a whole text says little about its quality.  Stretches of one text have equal
+    lengths, of ``STRETCH_WORDS`` to twice as many words; a shorter text is one stretch.
+    """
+    def total(all_words: Column) -> Column:
+        n = F.size(all_words)
+        length = F.ceil(n / F.greatest(F.floor(n / STRETCH_WORDS), F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1)), F.greatest(length, F.lit(1))), F.lit(0),
+                           lambda sum_, i: sum_ + F.size(F.array_distinct(F.slice(all_words, i, length))))
+
+    return F.transform(F.array(words), total)[0]  # splits the text once, not for each stretch
+
+
 def standard_rules(text: str = "text") -> dict[str, Column]:
     """Name and condition of what a document is rejected for."""
     t = F.col(text)
@@ -89,7 +106,7 @@ def standard_rules(text: str = "text") -> dict[str, Column]:
         "few_letters": count(r"\p{L}") * 2 < F.length(t),
         "long_words": F.length(t) > n_words * 30,
         "repeated_lines": F.size(lines_with_words(t)) > 2 * F.size(F.array_distinct(lines_with_words(t))) + 2,
-        "few_distinct_words": F.size(F.array_distinct(F.split(t, _SPACE))) * 10 < n_words,
+        "few_distinct_words": distinct_by_stretch(F.split(t, _SPACE)) * 10 < n_words,
     }
 
 

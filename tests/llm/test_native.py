@@ -88,6 +88,16 @@ def test_the_order_of_rules_does_not_change_who_passes(spark):
     assert passed[0] == passed[1] == passed[2] == {0, 1, 2}
 
 
+def test_a_long_text_is_not_rejected_for_repeating_its_vocabulary(spark):
+    """Made-up texts: 60,000 words of a vocabulary of 5,000, and the same number of only 50."""
+    rng = random.Random(8)
+    rich, poor = (" ".join(f"word{rng.randrange(n)}" for _ in range(60_000)) for n in (5000, 50))
+    texts = [rich, poor, " ".join(poor.split()[:1100]), " ".join(rich.split()[:1100]), "one", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rejected = df.where(standard_rules()["few_distinct_words"]).collect()
+    assert {r["doc_id"] for r in rejected} == {1, 2}
+
+
 def test_shards_own_equal_parts_and_move_little():
     shards = [f"s{i}" for i in range(20)]
     table, fewer = shard_table(shards, 5003), shard_table(shards[:-1], 5003)
