@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.language import fit_language, identify_language
 from tessera.llm.quality_model import CUT_OFF, fit_quality, fit_ranking, quality_score, score_documents, text_features
+from tessera.llm.samples import held_out, labelled_sample, lowest_hashes
 
 
 def test_quality_of_held_out_documents(spark, data_root):
@@ -18,6 +19,17 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_a_sample_ranks_little_more_than_it_takes(spark):
+    rows = (spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 30, "rare").otherwise("common").alias("label"))
+            .withColumn("hash", F.xxhash64("doc_id")))
+    left = lowest_hashes(rows, "label", 500).groupBy("label").count().collect()
+    counts = {r["label"]: r["count"] for r in left}
+    assert counts["rare"] == 30 and 500 <= counts["common"] < 550
+    free = sorted((r["hash"], r["doc_id"], r["label"]) for r in rows.where(~held_out("doc_id")).collect())
+    wanted = {i for _, i, label in free if label == "rare"} | {i for _, i, label in [r for r in free if r[2] == "common"][:500]}
+    assert {r["doc_id"] for r in labelled_sample(rows, "label", 500).collect()} == wanted
+
+
 def test_odd_texts_and_labels_have_scores(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([None, "", " ", "x", "word " * 9000, "x"])],
                                  "doc_id long, text string")
