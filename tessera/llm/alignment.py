@@ -10,15 +10,18 @@ texts take each step together.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from tessera.llm.components import _written
 from tessera.sources.tables import load_table
 
 TOKENS = "doc_id long, a_ids binary, b_ids binary, a_last binary, b_last binary"
+TOKENS_AT_ONCE = 50_000  # that are aligned together, whole texts at least
 LINKS_AT_ONCE = 1 << 20  # pairs of tokens that are listed together
 BROADCAST_PAIRS = 2_000_000  # counted pairs, of 20 bytes, that may be broadcast
 
@@ -54,55 +58,67 @@ class PieceEncoder:
         self.token_bytes = [bytes([int(p[1:-1], 16)]) if self._model.is_byte(i) else p.replace(_SPACE, " ").encode()
                             for i, p in enumerate(pieces)]
         crossing = any(_SPACE in p.lstrip(_SPACE) for p in pieces)
-        self._parts = regex.compile("(?s).+" if crossing else " +[^ ]*").findall
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of non-empty texts, each given with the space in front."""
-        parts = [self._parts(text) for text in texts]
-        new = list(set().union(*parts) - self._known.keys())
+        self._parts = re.compile("(?s).+" if crossing else " +[^ ]*").findall
+        self._known: dict[str, bytes | None] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
+        """Ids of non-empty texts, each given with the space in front; None for a text
+        that its tokens do not spell out."""
+        parts, known = [self._parts(text) for text in texts], self._known
+        new = list(set().union(*parts) - known.keys())
         # a lone space would be lost as an empty text, so it is encoded behind a letter
-        ids = self._model.encode([part[1:] or "a " for part in new], num_threads=1)
-        for part, its_ids in zip(new, ids):
-            self._known[part] = np.array(its_ids if part != " " else its_ids[1:], np.int32).tobytes()
-        out = [np.frombuffer(b"".join(map(self._known.__getitem__, p)), np.int32) for p in parts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        found = [ids if part != " " else ids[1:] for part, ids in zip(
+            new, self._model.encode([part[1:] or "a " for part in new], num_threads=1))]
+        known.update(zip(new, [array("i", ids).tobytes() for ids in found]))
+        if self._spelled(chain.from_iterable(found)) != "".join(new).encode():
+            known.update((part, None) for part, ids in zip(new, found) if self._spelled(ids) != part.encode())
+        out = []
+        for its_parts in parts:
+            ids = list(map(known.__getitem__, its_parts))
+            out.append(None if None in ids else np.frombuffer(b"".join(ids), np.int32))
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
         return out
 
+    def _spelled(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, ids))
+
 
 class TokenPair:
-    """Both tokenizers, with the bytes of their tokens."""
+    """Both tokenizers, with the lengths of their tokens."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         self.a, self.b = codec_of(tokenizer_json), PieceEncoder(piece_model)
-        self.bytes = [self.a.token_bytes[i] for i in range(max(self.a.token_bytes) + 1)], self.b.token_bytes
-        self._sizes = [np.array(list(map(len, tokens))) for tokens in self.bytes]
+        self._a_sizes = np.array([len(self.a.token_bytes[i]) for i in range(max(self.a.token_bytes) + 1)])
+        self._b_sizes = np.array(list(map(len, self.b.token_bytes)))
 
     def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, ...]]:
         """(A's ids, B's ids, where A's tokens end a group, where B's do) of each text,
-        all empty if the tokens of one do not spell out the text with a space in front."""
-        nothing = np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, bool), np.empty(0, bool)
-        out = [nothing] * len(texts)
+        all empty if B's tokens do not spell out the text with a space in front.  A's
+        always do, as its vocabulary has every byte."""
+        out = [(np.empty(0, np.int32),) * 2 + (np.empty(0, bool),) * 2] * len(texts)
         rows = [i for i, text in enumerate(texts) if text]
         spaced = [" " + texts[i] for i in rows]
-        ids = [self.a.encode(spaced), self.b.encode(spaced)]
-        exact = [k for k, text in enumerate(spaced) if all(
-            b"".join(map(self.bytes[side].__getitem__, ids[side][k].tolist())) == text.encode() for side in (0, 1))]
-        if not exact:
-            return out
-        ids = [[of[k] for k in exact] for of in ids]
-        cuts = shared_ends(*[np.cumsum(sizes[np.concatenate(of)]) for sizes, of in zip(self._sizes, ids)])
-        lasts = [np.split(cut, np.cumsum([len(x) for x in of])[:-1]) for cut, of in zip(cuts, ids)]
-        for k, *row in zip(exact, *ids, *lasts):
-            out[rows[k]] = tuple(row)
+        both = [(i, a, b) for i, a, b in zip(rows, self.a.encode(spaced), self.b.encode(spaced)) if b is not None]
+        at = np.cumsum([len(a) for _, a, _ in both]) // TOKENS_AT_ONCE
+        for chunk in np.split(np.arange(len(both)), np.flatnonzero(np.diff(at)) + 1):
+            chunk = [both[k] for k in chunk]
+            if chunk:
+                numbers, *ids = zip(*chunk)
+                cuts = shared_ends(np.cumsum(self._a_sizes[np.concatenate(ids[0])]),
+                                   np.cumsum(self._b_sizes[np.concatenate(ids[1])]))
+                lasts = [np.split(cut, np.cumsum(list(map(len, of)))[:-1]) for cut, of in zip(cuts, ids)]
+                for i, *row in zip(numbers, *ids, *lasts):
+                    out[i] = tuple(row)
         return out
 
 
 @lru_cache(maxsize=2)
 def pair_of(tokenizer_json: str, piece_model: bytes) -> TokenPair:
     """One pair per Python worker and pair of files."""
-    return TokenPair(tokenizer_json, piece_model)
+    pair = TokenPair(tokenizer_json, piece_model)
+    gc.freeze()  # or each collection would walk both vocabularies
+    return pair
 
 
 def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,21 +235,20 @@ def group_digest(a_ids: np.ndarray, b_ids: np.ndarray, a_last: np.ndarray, b_las
     groups by semicolons; empty without tokens."""
     if not len(a_ids):
         return ""
-    groups = np.cumsum(np.append(0, a_last[:-1])), np.cumsum(np.append(0, b_last[:-1]))
-    order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
-    codes = np.concatenate([4 * a_ids + a_last, 4 * b_ids + 2 * b_last])[order].tolist()
-    return hashlib.sha256("".join(map(_WRITTEN.__getitem__, codes))[:-1].encode()).hexdigest()
-
+    a_ends, b_ends = (np.flatnonzero(last) + 1 for last in (a_last, b_last))
+    a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
+    codes = np.empty(len(a_ids) + len(b_ids), np.int64)
+    codes[np.arange(len(a_ids)) + np.repeat(b_ends - b_sizes, a_sizes)] = 4 * a_ids + a_last
+    codes[np.arange(len(b_ids)) + np.repeat(a_ends, b_sizes)] = 4 * b_ids + 2 * b_last
+    text = _ids_as_text(1 << int(codes.max() // 4).bit_length())[codes].view(np.uint8)
+    return hashlib.sha256(text[text != 0][:-1]).hexdigest()
 
-class _Written(dict):
-    """Ids as text with what follows them: a comma, a bar (1) or a semicolon (2)."""
 
-    def __missing__(self, code: int) -> str:
-        text = self[code] = f"{code >> 2}{',|;'[code & 3]}"
-        return text
-
-
-_WRITTEN = _Written()
+@lru_cache(maxsize=2)
+def _ids_as_text(n: int) -> np.ndarray:
+    """Ids below ``n`` as padded text with what follows them: a comma, a bar (at 1 after
+    four times the id) or a semicolon (at 2), in eight bytes each."""
+    return np.array([f"{i}{after}" for i in range(n) for after in ",|;;"], "S8").view(np.uint64)
 
 
 def document_alignments(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None,
