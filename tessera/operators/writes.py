@@ -7,6 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..session import new_work_path
+
+
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work space and read again, so that
+    nothing before it is ever computed twice."""
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever file system the path names."""

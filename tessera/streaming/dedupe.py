@@ -59,14 +59,14 @@ def keep_times(times: Column, last_kept: Column, delay_seconds: int) -> Column:
     return F.aggregate(times, start, step, lambda acc: acc["kept"])
 
 
-def _prior_kept(spark, sink: str, key: str, ts: str, keys: DataFrame, since: dt.datetime,
-                until: dt.datetime, batch_id: int) -> DataFrame | None:
-    """Last kept time per key among earlier batches' rows at or after ``since``.
-
-    Only the sink's day folders from ``since`` to ``until`` are listed and
-    read (one spare day on each side guards against the driver's local zone
-    shifting a date), so the look-back stays small however long the stream
-    has run.
+def kept_between(spark, sink: str, since: dt.datetime, until: dt.datetime, batch_id: int | None = None
+                 ) -> DataFrame | None:
+    """The sink's rows of the days from ``since`` to ``until``, of batches before
+    ``batch_id`` if given; None if there are no such days.
+
+    Only these days' folders are listed and read (one spare day on each side
+    guards against the driver's local zone shifting a date), so a look-back stays
+    small however long the stream has run.
     """
     first, last = since.date() - dt.timedelta(days=1), until.date() + dt.timedelta(days=1)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
@@ -74,8 +74,16 @@ def _prior_kept(spark, sink: str, key: str, ts: str, keys: DataFrame, since: dt.
     if not folders:
         return None
     kept = spark.read.option("basePath", sink).parquet(*folders)
-    kept = kept.where((F.col(BATCH_COLUMN) < batch_id) & (F.col(ts) >= F.lit(since)))
-    return (kept.select(key, ts).join(keys, key, "left_semi")
+    return kept if batch_id is None else kept.where(F.col(BATCH_COLUMN) < batch_id)
+
+
+def _prior_kept(spark, sink: str, key: str, ts: str, keys: DataFrame, since: dt.datetime,
+                until: dt.datetime, batch_id: int) -> DataFrame | None:
+    """Last kept time per key among earlier batches' rows at or after ``since``."""
+    kept = kept_between(spark, sink, since, until, batch_id)
+    if kept is None:
+        return None
+    return (kept.where(F.col(ts) >= F.lit(since)).select(key, ts).join(keys, key, "left_semi")
             .groupBy(key).agg(F.max(ts).alias("__last")))
 
 

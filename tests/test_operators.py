@@ -142,7 +142,7 @@ def test_profile_columns_handles_all_null_and_types(spark):
 def test_count_violations_zero_rows_and_uniqueness(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (2, None), (3, 1)], "k long, v long")
     rules = {"v_null": F.col("v").isNull(), "never": F.lit(False)}
-    extra = [repeated_key_rows(df, ["k"], "dup_k"), exact_repeat_rows(df, "repeats")]
+    extra = [repeated_key_rows(df, ["k"], "dup_k"), exact_repeat_rows(df, ["k"], "repeats")]
     got = {r.rule_name: r.violations for r in count_violations(df, rules, extra).collect()}
     assert got == {"v_null": 1, "never": 0, "dup_k": 2, "repeats": 1}
 

@@ -7,8 +7,9 @@ import os
 import pytest
 
 from helpers import assert_same, duck
-from tessera.plans import drivers, events, orders, partners, trip_events, trips, vehicles
-from tessera.streaming import jobs
+from tessera.plans import (drivers, events, finance, orders, partners, privacy, trip_events, trips,
+                           utilization, vehicles)
+from tessera.streaming import jobs, unanswered
 
 BATCH_JOBS = [
     (orders.revenue_by_region_year, orders.REVENUE_BY_REGION_YEAR_SQL),
@@ -48,6 +49,10 @@ BATCH_JOBS = [
     (trips.driver_weekly_payouts, trips.DRIVER_WEEKLY_PAYOUTS_SQL),
     (trips.rider_weekly_cohorts, trips.RIDER_WEEKLY_COHORTS_SQL),
     (trip_events.zone_supply_demand_15m, trip_events.ZONE_SUPPLY_DEMAND_15M_SQL),
+    (finance.revenue_restatements, finance.REVENUE_RESTATEMENTS_SQL),
+    (utilization.driver_idle_gaps, utilization.DRIVER_IDLE_GAPS_SQL),
+    (privacy.erase_deleted_drivers, privacy.ERASE_DELETED_DRIVERS_SQL),
+    (unanswered.stream_unanswered_requests, unanswered.STREAM_UNANSWERED_REQUESTS_SQL),
 ]
 
 SLOW_JOBS = [
