@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrow import bound_batches
 from tessera.llm.bpe import REMEMBERED_WORDS, codec_of, default_tokenizer_path
-from tessera.llm.components import _written
+from tessera.operators.writes import written
 from tessera.sources.tables import load_table
 
 TOKENS = "doc_id long, a_ids binary, b_ids binary, a_last binary, b_last binary"
@@ -260,9 +260,9 @@ def document_alignments(spark: SparkSession, data_dir: str, tokenizer_path: str
     usual for their A id), count_sum (their counts) and groups_sha256.
     """
     tokens = align_tokens(spark, load_table(spark, data_dir, "documents"), tokenizer_path, piece_model_path)
-    tokens = _written(spark, tokens.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+    tokens = written(spark, tokens.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
     linked = linked_pairs(tokens)
-    counts = _written(spark, linked.groupBy("pair").agg(F.count("*").alias("documents")), "pair-counts")
+    counts = written(spark, linked.groupBy("pair").agg(F.count("*").alias("documents")), "pair-counts")
     a_id = F.shiftright("pair", 32).alias("a_id")
     most = counts.groupBy(a_id).agg(F.max("documents").alias("most"))  # as many rows as A has ids
     counts = counts.withColumn("a_id", a_id).join(F.broadcast(most), "a_id").select(

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import bound_batches
-from tessera.llm.components import _written
+from tessera.operators.writes import written
 from tessera.sources.tables import load_table
 
 BLOCK_DOCS, BLOCK_BYTES = 4096, 16 << 20
@@ -279,10 +279,10 @@ def search(index: DataFrame, queries: list[str | None], top: int) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The documents that are closest to each benchmark item by their words: item_id,
     rank, doc_id and score.  Repeated items are searched for once each."""
-    index = _written(spark, build_index(spark, load_table(spark, data_dir, "documents")), "lexical-index")
+    index = written(spark, build_index(spark, load_table(spark, data_dir, "documents")), "lexical-index")
     items = load_table(spark, data_dir, "benchmark").select("item_id", "text")
     parts = 1 + items.count() // QUERIES_AT_ONCE
-    items = _written(spark, items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))), "items")
+    items = written(spark, items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))), "items")
     results = None
     for part in range(parts):
         rows = items.where(F.col("part") == part).collect()

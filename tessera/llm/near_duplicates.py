@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import bound_batches
-from tessera.llm.components import _written, connected_components
 from tessera.llm.shingles import Sketcher, shingle_hashes
+from tessera.operators.components import connected_components
+from tessera.operators.writes import written
 from tessera.sources.tables import load_table
 
 # 48 bands of 6 bins: two sets of similarity 0.8 share no band once in two
@@ -176,22 +177,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     id is in no group: its component is null and it is kept.
     """
     bound_batches(spark)
-    sketches = _written(spark, sketch(docs, words), "sketches")
+    sketches = written(spark, sketch(docs, words), "sketches")
     classes = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
                .groupBy("set_key").agg(F.min("doc_id").alias("node")))
-    nodes = _written(spark, sketches.join(classes, "set_key").where("doc_id = node")
+    nodes = written(spark, sketches.join(classes, "set_key").where("doc_id = node")
                      .select("node", F.col("n_shingles").alias("n"), "bands"), "classes")
 
     rows = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = _written(spark, rows.join(shared, "band"), "buckets")
-    company = _written(spark, buckets.groupBy("node").agg(F.sum("size").alias("company")), "company")
+    buckets = written(spark, rows.join(shared, "band"), "buckets")
+    company = written(spark, buckets.groupBy("node").agg(F.sum("size").alias("company")), "company")
 
     wanted = company.select(F.col("node").alias("doc_id"))
     if company.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = _written(spark, shingle_sets(texts, words).dropDuplicates(["node"]), "shingle-sets")
+    sets = written(spark, shingle_sets(texts, words).dropDuplicates(["node"]), "shingle-sets")
 
     components = company.select("node", F.col("node").alias("component"))
     alone = company.select(F.col("node").alias("a"), F.col("node").alias("b"))
@@ -202,29 +203,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
         if links is None:  # one good partner settles most members
             best = F.max(F.struct("shared", "a_company", "a")).alias("best")
             pairs = pairs.groupBy("b").agg(best).select(F.col("best.a").alias("a"), "b")
-        found = _written(spark, _links(pairs, sets, percent), "found")
+        found = written(spark, _links(pairs, sets, percent), "found")
         if links is not None:
             first = last + 1
             if found.isEmpty():
                 break
         last += LEADERS
         links = found if links is None else links.union(found)
-        components = _written(spark, connected_components(spark, links.union(alone)), "components")
+        components = written(spark, connected_components(spark, links.union(alone)), "components")
 
     # the buckets' members beyond their leaders
     several = (buckets.where(F.col("size") > last).join(components, "node").groupBy("band")
                .agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other"))
-    unsettled = _written(spark, buckets.join(several, "band").select("node").distinct(), "unsettled")
+    unsettled = written(spark, buckets.join(several, "band").select("node").distinct(), "unsettled")
     if not unsettled.isEmpty():
-        rare = _written(spark, _rarest_shingles(spark, sets.join(unsettled, "node"), percent), "rarest")
+        rare = written(spark, _rarest_shingles(spark, sets.join(unsettled, "node"), percent), "rarest")
         # one leader for each shingle first: it settles most holders of a common one
         members = rare.where(_in_smaller_set(percent)).join(company, "node").join(components, "node")
         for pairs_of in (lambda: _star_pairs(members, 1, 1, percent),
                          lambda: _remaining_pairs(rare.join(components, "node"), percent)):
-            found = _written(spark, _links(pairs_of(), sets, percent), "found")
+            found = written(spark, _links(pairs_of(), sets, percent), "found")
             if not found.isEmpty():
                 links = links.union(found)
-                components = _written(spark, connected_components(spark, links.union(alone)), "components")
+                components = written(spark, connected_components(spark, links.union(alone)), "components")
 
     joined = classes.join(components, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id"))

@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import bound_batches
-from tessera.llm.components import _written
 from tessera.llm.shingles import mix
 from tessera.llm.suffixes import suffix_order
+from tessera.operators.writes import written
 from tessera.sources.tables import load_table
 
 LENGTH = 100
@@ -195,16 +195,16 @@ def _repeats_among(pieces: DataFrame, length: int, tasks: int) -> DataFrame:
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, stop) of the starts of all strings of ``length`` bytes that
     occur earlier, by doc_id and place.  Spans do not overlap, but can touch."""
-    runs = _written(spark, runs_of(docs, length), "runs")
+    runs = written(spark, runs_of(docs, length), "runs")
     once = runs.where("NOT again")
     anchors = once.groupBy("anchor").agg(
         F.count("*").alias("runs"), (F.min("content") != F.max("content")).alias("differ")).where("runs > 1")
-    found = _written(spark, once.join(anchors, "anchor"), "runs-with-company")
-    firsts = _written(spark, found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first")), "first-runs")
+    found = written(spark, once.join(anchors, "anchor"), "runs-with-company")
+    firsts = written(spark, found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first")), "first-runs")
     placed = found.join(firsts, ["anchor", "content"])
     kinds = (placed.where("differ AND doc_id = first")
              .select("doc_id", "start", "n", "anchor", (F.col("runs") > CROWDED).alias("crowded")))
-    pieces = _written(spark, _cut_out(docs, kinds, length), "run-bytes")
+    pieces = written(spark, _cut_out(docs, kinds, length), "run-bytes")
     size = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
     tasks = 1 + size // SORTED_TOGETHER
     whole = runs.where("again").select("doc_id", "start", "n").unionByName(

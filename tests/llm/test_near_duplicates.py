@@ -2,9 +2,9 @@
 
 import random
 
-from tessera.llm.components import connected_components
 from tessera.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tessera.llm.phrases import fingerprints, with_heads, with_next
+from tessera.operators.components import connected_components
 
 
 def shingles(text, size):
