@@ -11,7 +11,8 @@ A queue's earnings by round r are a closed formula, and so is the place of any
 of its tokens in the whole order.  A worker therefore needs three things to
 place a document: the tokens of its source before it in its own input block
 (counted on the way), those in earlier blocks (one number per source and block)
-and the totals of the queues (one number per source).  Deficits carry over
+and the totals of the queues.  The largest sources have a queue each and the others
+share a fixed number, so that these stay few however many sources there are.  Deficits carry over
 from one sequence and one partition to the next without any task seeing more
 than its own documents, however large one source is.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import codec_of, share_tokenizer
+from tessera.operators.writes import written
 from tessera.session import new_work_path
 from tessera.sources.tables import load_table
 
@@ -34,6 +36,11 @@ SEQUENCE_LENGTH = 2048
 UNIT = 256  # tokens that a queue receives at once, so that pieces stay readable
 END_OF_DOCUMENT = 1
 
+UNITS_AT_ONCE = 4096  # that are placed together
+
+# The largest sources have a queue each; all others share some, by hash.
+OWN_QUEUES, SHARED_QUEUES = 400, 100
+
 # Up to this many (source, block) offsets, of about 50 bytes, are broadcast.
 BROADCAST_OFFSETS = 500_000
 
@@ -59,38 +66,51 @@ class RoundRobin:
         units = np.floor(rounds[:, None] * self.units_a_round).astype(np.int64)
         return np.minimum(units * self.unit, self.totals)
 
-    def round_of(self, queue: int, units: np.ndarray) -> np.ndarray:
-        """The round that serves the queue's unit of each of these numbers."""
+    def round_of(self, queue: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """The round that serves each of these units of its queue."""
         rate = self.units_a_round[queue]
         after = np.ceil((units + 1) / rate)
         after -= np.floor((after - 1) * rate) >= units + 1  # division and product
         after += np.floor(after * rate) < units + 1         # can round differently
         return after - 1
 
-    def pieces(self, queue: int, first: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """(start in the document, place in the whole order) of each piece of a
-        document that holds tokens ``first`` to ``first + n`` of its queue.  Cuts
-        lie where other queues come between and where a sequence ends."""
-        units = np.arange(first // self.unit, (first + n - 1) // self.unit + 1)
-        rounds = self.round_of(queue, units)
-        before, after = self.served(rounds), self.served(rounds + 1)
-        place = (before.sum(1) + (after - before)[:, :queue].sum(1)
-                 + units * self.unit - before[:, queue])
-        start = units * self.unit - first
-        place[0] -= start[0]
-        start[0] = 0
-        ends = np.append(start[1:], n)
+    def _places(self, queue: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Where each of these units begins in the whole order."""
+        rounds, which = np.unique(self.round_of(queue, units), return_inverse=True)
+        before = self.served(rounds)
+        in_round = np.cumsum(self.served(rounds + 1) - before, 1)
+        earlier = np.where(queue > 0, in_round[which, queue - 1], 0)
+        return before.sum(1)[which] + earlier + units * self.unit - before[which, queue]
+
+    def pieces(self, queue: np.ndarray, first: np.ndarray, n: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(document, start in it, length, place in the whole order) of the pieces of
+        documents that hold tokens ``first`` to ``first + n`` of their queues.  Cuts lie
+        where other queues come between and where a sequence ends."""
+        low = first // self.unit
+        count = (first + n - 1) // self.unit - low + 1
+        doc = np.repeat(np.arange(len(n)), count)
+        units = low[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+        place = np.concatenate([self._places(queue[doc[i:i + UNITS_AT_ONCE]], units[i:i + UNITS_AT_ONCE])
+                                for i in range(0, len(doc), UNITS_AT_ONCE)] or [units])
+        start = units * self.unit - first[doc]
+        place -= np.minimum(start, 0)
+        start = np.maximum(start, 0)
+        end = np.minimum((units + 1) * self.unit - first[doc], n[doc])
         # a unit can lie across the end of a sequence: cut it there
         border = (place // self.length + 1) * self.length
-        cut = border < place + ends - start
-        start = np.concatenate([start, start[cut] + border[cut] - place[cut]])
-        place = np.concatenate([place, border[cut]])
-        order = np.argsort(start, kind="stable")
-        start, place = start[order], place[order]
+        cut = border < place + end - start
+        doc, start, place = (np.concatenate(x) for x in (
+            (doc, doc[cut]), (start, start[cut] + border[cut] - place[cut]), (place, border[cut])))
+        order = np.lexsort((start, doc))
+        doc, start, place = doc[order], start[order], place[order]
         # units served in a row stay one piece
-        new = np.ones(len(start), bool)
-        new[1:] = (np.diff(place) != np.diff(start)) | (place[1:] % self.length == 0)
-        return start[new], place[new]
+        new = np.ones(len(doc), bool)
+        new[1:] = (np.diff(doc) > 0) | (np.diff(place) != np.diff(start)) | (place[1:] % self.length == 0)
+        doc, start, place = doc[new], start[new], place[new]
+        end = np.append(start[1:], 0)
+        end[np.append(np.diff(doc) > 0, True)[:len(doc)]] = n
+        return doc, start, end[:len(doc)] - start, place
 
 
 def tokenize_blocks(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None) -> DataFrame:
@@ -130,7 +150,7 @@ def pack(spark: SparkSession, docs: DataFrame, mixture: Mapping[str | None, floa
 
     ``docs`` has doc_id, source and text; further columns are ignored.
     ``mixture`` gives the sources' target weights (a source that it does not
-    name gets the smallest of them); without it, every sequence has the
+    name gets the smallest of them; sources that share a queue add theirs up); without it, every sequence has the
     proportions of the whole input.  Returns one row per piece: doc_id, source,
     start (the document's ids before it), length, doc_tokens, sequence_id,
     offset (its place there) and ids (packed little-endian 32-bit).
@@ -149,37 +169,60 @@ def pack(spark: SparkSession, docs: DataFrame, mixture: Mapping[str | None, floa
     by_block.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0))).write.parquet(path)
     offsets = spark.read.schema("source string, block int, n long, earlier long").parquet(path)
 
-    # one number per source, the components of the mixture
-    totals = {r["source"]: r["n"] for r in offsets.groupBy("source").agg(F.sum("n").alias("n")).collect()}
-    queues = sorted(totals, key=lambda s: (s is None, s))
-    amounts = np.array([totals[s] for s in queues], dtype=np.int64)
-    shares = amounts.astype(float) if mixture is None else np.array(
-        [mixture.get(s, min(mixture.values())) for s in queues], dtype=float)
-    index = {s: i for i, s in enumerate(queues)}
+    queued = written(spark, _queues(offsets, mixture), "packing-queues")
+    totals = {r["queue"]: r for r in queued.groupBy("queue").agg(
+        F.sum("n").alias("n"), F.sum("weight").alias("weight")).collect()}  # one row for each queue
+    amounts, shares = np.zeros((2, OWN_QUEUES + SHARED_QUEUES))
+    for queue, total in totals.items():
+        amounts[queue], shares[queue] = total["n"], total["weight"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        robin = RoundRobin(amounts, shares, length, unit)
+        used = np.flatnonzero(amounts)
+        robin = RoundRobin(amounts[used], shares[used], length, unit)
         for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, source, first, n, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                starts, places = robin.pieces(index[source], first, n)
-                ends = [*starts[1:].tolist(), n]
-                rows.extend((doc_id, source, a, b - a, n, p // length, p % length, ids[4 * a:4 * b])
-                            for a, b, p in zip(starts.tolist(), ends, places.tolist()))
+            if not batch.num_rows:
+                continue
+            queue, first, n = (c.to_numpy() for c in batch.columns[2:5])
+            doc, start, size, place = robin.pieces(np.searchsorted(used, queue), first, n)
+            ids = batch.column(5).to_pylist()
+            parts = [ids[d][a:b] for d, a, b in zip(doc.tolist(), (4 * start).tolist(), (4 * (start + size)).tolist())]
+            rows = pa.array(doc)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), piece_types)], names=piece_names)
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start), pa.array(size),
+                 pa.array(n[doc]), pa.array(place // length), pa.array(place % length), pa.array(parts, pa.binary())],
+                names=[c.split()[0] for c in PIECES.split(", ")])
 
-    piece_names = [c.split()[0] for c in PIECES.split(", ")]
-    piece_types = [pa.int64(), pa.string(), *[pa.int64()] * 5, pa.binary()]
-    lookup = offsets.select(F.col("source").alias("of_source"), F.col("block").alias("of_block"), "earlier")
+    lookup = offsets.join(queued, F.col("source").eqNullSafe(F.col("queued_source"))).select(
+        F.col("source").alias("of_source"), F.col("block").alias("of_block"), "queue",
+        (F.col("earlier") + F.col("sources_before")).alias("earlier"))
     if offsets.count() <= BROADCAST_OFFSETS:
         lookup = F.broadcast(lookup)
     placed = tokens.join(lookup, F.col("source").eqNullSafe(F.col("of_source"))
                          & (F.col("block") == F.col("of_block")))
-    return placed.select("doc_id", "source", (F.col("earlier") + F.col("before")).alias("first"),
+    return placed.select("doc_id", "source", "queue", (F.col("earlier") + F.col("before")).alias("first"),
                          "n", "ids").mapInArrow(cut, PIECES)
 
 
+def _queues(offsets: DataFrame, mixture: Mapping[str | None, float] | None) -> DataFrame:
+    """The queue of each source: queued_source, n (its tokens), weight, queue and
+    sources_before (tokens of other sources that stand before it there)."""
+    spark = offsets.sparkSession
+    sources = offsets.groupBy(F.col("source").alias("queued_source")).agg(F.sum("n").alias("n"))
+    largest = sources.orderBy(F.desc("n"), "queued_source").limit(OWN_QUEUES).collect()
+    own = spark.createDataFrame([(r[0], i) for i, r in enumerate(largest)], "own_source string, own int")
+    shared = (OWN_QUEUES + F.pmod(F.xxhash64("queued_source"), F.lit(SHARED_QUEUES))).cast("int")
+    queued = sources.join(F.broadcast(own), F.col("queued_source").eqNullSafe(F.col("own_source")), "left")
+    weight = F.col("n").cast("double")
+    if mixture is not None:
+        weights = spark.createDataFrame([(s, float(w)) for s, w in mixture.items()], "named string, its_weight double")
+        queued = queued.join(weights, F.col("queued_source").eqNullSafe(F.col("named")), "left")
+        weight = F.coalesce("its_weight", F.lit(float(min(mixture.values()))))
+    before = Window.partitionBy("queue").orderBy("queued_source").rowsBetween(Window.unboundedPreceding, -1)
+    return (queued.withColumn("queue", F.coalesce("own", shared))
+            .select("queued_source", "n", weight.alias("weight"), "queue",
+                    F.coalesce(F.sum("n").over(before), F.lit(0)).alias("sources_before")))
+
+
 def sequences(pieces: DataFrame) -> DataFrame:
     """The packed sequences themselves: sequence_id, n_tokens, and ids, put
     together from the at most ``length`` tokens of each sequence's pieces."""

@@ -91,15 +91,27 @@ def test_packing_no_documents_gives_no_pieces(spark):
     assert pack(spark, spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
+def test_packing_many_sources_shares_queues(spark):
+    """A few large sources and 100,000 small ones: every id stays in one place."""
+    docs = spark.range(100_300).select(
+        F.col("id").alias("doc_id"), F.lit("one two three four").alias("text"),
+        F.when(F.col("id") < 300, F.concat(F.lit("big"), F.col("id") % 3)).otherwise(F.col("id").cast("string")).alias("source"))
+    pieces = pack(spark, docs).withColumn("at", F.col("sequence_id") * 2048 + F.col("offset"))
+    total, first, last, rows = pieces.agg(F.sum("length"), F.min("at"), F.max(F.col("at") + F.col("length")),
+                                          F.count_distinct("at") - F.count("*")).first()
+    assert (total, first, last, rows) == (100_300 * 5, 0, 100_300 * 5, 0)
+
+
 def test_round_robin_keeps_to_the_shares_and_is_a_permutation():
     totals, shares = np.array([70_000, 30_000, 5_000]), np.array([2.0, 1.0, 1.0])
     robin = RoundRobin(totals, shares, length=1000, unit=50)
     owner = np.full(totals.sum(), -1)
     for queue, total in enumerate(totals):
-        start, place = robin.pieces(queue, 0, int(total))
-        for a, b, p in zip(start, [*start[1:], total], place):
-            assert (owner[p:p + b - a] == -1).all()
-            owner[p:p + b - a] = queue
+        _, start, size, place = robin.pieces(np.array([queue]), np.array([0]), np.array([total]))
+        assert start.tolist() == [0, *np.cumsum(size)[:-1]] and size.sum() == total
+        for n, p in zip(size, place):
+            assert (owner[p:p + n] == -1).all()
+            owner[p:p + n] = queue
     assert (owner >= 0).all()
     first = owner[:15_000]  # all three queues still have tokens here
     assert abs((first == 0).mean() - 0.5) < 0.01 and abs((first == 2).mean() - 0.25) < 0.01
