@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import time
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import new_work_path
+from tessera.operators.writes import written
 from tessera.sources.tables import load_table
 
-SAMPLE_ROWS = 2000  # texts that the order of the rules is estimated on
+SAMPLE_ROWS = 2000  # texts that the order of the rules is estimated on, about
+SAMPLE_FILES = 8    # that they come from, at most
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
@@ -39,7 +41,8 @@ def lines_with_words(text: Column) -> Column:
 
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
+    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, in place of
+    columns that already have these names.
 
     n_repeat_words counts the words that lie in an eight-word window which the text
     holds at least twice.  Windows are compared by 64-bit hashes: sorted with their
@@ -95,27 +98,34 @@ def distinct_by_stretch(words: Column) -> Column:
 
 
 def standard_rules(text: str = "text") -> dict[str, Column]:
-    """Name and condition of what a document is rejected for."""
-    t = F.col(text)
+    """Name and condition of what a document is rejected for, for rows ``with_counts``."""
+    t, n_words = F.col(text), F.col("n_words")
     count = lambda pattern: F.regexp_count(t, F.lit(pattern))
-    n_words = count(r"[^\x20\x09-\x0D]+")
     return {
-        "symbols": count("[#*$%&|<>]") * 5 > n_words,
+        "symbols": F.col("n_symbols") * 5 > n_words,
         "exclamations": count("!") * 5 > n_words,
         "capitals": count(r"\p{Lu}") * 2 > count(r"\p{L}"),
         "few_letters": count(r"\p{L}") * 2 < F.length(t),
         "long_words": F.length(t) > n_words * 30,
-        "repeated_lines": F.size(lines_with_words(t)) > 2 * F.size(F.array_distinct(lines_with_words(t))) + 2,
+        # more than twice as many lines as different ones, and two to spare
+        "repeated_lines": (F.col("n_dup_lines") > 2) & (
+            F.col("n_dup_lines") * 2 > F.size(lines_with_words(t)) + 2),
         "few_distinct_words": distinct_by_stretch(F.split(t, _SPACE)) * 10 < n_words,
     }
 
 
-def cheapest_order(docs: DataFrame, rules: Mapping[str, Column], rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by falling rejections per second on about ``rows`` texts."""
-    spark = docs.sparkSession
-    path = new_work_path(spark, "rules-sample")
-    docs.limit(rows).write.parquet(path)
-    sample = spark.read.schema(docs.schema).parquet(path)
+def some_rows(table: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About ``rows`` rows of a table of files, read from a few of them only."""
+    files = sorted({unquote(path.rsplit("/", 1)[-1]) for path in table.inputFiles()})
+    if len(files) > SAMPLE_FILES:
+        few = files[::len(files) // SAMPLE_FILES][:SAMPLE_FILES]
+        table = table.where(F.col("_metadata.file_name").isin(few))
+    return table.sample(min(1.0, rows / max(1, table.count())), seed=1)
+
+
+def cheapest_order(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+    """Rule names by falling rejections per second on a small sample."""
+    sample = written(sample.sparkSession, sample, "rules-sample")
 
     def run(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -142,9 +152,9 @@ def first_broken_rule(rules: Mapping[str, Column], order: list[str]) -> Column:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every document.  One with too few words, or with too
     many in repeated passages, fails outright; the others go through the cascade."""
-    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    rules = standard_rules()
-    order = cheapest_order(docs.select("text"), rules)
+    table = load_table(spark, data_dir, "documents")
+    docs, rules = table.select("doc_id", "text"), standard_rules()
+    order = cheapest_order(with_counts(some_rows(table).select("text")), rules)
     counted = with_counts(docs).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT))

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tessera.llm.chat import chat_windows, conversation_digests, read_turns
-from tessera.llm.rules import cheapest_order, first_broken_rule, standard_rules, with_counts
+from tessera.llm.rules import cheapest_order, first_broken_rule, some_rows, standard_rules, with_counts
 from tessera.llm.sharding import place, shard_table
 
 # Made-up chat turns; some texts imitate the template's own control strings.
@@ -80,7 +80,7 @@ def test_counts_equal_brute_force(spark):
 def test_the_order_of_rules_does_not_change_who_passes(spark):
     plain = "The quick brown fox jumps over the lazy dog while nobody looks at it today"
     texts = [None, "", plain, plain.upper(), plain.replace(" ", "### "), plain.replace(" ", "!! "), "same line\n" * 30, "12345 " * 40]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    df = with_counts(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
     rules = standard_rules()
     order = cheapest_order(df, rules)
     assert sorted(order) == sorted(rules)
@@ -88,12 +88,20 @@ def test_the_order_of_rules_does_not_change_who_passes(spark):
     assert passed[0] == passed[1] == passed[2] == {0, 1, 2}
 
 
+def test_sample_comes_from_few_files(spark, scratch):
+    spark.range(4000).repartition(40).write.parquet(f"{scratch}/with space")
+    table = spark.read.parquet(f"{scratch}/with space")
+    files = some_rows(table, 400).select("id", "_metadata.file_path").distinct()
+    assert 250 < files.count() < 550 and files.select("file_path").distinct().count() == 8
+    assert some_rows(spark.range(30)).count() == 30 and some_rows(spark.range(0)).count() == 0
+
+
 def test_a_long_text_is_not_rejected_for_repeating_its_vocabulary(spark):
     """Made-up texts: 60,000 words of a vocabulary of 5,000, and the same number of only 50."""
     rng = random.Random(8)
     rich, poor = (" ".join(f"word{rng.randrange(n)}" for _ in range(60_000)) for n in (5000, 50))
     texts = [rich, poor, " ".join(poor.split()[:1100]), " ".join(rich.split()[:1100]), "one", "", None]
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    df = with_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     rejected = df.where(standard_rules()["few_distinct_words"]).collect()
     assert {r["doc_id"] for r in rejected} == {1, 2}
 
