@@ -101,19 +101,18 @@ def strip_spaces(c: Column | str) -> Column:
 def double_text(c: Column | str) -> Column:
     """Shortest round-trip text of a double in plain decimal notation.
 
-    Spark's own cast writes the shortest digits but switches to E-notation
-    at 1e7 and below 1e-3.  A double converted to DECIMAL keeps those same
-    shortest digits, so the decimal's text with trailing zeros removed is
-    the plain form (``12345678.9``, ``0.0001``, ``3.0``).  Values a
-    DECIMAL(38, 18) cannot hold exactly (beyond 1e20 or below 1e-6 in size),
+    Spark's own text has the shortest digits, but from 1e7 on and below 1e-3 it
+    writes them as ``1.234E-5``; the decimal point is then moved to its place.
     NaN and infinities keep Spark's text.
     """
-    c = col_of(c)
-    dec = c.try_cast(T.DecimalType(38, 18))
-    plain = F.regexp_replace(F.regexp_replace(dec.cast("string"), "0+$", ""), r"\.$", ".0")
-    small = (F.abs(c) < F.lit(1e-6)) & (c != 0)
-    return F.when(c.isNull(), F.lit(None)).when(dec.isNull() | small, c.cast("string")) \
-            .otherwise(plain)
+    text = col_of(c).cast("string")
+    sign, first, rest, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in (1, 2, 3, 4))
+    rest, power = F.regexp_replace(rest, "^0$", ""), power.try_cast("int")
+    padded = F.rpad(rest, F.greatest(power, F.length(rest)), "0")
+    large = F.concat(first, F.substring(padded, F.lit(1), power), F.lit("."),
+                     F.coalesce(null_if_empty(F.substring(padded, power + 1, F.length(padded))), F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def collapse_spaces(c: Column | str) -> Column:

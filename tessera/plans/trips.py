@@ -135,6 +135,20 @@ def silver_schema() -> T.StructType:
 QUARANTINE_SCHEMA = "trip_id BIGINT, received_at TIMESTAMP, reasons ARRAY<STRING>, request_date DATE"
 
 
+def dates_to_replace(reports: DataFrame, dates: Sequence[dt.date]) -> list[dt.date]:
+    """These request dates and all others that trips have moved to or from, directly or
+    through other trips.  Replacing only some of them would leave such a trip in two
+    partitions or in none."""
+    moved = (reports.groupBy("trip_id").agg(F.collect_set(utc_date("requested_at")).alias("dates"))
+             .where(F.size("dates") > 1).select(F.array_sort("dates").alias("dates")).distinct())
+    together = [set(r["dates"]) for r in moved.collect()]  # sets of days, not trips
+    found, before = set(dates), None
+    while found != before:
+        before = set(found)
+        found.update(*[days for days in together if days & before])
+    return sorted(found)
+
+
 def write_silver(spark: SparkSession, data_dir: str, out_path: str,
                  dates: Sequence[dt.date] | None = None) -> tuple[str, str]:
     """Write the clean table partitioned by request_date and the quarantine
@@ -144,11 +158,13 @@ def write_silver(spark: SparkSession, data_dir: str, out_path: str,
 
     Both tables are partitioned by request date.  With ``dates``, only the trips
     requested on these are recomputed, and these dates are replaced in both
-    tables, those without rows included; otherwise both tables are replaced.
+    tables, those without rows included, along with the dates that corrected
+    reports connect them with; otherwise both tables are replaced.
     Returns (silver_path, quarantine_path).
     """
     v = validated_reports(spark, data_dir)
     if dates is not None:
+        dates = dates_to_replace(load_table(spark, data_dir, "trips"), dates)
         v = v.where(utc_date("requested_at").isin(*dates))
     v = v.checkpoint()
     silver_path, quarantine_path = f"{out_path}/silver", f"{out_path}/quarantine"

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck, rows as normalized
-from tessera.plans import accounts, demand, drivers, finance, privacy, utilization
+from tessera.plans import accounts, demand, drivers, finance, privacy, trips, utilization
 from tessera.streaming import unanswered
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -48,39 +48,63 @@ def test_forecast_with_little_or_no_past(spark):
 
 def test_idle_gaps_equal_a_minute_by_minute_search(spark):
     rng = random.Random(1)
-    trips = []
+    busy = []
     for driver in range(6):
         for _ in range(25):
             start = rng.randrange(4 * 1440)
             length = rng.choice([0, 5, 30, 200, 2000 if driver == 5 else 60])
-            trips.append((driver, start, start + length))
-    trips += [(7, 10, 5000), (7, 20, 30), (7, 5001, 5002), (8, 1, 1), (8, 1, 1)]
+            busy.append((driver, start, start + length))
+    busy += [(7, 10, 5000), (7, 20, 30), (7, 5001, 5002), (8, 1, 1), (8, 1, 1)]
     want = set()
-    for driver in {t[0] for t in trips}:
-        mine = [t[1:] for t in trips if t[0] == driver]
+    for driver in {t[0] for t in busy}:
+        mine = [t[1:] for t in busy if t[0] == driver]
         for _, stop in mine:
             later = [a for a, _ in mine if a > stop]
             if later and not any(a <= stop < b for a, b in mine):
                 want.add((driver, stop, min(later)))
-    busy = spark.createDataFrame([(d, T0 + a * MINUTE, T0 + b * MINUTE) for d, a, b in trips],
+    busy = spark.createDataFrame([(d, T0 + a * MINUTE, T0 + b * MINUTE) for d, a, b in busy],
                                  "driver_id long, start timestamp, stop timestamp")
     minute = lambda t: (t.astimezone(dt.timezone.utc) - T0) // MINUTE
     got = [(r.driver_id, minute(r.idle_from), minute(r.idle_to)) for r in utilization.idle_gaps(busy).collect()]
     assert sorted(got) == sorted(want)
 
 
+def _report(trip, asked, fare, received, status="completed"):
+    return (trip, 6, 5, 1, 1, 1, T0 + asked, T0 + asked, T0 + asked + MINUTE, 3.0, fare, None, "cash", status, "app",
+            T0 + received, "")
+
+
+def _write_reports(spark, folder, reports):
+    spark.createDataFrame(reports, (
+        "trip_id long, rider_id long, driver_id long, vehicle_id long, pickup_zone long, dropoff_zone long, "
+        "requested_at timestamp, pickup_at timestamp, dropoff_at timestamp, distance_km double, fare double, "
+        "tip double, payment_method string, status string, source string, received_at timestamp, notes string")
+    ).write.mode("overwrite").parquet(f"{folder}/trips.parquet")
+    spark.createDataFrame([(1,)], "zone_id long").write.mode("overwrite").parquet(f"{folder}/zones.parquet")
+
+
+@pytest.mark.parametrize("rerun", [0, 1, 2])
+def test_rerun_by_date_keeps_moved_trips_in_one_place(spark, scratch, rerun):
+    day = dt.timedelta(days=1)
+    before = [_report(1, 0 * day, 9.0, MINUTE), _report(2, 0 * day, 9.0, MINUTE), _report(3, 1 * day, 9.0, MINUTE),
+              _report(4, 5 * day, 9.0, MINUTE)]
+    after = [*before, _report(1, 1 * day, 9.0, day), _report(2, 2 * day, -1.0, day), _report(3, 2 * day, 9.0, day)]
+    _write_reports(spark, scratch, before)
+    trips.write_silver(spark, scratch, f"{scratch}/out")
+    _write_reports(spark, scratch, after)
+    trips.write_silver(spark, scratch, f"{scratch}/out", dates=[T0.date() + rerun * day])
+    found = [sorted((r.trip_id, (r.request_date - T0.date()).days) for r in
+                    spark.read.parquet(f"{scratch}/out/{table}").select("trip_id", "request_date").collect())
+             for table in ("silver", "quarantine")]
+    assert found == [[(1, 1), (3, 2), (4, 5)], [(2, 2)]]
+
+
 def test_a_trip_that_moves_to_another_date_moves_its_revenue(spark, scratch):
     day = dt.timedelta(days=1)
-    report = lambda trip, asked, fare, received, status="completed": (
-        trip, 5, 1, 1, 1, T0 + asked, T0 + asked, T0 + asked + MINUTE, 3.0, fare, None, status, "app", T0 + received, "cash")
-    reports = [report(1, 0 * day, 10.0, MINUTE), report(1, 0 * day, 10.0, MINUTE),  # received twice
-               report(1, 0 * day, 12.5, 2 * MINUTE), report(2, 0 * day, 1.0, MINUTE, "no_show"),
-               report(1, 1 * day, 12.5, 2 * day), report(1, 1 * day, -1.0, 3 * day)]
-    spark.createDataFrame(reports, (
-        "trip_id long, driver_id long, vehicle_id long, pickup_zone long, dropoff_zone long, requested_at timestamp, "
-        "pickup_at timestamp, dropoff_at timestamp, distance_km double, fare double, tip double, status string, "
-        "source string, received_at timestamp, payment_method string")).write.parquet(f"{scratch}/trips.parquet")
-    spark.createDataFrame([(1,)], "zone_id long").write.parquet(f"{scratch}/zones.parquet")
+    reports = [_report(1, 0 * day, 10.0, MINUTE), _report(1, 0 * day, 10.0, MINUTE),  # received twice
+               _report(1, 0 * day, 12.5, 2 * MINUTE), _report(2, 0 * day, 1.0, MINUTE, "no_show"),
+               _report(1, 1 * day, 12.5, 2 * day), _report(1, 1 * day, -1.0, 3 * day)]
+    _write_reports(spark, scratch, reports)
     got = [((r.request_date - T0.date()).days, (r.known_date - T0.date()).days, r.trips, r.revenue, r.revenue_change)
            for r in finance.revenue_restatements(spark, scratch).collect()]
     assert sorted(got) == [(0, 0, 1, 12.5, 12.5), (0, 2, 0, 0.0, -12.5), (1, 2, 1, 12.5, 12.5), (1, 3, 0, 0.0, -12.5)]

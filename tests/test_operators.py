@@ -1,6 +1,7 @@
 """Operators on small frames built here, odd rows included."""
 
 import datetime as dt
+import decimal
 import hashlib
 import hmac
 import random
@@ -8,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import double_text
 from tessera.functions.tokens import keyed_token
 from tessera.operators.changes import apply_changes, diff_snapshots
 from tessera.operators.history import BUCKET_MICROS, attach_as_of, build_history
@@ -245,3 +247,15 @@ def test_plates_conflict_across_registers_however_written(spark, tmp_path):
          .write.parquet(str(tmp_path / f"{name}.parquet")))
     found = vehicle_plate_conflicts(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in found] == [("2024-01-01", "AB12", [1, 9])]
+
+
+def test_doubles_of_every_size_in_plain_digits(spark):
+    rng = random.Random(7)
+    values = [0.0, -0.5, 1e7, 123456789.5, 0.0012345678901234567, 1e-5, -1.5e-300, 1e22, 2.5e300, 1.7e19]
+    values += [rng.uniform(-1, 1) * 10.0 ** rng.randint(-30, 30) for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in [*values, None, float("nan")]], "v double")
+    got = [r.t for r in df.select(double_text("v").alias("t")).collect()]
+    for value, text in zip(values, got):
+        plain = format(decimal.Decimal(repr(value)), "f")
+        assert text == (plain if "." in plain else plain + ".0")
+    assert got[-2:] == [None, "NaN"]
