@@ -21,6 +21,7 @@ import json
 import os
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,8 @@ PAIR_SLOTS = 1 << 19        # a power of two; each remembers one pair of tokens
 LONG_WORD = 1024            # bytes from which a word is encoded by itself
 BLOCK_CELLS = 1 << 19       # bytes of words, with padding, that take their steps together
 
-_SPACE_WITHIN = regex.compile(r"\s (?:\s|\Z)")
+# A space after other white space can belong to a run that is cut elsewhere.
+_SPACES_IN_A_ROW = [chr(i) + " " for i in range(0x3001) if regex.match(r"\s", chr(i))]
 _NEVER = 1 << 60
 
 
@@ -142,7 +144,7 @@ class BytePairCodec(BytePairDecoder):
         self._edges = [{t: self._edge(t, parts, side) for t in vocab.values()} for side in (0, 1)]
 
         self._ends = TokenEnds({t: self.token_bytes[t] for t in vocab.values()})
-        self._known = self._special_ids()
+        self._known: dict[str | tuple[str], bytes] = self._special_ids()
         self._pairs = np.full(PAIR_SLOTS, -1, np.int64)
         self._pairs_apart = np.zeros(PAIR_SLOTS, bool)
 
@@ -245,27 +247,31 @@ class BytePairCodec(BytePairDecoder):
         cuts = [0, *(4 * np.cumsum(used.sum(1))).tolist()]
         return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _parts(self, text: str) -> list[str]:
-        """Cut a text into special tokens and parts that can be encoded one by one:
-        at every space, which always begins a word except in a run of white space."""
+    def _parts(self, text: str) -> list[str | tuple[str]]:
+        """Cut a text into parts that can be encoded one by one: at every space, which
+        always begins a word except in a run of white space, and at special tokens.  A
+        part is given without the space in front, or in a tuple if it has none."""
         if any(s in text for s in self.special):
             pieces = self._special_split.split(text)
-            return [p for piece in pieces for p in ([piece] if piece in self.special else self._parts(piece))]
-        if _SPACE_WITHIN.search(text):
-            return self._words(text)
-        first, *others = text.split(" ")
-        return [first, *[" " + other for other in others]]
-
-    def _learn(self, parts: set[str]) -> None:
+            return [p for piece in pieces for p in ([(piece,)] if piece in self.special else self._parts(piece))]
+        if any(row in text for row in _SPACES_IN_A_ROW):
+            return [(word,) for word in self._words(text)]
+        parts: list = text.split(" ")
+        parts[0] = (parts[0],)
+        return parts
+
+    def _learn(self, parts: set[str | tuple[str]]) -> None:
         """Work out the ids of parts of texts, each a word or several without a space."""
         known = self._known
-        several = {part: self._words(part) for part in parts if not (part[:1] == " " and part[1:].isalpha())}
-        words = parts - several.keys()
-        words.update(*several.values())
+        several = {part: self._words(part[0] if type(part) is tuple else " " + part)
+                   for part in parts if type(part) is tuple or not part.isalpha()}
+        words = {word[1:] if word[:1] == " " else (word,) for word in chain.from_iterable(several.values())}
+        words |= parts - several.keys()
         words = list(words - known.keys())
-        known.update(zip(words, self.encode_words(words)))
+        known.update(zip(words, self.encode_words([w[0] if type(w) is tuple else " " + w for w in words])))
         for part, its_words in several.items():
-            known[part] = b"".join([known[w] for w in its_words])
+            if part not in known:
+                known[part] = b"".join([known[w[1:] if w[:1] == " " else (w,)] for w in its_words])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; a special token's string becomes its id."""
@@ -282,7 +288,7 @@ class BytePairCodec(BytePairDecoder):
         return ids
 
     def _special_ids(self) -> dict[str, bytes]:
-        return {text: np.int32(token).tobytes() for text, token in self.special.items()}
+        return {(text,): np.int32(token).tobytes() for text, token in self.special.items()}
 
 
 @lru_cache(maxsize=2)
