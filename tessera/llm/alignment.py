@@ -261,7 +261,7 @@ def document_alignments(spark: SparkSession, data_dir: str, tokenizer_path: str
     """
     tokens = align_tokens(spark, load_table(spark, data_dir, "documents"), tokenizer_path, piece_model_path)
     tokens = written(spark, tokens.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
-    linked = written(spark, linked_pairs(tokens), "linked-pairs")
+    linked = linked_pairs(tokens)  # listed twice: they take more room than the tokens
     counts = written(spark, linked.groupBy("pair").agg(F.count("*").alias("documents")), "pair-counts")
     a_id = F.shiftright("pair", 32).alias("a_id")
     most = counts.groupBy(a_id).agg(F.max("documents").alias("most"))  # as many rows as A has ids
