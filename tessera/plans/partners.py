@@ -1,15 +1,16 @@
-"""Partner feed jobs: typed ingestion of the landing files and the
-reconciliation of partner-reported trips against the platform's trips."""
+"""Partner feed jobs: typed ingestion of the landing files, the reconciliation of
+partner-reported trips against the platform's trips, the search for trips that
+reports fail to name, and the fields that each feed carries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.latest import first_per_key
-from ..operators.writes import read_partitioned, write_partitions
+from ..operators.writes import read_partitioned, write_partitions, written
 from ..session import new_work_path
-from ..sources.landing import parse_json_records
+from ..sources.landing import is_json_object, parse_json_records, with_json_value
 from ..sources.tables import load_table
 from .trips import latest_reports
 
@@ -187,3 +188,139 @@ SELECT coalesce(f.trip_id, p.trip_id) AS trip_id, f.trip_id IS NOT NULL AS in_fe
             ELSE 'amount_mismatch' END AS result
 FROM feed f FULL OUTER JOIN plat p ON f.trip_id = p.trip_id
 """
+
+
+def feed_fields(lines: DataFrame) -> DataFrame:
+    """Which top-level fields the JSON objects of each partner's lines hold, by type.
+
+    ``lines`` has file_name and line; lines that are no JSON object are left out.  Each
+    line is parsed once, and counted under its fields and once for itself.  Numbers are
+    told apart as written, 12 from 12.0, up to 18 digits; among longer ones those without
+    a fraction count as integers, and beyond 38 digits all count as decimals.
+    """
+    json_type = lambda t: (
+        F.when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
+        .when(t.startswith("OBJECT<"), "object").when(t.startswith("ARRAY<"), "array")
+        .when(t.rlike(r"INT$|^DECIMAL\((19|[23]\d),0\)$"), "integer").otherwise("decimal"))
+    found = lambda pattern: F.when(F.col("file_name").rlike(pattern), F.regexp_extract("file_name", pattern, 1))
+    fields = F.transform(F.map_entries(F.col("__v").cast("map<string,variant>")), lambda e: F.struct(
+        e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("type")))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("").alias("type")))
+    counts = (with_json_value(lines, "line").where(is_json_object())
+              .select(found("partner=([^/]*)/").alias("partner"),
+                      found(r"dt=(\d{4}-\d{2}-\d{2})").try_cast("date").alias("date"),
+                      F.explode(F.concat(itself, fields)).alias("held"))
+              .groupBy("partner", "held.field", json_type(F.col("held.type")).alias("json_type"))
+              .agg(F.count("*").alias("lines"), F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+    all_lines = F.max(F.when(F.col("field").isNull(), F.col("lines"))).over(Window.partitionBy("partner"))
+    return (counts.withColumn("share", F.col("lines") / all_lines).where("field IS NOT NULL")
+            .select("partner", "field", "json_type", "lines", "share", "first_date", "last_date"))
+
+
+def partner_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of each partner's feed with their types, how often they come and since
+    when, so that a silent change of format shows."""
+    return feed_fields(load_table(spark, data_dir, "partner_feed"))
+
+
+PARTNER_FEED_DRIFT_SQL = "WITH " + _FEED_CTES + r""",
+objects AS (
+  SELECT s, nullif(regexp_extract(file_name, 'partner=([^/]*)/', 1), '') AS partner,
+         TRY_CAST(nullif(regexp_extract(file_name, 'dt=(\d{4}-\d{2}-\d{2})', 1), '') AS DATE) AS date
+  FROM k WHERE is_obj),
+totals AS (SELECT partner, count(*) AS n FROM objects GROUP BY 1),
+fields AS (
+  SELECT partner, date, e.key AS field, CASE
+    WHEN e.type = 'VARCHAR' THEN 'string' WHEN e.type IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'integer'
+    WHEN e.type = 'DOUBLE' THEN 'decimal' ELSE lower(e.type) END AS json_type
+  FROM objects, json_each(s) e)
+SELECT f.partner, field, json_type, count(*) AS lines, count(*) / any_value(n) AS share,
+       min(date) AS first_date, max(date) AS last_date
+FROM fields f JOIN totals t ON f.partner IS NOT DISTINCT FROM t.partner GROUP BY 1, 2, 3
+"""
+
+MATCH_SECONDS = 60  # by which a partner's times and the platform's may differ
+
+
+def fitting_trips(reports: DataFrame, trips: DataFrame) -> DataFrame:
+    """(ref, trip_id) of all trips with a report's zones and about its times.
+
+    Both sides meet by zones and minute of pickup, a report in three neighbouring
+    minutes, so only trips that nearly fit are compared.
+    """
+    minute = lambda ts: F.floor(F.unix_seconds(ts) / MATCH_SECONDS)
+    near = lambda a, b: F.abs(F.unix_micros(a) - F.unix_micros(b)) <= MATCH_SECONDS * 1_000_000
+    reports = reports.select("ref", "pickup_zone", "dropoff_zone", "start_ts", "end_ts", F.explode(
+        F.array(*[minute("start_ts") + i for i in (-1, 0, 1)])).alias("minute"))
+    trips = trips.select("trip_id", "pickup_zone", "dropoff_zone", "pickup_at", "dropoff_at",
+                         minute("pickup_at").alias("minute"))
+    return (reports.join(trips, ["pickup_zone", "dropoff_zone", "minute"])
+            .where(near("start_ts", "pickup_at") & near("end_ts", "dropoff_at")).select("ref", "trip_id"))
+
+
+def recover_partner_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platform trip behind each partner report that names none, or an unknown one.
+
+    A report may be sent in several lines with the same ref; its first line counts.
+    Only completed partner trips that no report names are considered.  A trip is
+    given if it alone fits the report and fits no other lost report.
+    """
+    parsed = parse_json_records(
+        load_table(spark, data_dir, "partner_feed"), "line", FEED_STRINGS,
+        [c for c in FEED_INTEGERS if c != "trip_id"], FEED_NUMBERS, FEED_INSTANTS, optional_integers=["trip_id"])
+    lines = written(spark, parsed.select(
+        "ref", "file_name", "line_no", "trip_id", "pickup_zone", "dropoff_zone", "start_ts", "end_ts", "is_malformed"),
+        "partner_lines").where("NOT is_malformed").drop("is_malformed")
+    trips = load_table(spark, data_dir, "trips")
+    named = lines.select("ref", "trip_id").where("trip_id IS NOT NULL").distinct()
+    settled = named.join(trips.select("trip_id"), "trip_id", "left_semi")
+    lost = written(spark, first_per_key(lines, ["ref"], ["file_name", "line_no"])
+                   .join(settled, "ref", "left_anti"), "lost_reports")
+
+    candidates = (latest_reports(trips, ["source", "status", "pickup_zone", "dropoff_zone", "pickup_at", "dropoff_at"])
+                  .where("source = 'partner' AND status = 'completed'").join(named, "trip_id", "left_anti"))
+    fits = written(spark, fitting_trips(lost, candidates), "fitting_trips")
+    claims = fits.groupBy("trip_id").agg(F.count("*").alias("claims"))
+    found = fits.join(claims, "trip_id").groupBy("ref").agg(
+        F.count("*").alias("fitting_trips"), F.max("trip_id").alias("only"), F.max("claims").alias("claims"))
+    return lost.join(found, "ref", "left").select(
+        "ref", "file_name", "line_no", F.col("trip_id").alias("reported_trip_id"),
+        F.coalesce("fitting_trips", F.lit(0)).alias("fitting_trips"),
+        F.when((F.col("fitting_trips") == 1) & (F.col("claims") == 1), F.col("only")).alias("trip_id"))
+
+
+# The lines are judged with a valid trip_id put in, and joined with their own.
+RECOVER_PARTNER_TRIPS_SQL = r"""
+WITH stripped AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '^[ \t\r]+|[ \t\r]+$', '', 'g') AS s
+  FROM main.partner_feed),
+own AS (
+  SELECT *, coalesce(json_valid(s), false) AND json_type(CASE WHEN json_valid(s) THEN s END) = 'OBJECT' AS ok
+  FROM stripped),
+partner_feed AS (
+  SELECT file_name, line_no,
+         CASE WHEN ok THEN CAST(json_merge_patch(CASE WHEN ok THEN s END, '{"trip_id":1}') AS VARCHAR) ELSE line END AS line
+  FROM own),
+""" + _FEED_CTES + """,
+lines AS (
+  SELECT p.* EXCLUDE (trip_id), CASE WHEN json_type(s, '$.trip_id') IN ('BIGINT', 'UBIGINT')
+                                     THEN TRY_CAST(s ->> 'trip_id' AS BIGINT) END AS named
+  FROM parsed p JOIN (SELECT DISTINCT file_name, line_no, s FROM own WHERE ok) USING (file_name, line_no)
+  WHERE NOT is_malformed),
+lost AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ref ORDER BY file_name, line_no) AS rn FROM lines)
+  WHERE rn = 1 AND ref NOT IN (SELECT ref FROM lines WHERE named IN (SELECT trip_id FROM trips))),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) AS rn FROM trips)
+  WHERE rn = 1 AND source = 'partner' AND status = 'completed'
+    AND trip_id NOT IN (SELECT named FROM lines WHERE named IS NOT NULL)),
+fits AS (
+  SELECT ref, c.trip_id, count(*) OVER (PARTITION BY ref) AS fitting, count(*) OVER (PARTITION BY c.trip_id) AS claims
+  FROM lost l JOIN cur c ON l.pickup_zone = c.pickup_zone AND l.dropoff_zone = c.dropoff_zone
+    AND abs(epoch_us(pickup_at) - epoch_us(start_ts)) <= 60000000
+    AND abs(epoch_us(dropoff_at) - epoch_us(end_ts)) <= 60000000)
+SELECT ref, file_name, line_no, any_value(named) AS reported_trip_id, count(f.trip_id) AS fitting_trips,
+       any_value(f.trip_id) FILTER (fitting = 1 AND claims = 1) AS trip_id
+FROM lost LEFT JOIN fits f USING (ref) GROUP BY 1, 2, 3
+"""

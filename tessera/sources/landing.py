@@ -38,35 +38,47 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
+def with_json_value(lines: DataFrame, text: str) -> DataFrame:
+    """Add ``__clean``, the stripped text, and ``__v``, the one JSON value that it is,
+    as a VARIANT; null if it is anything else."""
+    df = lines.withColumn("__clean", strip_line(F.col(text)))
+    # The parser stops at the end of the first value.  In a list with an end mark,
+    # a line that is more than one value gives no list, or not one of two.
+    # A repeated key is no error here; without the setting, it would be.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = df.withColumn("__l", F.try_parse_json(F.concat(F.lit("["), F.col("__clean"), F.lit(f',"{_END}"]'))))
+    whole = ((F.try_variant_get("__l", "$[1]", "string") == _END)
+             & F.try_variant_get("__l", "$[2]", "variant").isNull())
+    return df.withColumn("__v", F.when(whole, F.variant_get("__l", "$[0]", "variant"))).drop("__l")
+
+
+def is_json_object() -> Column:
+    """Whether a row of ``with_json_value`` holds an object."""
+    return (F.col("__v").isNotNull() & F.schema_of_variant("__v").startswith("OBJECT<")
+            & F.col("__clean").startswith("{") & F.col("__clean").endswith("}"))
+
+
 def parse_json_records(lines: DataFrame, text: str, strings: Sequence[str],
                        integers: Sequence[str], numbers: Sequence[str],
-                       instants: dict[str, str]) -> DataFrame:
+                       instants: dict[str, str], optional_integers: Sequence[str] = ()) -> DataFrame:
     """Parse the JSON object in column ``text`` of each row.
 
     ``strings``/``integers``/``numbers`` name required keys of those JSON
     types; ``instants`` maps a required key holding ISO-8601 date-time text
     with ``Z`` or an offset to the output column for its UTC instant.
+    ``optional_integers`` names keys that may be absent or of another type, and
+    are null then.
     Adds the typed columns, ``error`` (null, 'empty', 'not_json',
     'missing_field' or 'bad_type', the first that applies) and
     ``is_malformed``.  Typed columns are null on malformed rows.  Other keys
     and key order are ignored.
     """
     required = [*strings, *integers, *numbers, *instants]
-    df = lines.withColumn("__clean", strip_line(F.col(text)))
-    # The parser stops at the end of the first value.  In a list with an end mark,
-    # a line that is more than one value gives no list, or not one of two.
-    # A repeated key is no error here; without the setting, it would be.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    df = df.withColumn("__l", F.try_parse_json(F.concat(F.lit("["), F.col("__clean"), F.lit(f',"{_END}"]'))))
-    whole = ((F.try_variant_get("__l", "$[1]", "string") == _END)
-             & F.try_variant_get("__l", "$[2]", "variant").isNull())
-    df = df.withColumn("__v", F.when(whole, F.variant_get("__l", "$[0]", "variant")))
+    df = with_json_value(lines, text)
     v = F.col("__v")
     # Each key's JSON type once, as its own column ('VOID' for a JSON null,
     # null when the key is absent), so later tests reference it cheaply.
     df = df.withColumns({f"__t_{k}": _json_type(v, k) for k in required})
-    is_object = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
-                 & F.col("__clean").startswith("{") & F.col("__clean").endswith("}"))
     missing = F.lit(False)
     for k in required:
         t = F.col(f"__t_{k}")
@@ -87,7 +99,7 @@ def parse_json_records(lines: DataFrame, text: str, strings: Sequence[str],
         bad = (bad | (F.col(f"__t_{k}") != "STRING") | ~s.rlike(_ZONED_DATETIME)
                | F.try_to_timestamp(s).isNull())
     error = (F.when(F.col("__clean") == "", F.lit("empty"))
-             .when(~is_object, F.lit("not_json"))
+             .when(~is_json_object(), F.lit("not_json"))
              .when(missing, F.lit("missing_field"))
              .when(bad, F.lit("bad_type")))
     df = df.withColumn("error", error)
@@ -101,6 +113,8 @@ def parse_json_records(lines: DataFrame, text: str, strings: Sequence[str],
         typed[k] = F.when(good, F.try_variant_get(v, f"$.{k}", "double"))
     for k, out in instants.items():
         typed[out] = F.when(good, F.try_to_timestamp(F.col(f"__s_{k}")))
+    for k in optional_integers:
+        typed[k] = F.when(good & _json_type(v, k).isin(*_INTEGER_TYPES), F.try_variant_get(v, f"$.{k}", "bigint"))
     df = df.withColumns(typed)
-    helpers = ["__clean", "__l", "__v", *[f"__t_{k}" for k in required], *[f"__s_{k}" for k in instants]]
+    helpers = ["__clean", "__v", *[f"__t_{k}" for k in required], *[f"__s_{k}" for k in instants]]
     return df.withColumn("is_malformed", ~good).drop(*helpers)

@@ -44,6 +44,8 @@ BATCH_JOBS = [
     (vehicles.vehicle_plate_conflicts, vehicles.VEHICLE_PLATE_CONFLICTS_SQL),
     (partners.ingest_partner_feed, partners.INGEST_PARTNER_FEED_SQL),
     (partners.partner_reconciliation, partners.PARTNER_RECONCILIATION_SQL),
+    (partners.partner_feed_drift, partners.PARTNER_FEED_DRIFT_SQL),
+    (partners.recover_partner_trips, partners.RECOVER_PARTNER_TRIPS_SQL),
     (trip_events.trip_lifecycle, trip_events.TRIP_LIFECYCLE_SQL),
     (trip_events.event_lateness_report, trip_events.EVENT_LATENESS_REPORT_SQL),
     (trips.driver_weekly_payouts, trips.DRIVER_WEEKLY_PAYOUTS_SQL),
