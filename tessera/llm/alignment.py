@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,17 +181,21 @@ def align_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str | Non
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, TOKENS)
 
 
-def links_of(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray
-             ) -> tuple[np.ndarray, np.ndarray]:
-    """(pair, links) of one text: how often tokens of a pair of ids, A's in the upper
-    half, lie in the same group.  ``a_sizes`` and ``b_sizes`` give the groups' tokens."""
-    pairs, links = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+def links_of(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, text: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, pair, links): how often tokens of a pair of ids, A's in the upper half, lie
+    in the same group of a text.  ``a_sizes`` and ``b_sizes`` give the groups' tokens,
+    ``text`` the number of the text that each group belongs to."""
+    if not len(text):
+        return (np.empty(0, np.int64),) * 3
+    a_all, b_all = int(a_ids.max()) + 1, int(b_ids.max()) + 1
+    keys, links = [], []
     a_from, b_from = np.cumsum(a_sizes) - a_sizes, np.cumsum(b_sizes) - b_sizes
-    many = a_sizes * b_sizes
+    many, first = a_sizes * b_sizes, text * a_all
     for g in np.flatnonzero(many > LINKS_AT_ONCE):  # long groups repeat their ids
         a, a_n = np.unique(a_ids[a_from[g]:a_from[g] + a_sizes[g]], return_counts=True)
         b, b_n = np.unique(b_ids[b_from[g]:b_from[g] + b_sizes[g]], return_counts=True)
-        pairs.append((a.astype(np.int64)[:, None] << 32 | b).ravel())
+        keys.append(((first[g] + a)[:, None] * b_all + b).ravel())
         links.append((a_n[:, None] * b_n).ravel())
     many[many > LINKS_AT_ONCE] = 0
     parts = np.searchsorted(np.cumsum(many), np.arange(LINKS_AT_ONCE, many.sum() + LINKS_AT_ONCE, LINKS_AT_ONCE))
@@ -198,33 +203,36 @@ def links_of(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes:
         n = many[low:high]
         group = np.repeat(np.arange(low, low + len(n)), n)
         place = np.arange(len(group)) - np.repeat(np.cumsum(n) - n, n)
-        a = a_ids[a_from[group] + place // b_sizes[group]].astype(np.int64)
-        both, counts = np.unique(a << 32 | b_ids[b_from[group] + place % b_sizes[group]], return_counts=True)
-        pairs.append(both)
+        in_a = place // b_sizes[group]
+        key = (first[group] + a_ids[a_from[group] + in_a]) * b_all + b_ids[b_from[group] + place - in_a * b_sizes[group]]
+        both, counts = np.unique(key, return_counts=True)
+        keys.append(both)
         links.append(counts)
-    if len(pairs) == 2:
-        return pairs[1], links[1]
-    both, which = np.unique(np.concatenate(pairs), return_inverse=True)
-    totals = np.zeros(len(both), np.int64)
-    np.add.at(totals, which, np.concatenate(links))
-    return both, totals
-
-
-def _group_sizes(last: bytes) -> np.ndarray:
-    return np.diff(np.flatnonzero(np.frombuffer(last, np.uint8)), prepend=-1)
+    both, totals = np.concatenate(keys), np.concatenate(links)
+    if len(keys) > 1:
+        order = np.argsort(both, kind="stable")
+        both, at = np.unique(both[order], return_index=True)
+        totals = np.add.reduceat(totals[order], at)
+    rest, b = np.divmod(both, b_all)
+    number, a = np.divmod(rest, a_all)
+    return number, a << 32 | b, totals
 
 
 def linked_pairs(tokens: DataFrame) -> DataFrame:
     """(row, pair, links) of every aligned text: its pairs of ids and how often each is
-    linked."""
+    linked.  The texts of a batch are listed together."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, a_ids, b_ids, a_last, b_last in zip(*(c.to_pylist() for c in batch.columns)):
-                both, links = links_of(np.frombuffer(a_ids, np.int32), np.frombuffer(b_ids, np.int32),
-                                       _group_sizes(a_last), _group_sizes(b_last))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(both), row)), pa.array(both), pa.array(links)],
-                                                 names=["row", "pair", "links"])
+            a_ids, b_ids, a_last, b_last = (np.frombuffer(b"".join(batch.column(c).to_pylist()), of)
+                                            for c, of in enumerate([np.int32, np.int32, np.uint8, np.uint8], 1))
+            a_ends, b_ends = np.flatnonzero(a_last), np.flatnonzero(b_last)
+            text_ends = np.cumsum(pc.binary_length(batch.column(3)).to_numpy())
+            number, both, links = links_of(a_ids, b_ids, np.diff(a_ends, prepend=-1), np.diff(b_ends, prepend=-1),
+                                           np.searchsorted(text_ends, a_ends, "right"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch.column(0).to_numpy()[number]), pa.array(both), pa.array(links)],
+                names=["row", "pair", "links"])
 
     return (tokens.select("row", "a_ids", "b_ids", "a_last", "b_last")
             .mapInArrow(pairs, "row long, pair long, links long"))
@@ -240,11 +248,11 @@ def group_digest(a_ids: np.ndarray, b_ids: np.ndarray, a_last: np.ndarray, b_las
     codes = np.empty(len(a_ids) + len(b_ids), np.int64)
     codes[np.arange(len(a_ids)) + np.repeat(b_ends - b_sizes, a_sizes)] = 4 * a_ids + a_last
     codes[np.arange(len(b_ids)) + np.repeat(a_ends, b_sizes)] = 4 * b_ids + 2 * b_last
-    text = _ids_as_text(1 << int(codes.max() // 4).bit_length())[codes].view(np.uint8)
-    return hashlib.sha256(text[text != 0][:-1]).hexdigest()
+    text = _ids_as_text(1 << int(codes.max() // 4).bit_length())[codes].tobytes().translate(None, b"\0")
+    return hashlib.sha256(text[:-1]).hexdigest()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=None)  # one for each power of two up to the vocabulary
 def _ids_as_text(n: int) -> np.ndarray:
     """Ids below ``n`` as padded text with what follows them: a comma, a bar (at 1 after
     four times the id) or a semicolon (at 2), in eight bytes each."""
