@@ -4,7 +4,7 @@ A target folder holds the data of each load in a folder of its own and, per
 committed load, a mark: the arrival time up to which rows are in::
 
     <target>/loads/load=<version>/   what that load wrote
-    <target>/marks/<version>/        version, mark and, for partitioned targets,
+    <target>/marks/<version>         version, mark and, for partitioned targets,
                                      the load in which each partition's rows lie
 
 A load writes only its own new folder and then, in one step, its mark.  Until the
@@ -12,20 +12,21 @@ mark is there, readers see the target as it was; a run that stops anywhere leave
 most a folder without a mark, which the next run writes again.  Committed data is
 never overwritten, and no committed row is read again from the source.
 
-All reads and writes go through Spark, so the folder can live on any shared file
-system the cluster uses.
+The folder can live on any shared file system the cluster uses.  A mark is one small
+file, written through that file system without a Spark job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
-from .writes import path_exists
+from .writes import path_exists, write_text
 
 MARK_SCHEMA = "version INT, mark STRING, part STRING, load INT"
 _MARK_FORMAT = "%Y-%m-%dT%H:%M:%S.%fZ"  # UTC instant, read the same in any session zone
@@ -39,9 +40,12 @@ def _load_path(target: str, version: int) -> str:
 def _last_marks(spark: SparkSession, target: str) -> list:
     if not path_exists(spark, f"{target}/marks"):
         return []
-    marks = spark.read.schema(MARK_SCHEMA).json(f"{target}/marks/*")
-    last = marks.agg(F.max("version")).first()[0]
-    return marks.where(F.col("version") == last).collect()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/marks")
+    marks = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [name for name in (m.getPath().getName() for m in marks) if name.isdigit()]
+    if not names:
+        return []
+    return spark.read.schema(MARK_SCHEMA).json(f"{target}/marks/{max(names, key=int)}").collect()
 
 
 def last_commit(spark: SparkSession, target: str) -> tuple[int, str | None] | None:
@@ -52,9 +56,8 @@ def last_commit(spark: SparkSession, target: str) -> tuple[int, str | None] | No
 
 def _commit(spark: SparkSession, target: str, version: int, mark: str | None,
             parts: dict[str, int] | None = None) -> None:
-    rows = [(version, mark, p, load) for p, load in (parts or {None: None}).items()]
-    spark.createDataFrame(rows, MARK_SCHEMA).coalesce(1).write.mode("overwrite").json(
-        f"{target}/marks/{version:06d}")
+    rows = [{"version": version, "mark": mark, "part": p, "load": load} for p, load in (parts or {None: None}).items()]
+    write_text(spark, f"{target}/marks/{version:06d}", "\n".join(map(json.dumps, rows)))
 
 
 def _after(source: DataFrame, arrival: str, mark: str | None) -> DataFrame:
@@ -119,6 +122,18 @@ def stage_by_day(source: DataFrame, arrival: str, mark: str | None, folder: str)
     return source.sparkSession.read.schema(staged.schema).parquet(folder)
 
 
+def _touched(staged: DataFrame, arrival: str, days: list[dt.date], partition: Column) -> dict[dt.date, list[str]]:
+    """The target partitions that each day's batch falls in, by folder name: a few values
+    a day, those of the partition expression and not of the key."""
+    before = utc_date(F.timestamp_micros(F.unix_micros(arrival) - 1))  # a batch ends with midnight itself
+    day = F.when(before.isin(*days), before).otherwise(F.col(STAGE_DAY))
+    found: dict[dt.date, list[str]] = {d: [] for d in days}
+    for d, part in staged.select(day, partition.cast("string")).distinct().collect():
+        if d in found:
+            found[d].append(_NULL_PARTITION if part is None else part)
+    return found
+
+
 def _batch_rows(staged: DataFrame, arrival: str, day: dt.date, mark: str | None,
                 end: str) -> DataFrame:
     # A row at exactly the batch end (midnight) sits in the next day's partition.
@@ -159,12 +174,11 @@ def run_incremental_partitioned(spark: SparkSession, source: DataFrame, arrival:
 
     days = pending_days(source, arrival, mark)[:max_batches]
     staged = stage_by_day(source, arrival, mark, f"{target_path}/staged") if days else None
+    touched_on = _touched(staged, arrival, days, partition) if days else {}
     for day in days:
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()).strftime(_MARK_FORMAT)
         batch = _batch_rows(staged, arrival, day, mark, end)
-        # a few values per day: those of the partition expression, not of the key
-        touched = [_NULL_PARTITION if r[0] is None else str(r[0])
-                   for r in batch.select(partition.cast("string")).distinct().collect()]
+        touched = touched_on[day]
         version += 1
         (merge(current(touched), batch).select(*columns).withColumn(PART_COLUMN, partition)
          .write.mode("overwrite").option("partitionOverwriteMode", "static")

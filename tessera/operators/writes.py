@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one step: it is there with all of its text, or not at all."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    unfinished = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}-{uuid.uuid4().hex}")
+    out = files.create(unfinished)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not files.rename(unfinished, target):
+        raise OSError(f"could not write {path}")
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                      fmt: str = "parquet", replace_all: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions
