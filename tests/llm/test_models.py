@@ -49,6 +49,27 @@ def test_ranking_learns_the_order_and_cuts_at_the_poor_share():
     assert not text_features("").any()
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    docs = spark.range(31_000).selectExpr("id AS doc_id", "repeat('word ', int(1 + id % 97)) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 97 > 20) AS quality")
+    model = fit_quality(docs, labels)
+    learned = docs.where(~held_out("doc_id")).groupBy("text").count().collect()
+    features, n = np.array([text_features(r["text"]) for r in learned], float), np.array([r["count"] for r in learned])
+    assert n.sum() > 20_000
+    np.testing.assert_allclose(model.mean, n @ features / n.sum(), atol=1e-9)
+
+
+def test_ranking_minimizes_the_loss_over_all_pairs():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 4))
+    good = x[:, 0] + rng.normal(size=600) > 1
+    model = fit_ranking(x, good)
+    pairs = (model.standard(x[good])[:, None] - model.standard(x[~good])).reshape(-1, 4)
+    gradient = 1e-4 * model.weights - pairs.T @ (1 / (1 + np.exp(pairs @ model.weights))) / len(pairs)
+    assert np.abs(gradient).max() < 1e-3 < np.abs(pairs.mean(0) / 2).max()
+    assert (model.strength(x) < model.cut).sum() == (~good).sum()
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("length(text) > 40")
     rows = docs.select("text", "lang").orderBy("doc_id").collect()
