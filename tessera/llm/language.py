@@ -13,6 +13,7 @@ calibrated probability is below a half is rejected: it is more likely wrong.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ SAMPLE_PER_LANGUAGE = 300  # documents of each language that a fit may use
 BUCKETS, WIDTH = 4096, 16
 UNKNOWN = "und"
 ACCEPTED_FROM = 0.5  # calibrated probability from which an answer is accepted
-REMEMBERED_WORDS = 200_000
+REMEMBERED_GRAMS = 200_000
+REMEMBERED_TRIPLES = 200_000
+LETTERS_AT_ONCE = 1 << 18  # of a long text
 
 _LETTERS = regex.compile(r"\p{L}+")
 
@@ -38,7 +41,7 @@ class _Buckets(dict):
     """Buckets of the n-grams seen so far; texts have far fewer of them than words."""
 
     def __missing__(self, gram: str) -> int:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_GRAMS:
             self.clear()
         bucket = self[gram] = xxhash.xxh32_intdigest(gram.encode()) % BUCKETS
         return bucket
@@ -73,25 +76,46 @@ class LanguageModel:
         return e / e.sum(-1, keepdims=True)
 
 
-class _WordLogits(dict):
-    """Packed sums of logits and numbers of subwords of the words seen so far."""
+@lru_cache(maxsize=1)
+def _is_letter() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    table = np.zeros(0x110000, bool)
+    for letters in _LETTERS.finditer("".join(map(chr, range(len(table))))):
+        table[letters.start():letters.end()] = True
+    return table
+
+
+class _LetterLogits(dict):
+    """Packed sums of logits and numbers of the subwords that a letter adds to a word.
+
+    Those are the letter itself, the pair with what stands before it, the triple with
+    both neighbours and, for a word's last letter, the pair with the border.  So they
+    follow from the letter and its neighbours, and texts have few such triples."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model = model
 
-    def __missing__(self, word: str) -> bytes:
-        buckets = subword_buckets(word)
-        sums = self.model.logits[buckets].sum(0) if buckets else np.zeros(len(self.model.languages))
-        packed = self[word] = np.append(sums, len(buckets)).astype(np.float32).tobytes()
+    def __missing__(self, key: int) -> bytes:
+        triple = "".join(chr(key >> shift & 0x1FFFFF) for shift in (42, 21, 0))
+        grams = [triple[1], triple[:2], triple] + [triple[1:]] * (triple[2] == ">")
+        sums = self.model.logits[list(map(_bucket_of, grams))].sum(0)
+        packed = self[key] = np.append(sums, len(grams)).astype(np.float32).tobytes()
         return packed
 
     def mean(self, text: str) -> np.ndarray | None:
         """The mean logits of a text, or None if it has no letter."""
-        table = np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.float32)
-        if len(self) > REMEMBERED_WORDS:
+        text, sums = f" {text.lower()} ", np.zeros(len(self.model.languages) + 1)
+        for at in range(1, len(text) - 1, LETTERS_AT_ONCE):
+            part = text[at - 1:at + LETTERS_AT_ONCE + 1].encode("utf-32-le", "surrogatepass")
+            codes = np.frombuffer(part, np.uint32).astype(np.int64)
+            letter = _is_letter()[codes]
+            before, after = np.where(letter, codes, ord("<"))[:-2], np.where(letter, codes, ord(">"))[2:]
+            keys, counts = np.unique((before << 42 | codes[1:-1] << 21 | after)[letter[1:-1]], return_counts=True)
+            table = np.frombuffer(b"".join(map(self.__getitem__, keys.tolist())), np.float32)
+            sums += counts @ table.reshape(-1, len(sums)).astype(float)
+        if len(self) > REMEMBERED_TRIPLES:
             self.clear()
-        sums = table.reshape(-1, len(self.model.languages) + 1).sum(0, dtype=np.float64)
         return sums[:-1] / sums[-1] if sums[-1] else None
 
 
@@ -178,13 +202,13 @@ def identify_language(spark: SparkSession, text: str, model: LanguageModel) -> C
     """
     bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
-    tables: dict[int, _WordLogits] = {}
+    tables: dict[int, _LetterLogits] = {}
 
     def identify(texts: pa.Array) -> pa.Array:
-        words = tables.setdefault(0, _WordLogits(shared.value))
-        model, langs, scores = words.model, [], []
+        letters = tables.setdefault(0, _LetterLogits(shared.value))
+        model, langs, scores = letters.model, [], []
         for t in texts:
-            mean = words.mean(t.as_py() or "") if model.languages else None
+            mean = letters.mean(t.as_py() or "") if model.languages else None
             p = np.zeros(1) if mean is None else model.probabilities(mean)
             langs.append(UNKNOWN if mean is None else model.languages[int(p.argmax())])
             scores.append(float(p.max()))

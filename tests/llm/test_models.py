@@ -5,6 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.llm import language
 from tessera.llm.language import fit_language, identify_language
 from tessera.llm.quality_model import CUT_OFF, fit_quality, fit_ranking, quality_score, score_documents, text_features
 from tessera.llm.samples import held_out, labelled_sample, lowest_hashes
@@ -80,6 +81,17 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert sum(r["accepted"] for r in found) / len(found) > 0.97
 
 
+def test_logits_of_a_text_are_the_mean_of_its_subwords(monkeypatch):
+    monkeypatch.setattr(language, "LETTERS_AT_ONCE", 7)
+    model = fit_language(["the cat sat", "le chat noir"] * 10, ["en", "fr"] * 10)
+    letters = language._LetterLogits(model)
+    for text in ["a", "The cat's 2nd hat; a-b", "\u0391\u03a3 \u0391\u03a3\u0391 \u0130x \U00020000\u6f22\u5b57", "<b>x</b> " * 40]:
+        buckets = [b for word in text.split() for b in language.subword_buckets(word)]
+        np.testing.assert_allclose(letters.mean(text), model.logits[buckets].mean(0, dtype=float), atol=1e-5)
+    assert len(letters) < 60  # what is worked out and kept does not grow with repeats
+    assert letters.mean("12 !?") is None
+
+
 def test_texts_without_letters_are_unknown(spark):
     model = fit_language(["the cat sat", "le chat noir"] * 10, ["en", "fr"] * 10)
     df = spark.createDataFrame([(None,), ("",), ("12 ½ !?",), ("the cat",)], "text string")
