@@ -37,6 +37,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 REMEMBERED_WORDS = 200_000  # words whose ids a worker keeps from batch to batch
 PAIR_SLOTS = 1 << 19        # a power of two; each remembers one pair of tokens
 LONG_WORD = 1024            # bytes from which a word is encoded by itself
+LETTERS_AT_ONCE = 1 << 20   # in texts that are cut into words together, whole texts at least
 BLOCK_CELLS = 1 << 19       # bytes of words, with padding, that take their steps together
 
 # A space after other white space can belong to a run that is cut elsewhere.
@@ -57,6 +58,13 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def runs_of_texts(texts: list[str | None]) -> list[tuple[int, int]]:
+    """Where to cut a batch, so that the words of one run at a time are held in memory."""
+    at = np.cumsum([len(text or "") for text in texts]) // LETTERS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(at)) + 1).tolist(), len(texts)]
+    return list(zip(cuts, cuts[1:])) if texts else []
+
+
 class BytePairDecoder:
     """The bytes of each token of one byte-level BPE tokenizer file (JSON)."""
 
@@ -132,39 +140,36 @@ class BytePairCodec(BytePairDecoder):
         ) if self.special else None
         self._words = regex.compile(WORD_PATTERN).findall
 
-        self._merge_rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        # The two tokens that each token is merged from, and the rank of that merge; -1
+        # for single bytes.  Packed, as every worker holds them.
+        self._merge_rank: dict[int, int] = {}
+        self._left, self._right, self._made_at = (array("i", [-1]) * (max(vocab.values()) + 1) for _ in range(3))
         for rank, (left, right) in enumerate(
                 m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]):
-            pair = vocab[left], vocab[right]
-            self._merge_rank[pair] = rank
-            parts.setdefault(vocab[left + right], (*pair, rank))
-        # For each token, the pieces that stood at its left and right edge while
-        # it was built, each with the rank of the merge that used the piece up.
-        self._edges = [{t: self._edge(t, parts, side) for t in vocab.values()} for side in (0, 1)]
+            token = vocab[left + right]
+            self._merge_rank[vocab[left] << 32 | vocab[right]] = rank
+            if self._left[token] < 0:
+                self._left[token], self._right[token], self._made_at[token] = vocab[left], vocab[right], rank
 
         self._ends = TokenEnds({t: self.token_bytes[t] for t in vocab.values()})
         self._known: dict[str | tuple[str], bytes] = self._special_ids()
         self._pairs = np.full(PAIR_SLOTS, -1, np.int64)
         self._pairs_apart = np.zeros(PAIR_SLOTS, bool)
 
-    @staticmethod
-    def _edge(token: int, parts: dict, side: int) -> list[tuple[int, int]]:
-        out, used_at = [(token, _NEVER)], _NEVER
-        while token in parts:
-            used_at, token = parts[token][2], parts[token][side]
-            out.append((token, used_at))
-        return out
-
     def stay_apart(self, left: int, right: int) -> bool:
         """True if byte-pair merging leaves these two tokens, side by side, as
         they are: no merge across their border comes before both edge pieces
         are used up.  Equal pairs merge from the left, hence the <=."""
-        for a, a_used in self._edges[1][left]:
-            for b, b_used in self._edges[0][right]:
-                rank = self._merge_rank.get((a, b))
+        rank_of, made_at = self._merge_rank.get, self._made_at
+        a, a_used = left, _NEVER
+        while a >= 0:
+            b, b_used = right, _NEVER
+            while b >= 0:
+                rank = rank_of(a << 32 | b)
                 if rank is not None and rank < a_used and rank <= b_used:
                     return False
+                b_used, b = made_at[b], self._left[b]
+            a_used, a = made_at[a], self._right[a]
         return True
 
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -275,15 +280,20 @@ class BytePairCodec(BytePairDecoder):
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; a special token's string becomes its id."""
-        known = self._known
+        ids: list[np.ndarray] = []
         gc.disable()  # nothing made here refers to itself, and each collection would walk all tables
         try:
-            parts = [self._parts(text or "") for text in texts]
-            self._learn(set().union(*parts) - known.keys())
-            ids = [np.frombuffer(b"".join(map(known.__getitem__, p)), np.int32) for p in parts]
+            for low, high in runs_of_texts(texts):
+                ids += self._encode_some(texts[low:high])
         finally:
             gc.enable()
-        if len(known) > REMEMBERED_WORDS:
+        return ids
+
+    def _encode_some(self, texts: list[str | None]) -> list[np.ndarray]:
+        parts = [self._parts(text or "") for text in texts]
+        self._learn({part for part in set().union(*parts) if part not in self._known})
+        ids = [np.frombuffer(b"".join(map(self._known.__getitem__, p)), np.int32) for p in parts]
+        if len(self._known) > REMEMBERED_WORDS:
             self._known = self._special_ids()
         return ids
 

@@ -140,3 +140,16 @@ def test_piece_counts_of_odd_texts(spark):
     assert got[None] == 0 and got[""] == 0 and got["a"] == 1
     assert got["word " * 5_000] == 5_001  # the last space is a word of its own
     assert len(byte_alphabet()) == 256 and os.path.exists(default_tokenizer_path())
+
+
+def test_a_batch_is_encoded_in_runs_of_bounded_size(monkeypatch):
+    from tessera.llm import bpe
+
+    monkeypatch.setattr(bpe, "LETTERS_AT_ONCE", 10)
+    texts = ["one two", None, "three", "", "four five six seven", "eight"]
+    runs = bpe.runs_of_texts(texts)
+    assert len(runs) > 2 and [i for low, high in runs for i in range(low, high)] == list(range(len(texts)))
+    assert bpe.runs_of_texts([]) == []
+    with open(bpe.default_tokenizer_path(), encoding="utf-8") as f:
+        codec = bpe.codec_of(f.read())
+    assert [codec.decode(ids) for ids in codec.encode(texts)] == [text or "" for text in texts]
