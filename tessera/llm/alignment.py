@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import bound_batches
-from tessera.llm.bpe import REMEMBERED_WORDS, codec_of, default_tokenizer_path
+from tessera.llm.bpe import REMEMBERED_WORDS, codec_of, default_tokenizer_path, runs_of_texts
 from tessera.operators.writes import written
 from tessera.sources.tables import load_table
 
@@ -173,10 +173,12 @@ def align_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str | Non
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = pair_of(*shared.value)
         for batch in batches:
-            columns = zip(*pair.align(batch.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array([x.tobytes() for x in c], pa.binary()) for c in columns]],
-                names=[c.split()[0] for c in TOKENS.split(", ")])
+            texts = batch.column(1).to_pylist()
+            for low, high in runs_of_texts(texts):
+                columns = zip(*pair.align(texts[low:high]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[low:high], *[pa.array([x.tobytes() for x in c], pa.binary()) for c in columns]],
+                    names=[c.split()[0] for c in TOKENS.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, TOKENS)
 
