@@ -101,11 +101,16 @@ def strip_spaces(c: Column | str) -> Column:
 def double_text(c: Column | str) -> Column:
     """Shortest round-trip text of a double in plain decimal notation.
 
-    Spark's own text has the shortest digits, but from 1e7 on and below 1e-3 it
-    writes them as ``1.234E-5``; the decimal point is then moved to its place.
+    From 1e7 on and below 1e-3, Spark's own text is like ``1.234E-5``; the decimal
+    point is then moved to its place.  On some Java versions it has more digits than
+    it takes to tell a double from its neighbours, so fewer are tried first.
     NaN and infinities keep Spark's text.
     """
-    text = col_of(c).cast("string")
+    value = col_of(c)
+    text = value.cast("string")
+    fewer = [F.regexp_replace(F.format_string(f"%.{n}e", value), r"(\.\d+?)0*e\+?", "$1E") for n in range(12, 17)]
+    text = F.when(F.length(F.regexp_extract(text, r"\.(\d+)E", 1)) > 15, F.coalesce(
+        *[F.when(t.try_cast("double") == value, t) for t in fewer], text)).otherwise(text)
     sign, first, rest, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in (1, 2, 3, 4))
     rest, power = F.regexp_replace(rest, "^0$", ""), power.try_cast("int")
     padded = F.rpad(rest, F.greatest(power, F.length(rest)), "0")

@@ -72,7 +72,7 @@ def best_of(similarity: np.ndarray, k: int) -> np.ndarray:
 
 
 def _cells_to_search(spark: SparkSession, assigned: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
-    """For every cell, the cells that its vectors are compared with, nearest first."""
+    """Pairs of a cell and one that its vectors are compared with."""
     width = centres.shape[1]
     near = np.argsort(-(centres @ centres.T), axis=1, kind="stable")
     place = np.empty_like(near)
@@ -96,7 +96,14 @@ def _cells_to_search(spark: SparkSession, assigned: DataFrame, centres: np.ndarr
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("similarity")))
     true = compared.where("similarity > -2").withColumn("rank", best).where(F.col("rank") <= k).toArrow()
     reach = place[own[true["query"].to_numpy()], true["cell"].to_numpy()]
-    return near[:, :int(np.quantile(reach, RECALL, method="higher")) + 1 if len(reach) else 1]
+    searched = np.arange(len(centres)) <= (np.quantile(reach, RECALL, method="higher") if len(reach) else 0)
+    # small cells take further ones, until each vector meets k others
+    sizes = np.zeros(len(centres), int)
+    for cell, n in assigned.groupBy("cell").count().collect():
+        sizes[cell] = n
+    met = np.cumsum(sizes[near], axis=1) - sizes[near]  # in nearer cells
+    cell, at = np.nonzero(searched | (met <= k))
+    return np.column_stack([cell, near[cell, at]])
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -122,7 +129,7 @@ def _near_classes(spark: SparkSession, classes: DataFrame, width: int, count: in
     cells = min(MAX_CELLS, count // BLOCK + 1)
     if cells == 1:
         assigned = classes.select("class", F.lit(0).alias("cell"), "unit")
-        pairs = np.zeros((1, 1), int)
+        pairs = np.zeros((1, 2), int)
     else:
         share = min(1.0, 1.2 * cells * SAMPLE_PER_CELL / count)
         sample = classes.select("unit").sample(share, seed=0).limit(2 * cells * SAMPLE_PER_CELL).toArrow()
@@ -146,8 +153,8 @@ def _near_classes(spark: SparkSession, classes: DataFrame, width: int, count: in
               .select("cell", "part", F.col("members.class").alias("ids"), F.flatten("members.unit").alias("units")))
     blocks = written(spark, blocks, "vector-blocks")
     searched = spark.createDataFrame(pa.table({
-        "cell": pa.array(np.repeat(np.arange(len(pairs)), pairs.shape[1]), pa.int32()),
-        "other_cell": pa.array(pairs.ravel(), pa.int32())}))
+        "cell": pa.array(pairs[:, 0], pa.int32()),
+        "other_cell": pa.array(pairs[:, 1], pa.int32())}))
     others = blocks.select(F.col("cell").alias("other_cell"), F.col("part").alias("other_part"),
                            F.col("ids").alias("other_ids"), F.col("units").alias("other_units"))
     # blocks meet by number; their vectors are added to evenly spread pairs
