@@ -19,8 +19,8 @@ from tessera.sources.tables import load_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality ranking puts at its cut-off or above."""
-    model = fit_quality(docs, load_table(spark, sf_dir, "labels"))
+    """Documents that the quality ranking, learned from every label, puts at its cut-off or above."""
+    model = fit_quality(docs, load_table(spark, sf_dir, "labels"), hold_out=False)
     return docs.where(quality_score("text", model) >= CUT_OFF)
 
 

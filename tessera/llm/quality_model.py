@@ -175,11 +175,11 @@ def _features_column(text: str) -> Column:
 
 
 def _labelled_blocks(docs: DataFrame, labels: DataFrame) -> RDD:
-    """(features, good) of all labelled documents that are not held out, many in a block."""
-    labels = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out("doc_id"))
+    """(features, good) of all labelled documents, many in a block."""
+    labels = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
               .select("doc_id", "quality").distinct())
     # texts are turned into features where they are read; only these are joined
-    rows = (docs.where(~held_out("doc_id")).select("doc_id", _features_column("text").alias("features"))
+    rows = (docs.select("doc_id", _features_column("text").alias("features"))
             .join(labels, "doc_id").select("features", (F.col("quality") == 1).alias("good")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +197,12 @@ def _labelled_blocks(docs: DataFrame, labels: DataFrame) -> RDD:
     return rows.mapInArrow(pack, "features binary, good binary").rdd.map(unpack)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> RankingModel:
-    """Fit on all labelled documents (1: good, 0: poor) that may be learned from."""
+def fit_quality(docs: DataFrame, labels: DataFrame, hold_out: bool = True) -> RankingModel:
+    """Fit on all labelled documents (1: good, 0: poor).  With ``hold_out``, a quarter
+    is left out, on which the model can be judged."""
     bound_batches(docs.sparkSession)
+    if hold_out:
+        docs, labels = (table.where(~held_out("doc_id")) for table in (docs, labels))
     blocks = _labelled_blocks(docs, labels).persist(StorageLevel.MEMORY_AND_DISK)
 
     def total(of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

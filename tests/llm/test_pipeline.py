@@ -6,7 +6,6 @@ import numpy as np
 
 import corpus_pipeline
 from tessera.llm.quality_model import quality_score, text_features
-from tessera.llm.samples import held_out
 
 
 def test_every_stage_takes_effect_and_all_kept_text_is_packed(spark, data_root):
@@ -29,6 +28,7 @@ def test_quality_stage_learns_from_every_labelled_document(spark, scratch, monke
     models = []
     monkeypatch.setattr(corpus_pipeline, "quality_score", lambda text, model: models.append(model) or quality_score(text, model))
     corpus_pipeline.keep_good_quality(spark, docs, scratch)
-    learned = docs.where(~held_out("doc_id")).groupBy("text").count().collect()
+    learned = docs.groupBy("text").count().collect()
     features, n = np.array([text_features(r["text"]) for r in learned], float), np.array([r["count"] for r in learned])
+    assert n.sum() == 31_000
     np.testing.assert_allclose(models[0].mean, n @ features / n.sum(), atol=1e-9)
