@@ -1,6 +1,11 @@
 """Byte-pair encoding and decoding of text columns with a given tokenizer file.
 
-Words (the pieces that the tokenizer's split pattern cuts a text into) are
+tiktoken encodes nearly all texts.  It joins the two neighbours whose bytes make up
+the token with the lowest id.  The file's merges do the same if ids rise with them
+and tokens that never come about are left out.  Other tokenizers, and texts with more
+white space in a row than tiktoken can cut into words, take a slower way.
+
+There, words (the pieces that the tokenizer's split pattern cuts a text into) are
 encoded by dynamic programming over prefixes.  Every prefix of a word has
 exactly one byte-pair encoding, so it is enough to store the last token of
 each prefix.  An automaton over the vocabulary lists the tokens that end at a
@@ -20,12 +25,14 @@ import gc
 import json
 import os
 from array import array
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,8 +136,8 @@ class TokenEnds:
 
 
 class BytePairCodec(BytePairDecoder):
-    """A decoder that can encode as well, for which it holds the merges and an
-    automaton over the vocabulary."""
+    """A decoder that can encode as well.  The automaton over the vocabulary and the
+    table of pairs are made once a text needs them."""
 
     def _load(self, spec: dict) -> None:
         super()._load(spec)
@@ -151,19 +158,51 @@ class BytePairCodec(BytePairDecoder):
             if self._left[token] < 0:
                 self._left[token], self._right[token], self._made_at[token] = vocab[left], vocab[right], rank
 
-        self._ends = TokenEnds({t: self.token_bytes[t] for t in vocab.values()})
+        self._tokens = self._tokens_that_come_about(vocab.values())
         self._known: dict[str | tuple[str], bytes] = self._special_ids()
-        self._pairs = np.full(PAIR_SLOTS, -1, np.int64)
-        self._pairs_apart = np.zeros(PAIR_SLOTS, bool)
-
-    def stay_apart(self, left: int, right: int) -> bool:
+        self._by_bytes = self._encoding_by_bytes()
+
+    @cached_property
+    def _ends(self) -> TokenEnds:
+        return TokenEnds({t: self.token_bytes[t] for t in self._tokens})
+
+    @cached_property
+    def _pairs(self) -> np.ndarray:
+        return np.full(PAIR_SLOTS, -1, np.int64)
+
+    @cached_property
+    def _pairs_apart(self) -> np.ndarray:
+        return np.zeros(PAIR_SLOTS, bool)
+
+    def _tokens_that_come_about(self, tokens: Iterable[int]) -> array:
+        """Single bytes, then merged tokens in the order of their merges.  Those are left
+        out whose bytes, standing alone, do not become their two parts: something else
+        always joins these first."""
+        found = dict.fromkeys(t for t in tokens if len(self.token_bytes[t]) == 1)
+        for t in sorted((t for t in tokens if self._made_at[t] >= 0), key=self._made_at.__getitem__):
+            left, right = self._left[t], self._right[t]
+            if left in found and right in found and self.stay_apart(left, right, self._made_at[t]):
+                found[t] = None
+        return array("i", found)
+
+    def _encoding_by_bytes(self) -> tiktoken.Encoding | None:
+        """tiktoken's encoder, or None if ids do not rise with the merges or a byte is no token."""
+        merged = self._tokens[256:]
+        if (sum(len(self.token_bytes[t]) == 1 for t in self._tokens) < 256 or list(merged) != sorted(merged)
+                or len(self._merge_rank) > sum(at >= 0 for at in self._made_at)):
+            return None
+        return tiktoken.Encoding("by bytes", pat_str=WORD_PATTERN, special_tokens=self.special,
+                                 mergeable_ranks={self.token_bytes[t]: t for t in self._tokens})
+
+    def stay_apart(self, left: int, right: int, before: int = _NEVER) -> bool:
         """True if byte-pair merging leaves these two tokens, side by side, as
         they are: no merge across their border comes before both edge pieces
-        are used up.  Equal pairs merge from the left, hence the <=."""
+        are used up.  Equal pairs merge from the left, hence the <=.  Only merges
+        that rank ``before`` the given one count."""
         rank_of, made_at = self._merge_rank.get, self._made_at
-        a, a_used = left, _NEVER
+        a, a_used = left, before
         while a >= 0:
-            b, b_used = right, _NEVER
+            b, b_used = right, before
             while b >= 0:
                 rank = rank_of(a << 32 | b)
                 if rank is not None and rank < a_used and rank <= b_used:
@@ -280,6 +319,23 @@ class BytePairCodec(BytePairDecoder):
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; a special token's string becomes its id."""
+        ids = [self._ids_by_bytes(text or "") for text in texts]
+        rest = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(rest, self._encode_by_words([texts[i] for i in rest])):
+            ids[i] = found
+        return ids
+
+    def _ids_by_bytes(self, text: str) -> np.ndarray | None:
+        """Ids of a text by tiktoken, or None if that cannot be had."""
+        if self._by_bytes is None:
+            return None
+        try:
+            return self._by_bytes.encode_to_numpy(text, allowed_special="all").view(np.int32)
+        except ValueError:  # too much white space in a row
+            return None
+
+    def _encode_by_words(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of whole texts by the tables of this codec."""
         ids: list[np.ndarray] = []
         gc.disable()  # nothing made here refers to itself, and each collection would walk all tables
         try:

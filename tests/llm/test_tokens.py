@@ -1,5 +1,6 @@
 """Tokenizing, packing and piece counts on small made-up texts."""
 
+import json
 import os
 import random
 
@@ -47,6 +48,26 @@ def test_words_of_every_length_get_the_library_ids(codec, library):
         assert found.tolist() == ids(library, text)
 
 
+def test_tables_are_made_only_for_texts_that_need_them(library):
+    with open(default_tokenizer_path(), encoding="utf-8") as f:
+        codec = BytePairCodec(f.read())
+    for text, has_tables in [("New words: zyxomat, <|endoftext|> Übelkrähe 12!  ", False), (" " * 1_000_000 + "x", True)]:
+        assert codec.encode([text])[0].tolist() == ids(library, text)
+        assert ("_ends" in vars(codec)) == has_tables
+
+
+def test_merges_that_bytes_alone_do_not_tell():
+    """In "abc" b and c merge first, so that the merge of ab and c never comes about."""
+    letters = {letter: i for i, letter in enumerate(byte_alphabet())}
+    spec = {"version": "1.0", "added_tokens": [], "normalizer": None,
+            "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True},
+            "model": {"type": "BPE", "vocab": letters | {"bc": 256, "ab": 257, "abc": 258},
+                      "merges": [["b", "c"], ["a", "b"], ["ab", "c"]]}}
+    codec, library = BytePairCodec(json.dumps(spec)), Tokenizer.from_str(json.dumps(spec))
+    for text in ["abc", "ab c", "xabcab abab", ""]:
+        assert codec.encode([text])[0].tolist() == ids(library, text)
+
+
 def test_columns_round_trip_odd_texts_and_keep_other_columns(spark, library):
     rows = [(i % 3, t, "other") for i, t in enumerate(ODD_TEXTS)]
     df = spark.createDataFrame(rows, "doc_id long, text string, ids2 string")
