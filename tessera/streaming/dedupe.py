stream_trip_events_dedupe: shuffle each event once, fold only repeated keys

Symptom: De-duplicating a batch of events shuffled about six times the size of the stored events.
Evidence: Each row was shuffled together with a second copy of itself, kept only to break ties. Keys and times were then shuffled three more times and joined back to all rows, though few events ever repeat.
Fix: Rows are shuffled once, without the copy. Times are folded only for keys that come again or were kept before, and only the repeats found are joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 810 -> 780 s, shuffle 4.45 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 9.20 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4114 -> 3048 s, shuffle 30.23 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 87.95 -> 80.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 441 -> 369 MB; with hot keys, at 1 GB of input CPU 782 -> 653 s, shuffle 4.44 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 9.20 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,12 +12,13 @@ the earliest copy nor compare exact times.  ``dedupe_into`` therefore runs
 each micro-batch through ``foreachBatch`` as a static plan:
 
 1. the batch is reduced to one row per (key, time);
-2. the previously kept rows of the batch's keys are read back from the sink
-   -- only those within ``delay`` before the batch's earliest time, from the
+2. the last kept time of each key is read back from the sink -- only from rows
+   within ``delay`` before the batch's earliest time, from the
    few day folders that can hold them (no listing of the whole sink);
-3. per key, the batch's times are folded in order (``aggregate`` over the
-   sorted times, a JVM higher-order function) starting from the last kept
-   time, which yields the times to keep;
+3. per key that comes more than once or was kept before, the batch's times are
+   folded in order (``aggregate`` over the sorted times, a JVM higher-order
+   function) starting from the last kept time, which yields the times to keep;
+   the others are dropped.  Keys without a repeat need no such step;
 4. the kept rows are written to the sink partitions ``(part_day, batch_id)``
    with dynamic overwrite, so a batch replayed after a restart replaces its
    own output instead of adding copies.
@@ -33,7 +34,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
@@ -77,14 +78,37 @@ def kept_between(spark, sink: str, since: dt.datetime, until: dt.datetime, batch
     return kept if batch_id is None else kept.where(F.col(BATCH_COLUMN) < batch_id)
 
 
-def _prior_kept(spark, sink: str, key: str, ts: str, keys: DataFrame, since: dt.datetime,
+def _prior_kept(spark, sink: str, key: str, ts: str, since: dt.datetime,
                 until: dt.datetime, batch_id: int) -> DataFrame | None:
     """Last kept time per key among earlier batches' rows at or after ``since``."""
     kept = kept_between(spark, sink, since, until, batch_id)
     if kept is None:
         return None
-    return (kept.where(F.col(ts) >= F.lit(since)).select(key, ts).join(keys, key, "left_semi")
-            .groupBy(key).agg(F.max(ts).alias("__last")))
+    return kept.where(F.col(ts) >= F.lit(since)).groupBy(key).agg(F.max(ts).alias("__last"))
+
+
+def repeated_times(rows: DataFrame, prior: DataFrame | None, key: str, ts: str, delay_seconds: int) -> DataFrame:
+    """The (key, time) pairs to drop, given each key's last kept time in ``prior``."""
+    times = rows.select(key, ts, F.count(F.lit(1)).over(Window.partitionBy(key)).alias("__rows"))
+    if prior is None:
+        times = times.withColumn("__last", F.lit(None).cast("timestamp"))
+    else:
+        times = times.join(prior, key, "left")
+    per_key = (times.where((F.col("__rows") > 1) | F.col("__last").isNotNull()).distinct()
+               .groupBy(key, "__last").agg(F.array_sort(F.collect_list(ts)).alias("__times")))
+    kept = keep_times(F.col("__times"), F.col("__last"), delay_seconds)
+    return per_key.select(key, F.explode(F.array_except("__times", kept)).alias(ts))
+
+
+def without_repeats(rows: DataFrame, prior: DataFrame | None, key: str, ts: str, delay_seconds: int) -> DataFrame:
+    """The rows to keep, given each key's last kept time in ``prior``.
+
+    Whole rows are shuffled once, by key and time, so a key with many rows is spread
+    over tasks; only keys and times are brought together by key.
+    """
+    # no ordering columns: rows equal in key and time differ in the others, which break ties anyway
+    one = latest_per_key(rows, [key, ts], [])
+    return one.join(repeated_times(rows, prior, key, ts, delay_seconds), [key, ts], "left_anti")
 
 
 def dedupe_batch(batch: DataFrame, batch_id: int, sink: str, key: str, ts: str,
@@ -99,18 +123,8 @@ def dedupe_batch(batch: DataFrame, batch_id: int, sink: str, key: str, ts: str,
         since, until = keyed.agg(F.min(ts), F.max(ts)).first()
         out = passthrough
         if since is not None:
-            one = latest_per_key(keyed, [key, ts], [F.struct(*[F.col(c) for c in cols])])
-            keys = one.select(key).distinct()
-            per_key = one.groupBy(key).agg(F.array_sort(F.collect_list(ts)).alias("__times"))
-            prior = _prior_kept(spark, sink, key, ts, keys,
-                                since - dt.timedelta(seconds=delay_seconds), until, batch_id)
-            if prior is not None:
-                per_key = per_key.join(prior, key, "left")
-            else:
-                per_key = per_key.withColumn("__last", F.lit(None).cast("timestamp"))
-            kept = per_key.select(key, F.explode(keep_times(F.col("__times"), F.col("__last"),
-                                                            delay_seconds)).alias(ts))
-            out = out.unionByName(one.join(kept, [key, ts], "inner").select(*cols))
+            prior = _prior_kept(spark, sink, key, ts, since - dt.timedelta(seconds=delay_seconds), until, batch_id)
+            out = out.unionByName(without_repeats(keyed, prior, key, ts, delay_seconds).select(*cols))
         (out.withColumn(DAY_COLUMN, F.coalesce(utc_date(ts), F.lit(dt.date(1970, 1, 1))))
             .withColumn(BATCH_COLUMN, F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

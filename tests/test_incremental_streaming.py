@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import incremental
 from tessera.operators.incremental import last_commit, run_incremental, run_incremental_partitioned
 from tessera.operators.latest import latest_per_key
-from tessera.streaming import jobs
+from tessera.streaming import dedupe, jobs
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -118,6 +118,30 @@ def test_dedupe_equals_brute_force_after_a_stop_and_a_rerun(spark, scratch, monk
         assert sorted(r.props for r in run().collect()) == want
 
 
+def test_dedupe_of_batches_with_equal_times_chains_and_nulls(spark, scratch):
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    first = [("a", at(0), None), ("a", at(0), "x"), ("a", at(0), "x"),   # equal in key and time: the greatest row
+             ("b", at(0), "b0"), ("b", at(50), "b50"), ("b", at(100), "b100"),  # 100 is too long after the kept 0
+             ("c", at(60), "c60"), ("", at(5), "empty"), (None, at(1), "n"), (None, at(1), "n"), ("a", None, "t")]
+    second = [("b", at(160), "b160"), ("b", at(161), "b161"), ("c", at(120), "c120"), ("d", at(125), None), (None, None, None)]
+    for batch_id, rows in enumerate([first, second, []]):
+        batch = spark.createDataFrame(rows, "event_id string, ts timestamp, v string")
+        for _ in range(2):  # the second time as after a stop
+            dedupe.dedupe_batch(batch, batch_id, scratch, "event_id", "ts", 3600)
+    got = dedupe.read_kept(spark, scratch, batch.schema).collect()
+    assert sorted((r.batch_id, str(r.v)) for r in got) == [
+        (0, "b0"), (0, "b100"), (0, "c60"), (0, "empty"), (0, "n"), (0, "n"), (0, "t"), (0, "x"),
+        (1, "None"), (1, "None"), (1, "b161")]
+
+
+def test_dedupe_shuffles_whole_rows_once(spark):
+    rows = spark.range(9).selectExpr("string(id) event_id", "timestamp_seconds(id) ts", "string(id) payload")
+    kept = dedupe.without_repeats(rows, None, "event_id", "ts", 60)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3  # the rows, their keys and times, and the repeats
+    assert "__row" in plan and "__o0" not in plan  # a row is not its own ordering column as well
+
+
 def _hours_by_hand(rows):
     """Lateness row by row: the greatest ts among rows with a smaller id."""
     hour, two = dt.timedelta(hours=1), dt.timedelta(hours=2)
