stream_unanswered_requests: read each batch and the kept events once

Symptom: The alert job read a million rows to look at 168,000 events.
Evidence: Each batch was read from storage again just to find its first and last time. The kept events were then scanned twice, for requests and for acceptances, and joined.
Fix: De-duplication returns the times it measures anyway. One ordered pass over each trip's events finds the last acceptance within a request's wait, and acceptances too old to matter are filtered out first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 755 -> 566 s, shuffle 3.94 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 6.53 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 285 -> 337 MB; at 6 GB of input CPU 3437 -> 2475 s, shuffle 27.20 -> 13.82 GB, spill 0.00 -> 0.00 GB, read 72.98 -> 59.47 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 441 -> 337 MB; with hot keys, at 1 GB of input CPU 2147 -> 566 s, shuffle 3.92 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 6.53 GB, longest task 1397 -> 9 s, peak JVM execution memory of a task 285 -> 370 MB.

@@ -112,15 +112,16 @@ def without_repeats(rows: DataFrame, prior: DataFrame | None, key: str, ts: str,
 
 
 def dedupe_batch(batch: DataFrame, batch_id: int, sink: str, key: str, ts: str,
-                 delay_seconds: int) -> None:
-    """De-duplicate one micro-batch against the sink and write its kept rows."""
+                 delay_seconds: int) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """De-duplicate one micro-batch against the sink and write its kept rows.
+    Returns the batch's first and last time."""
     spark = batch.sparkSession
     cols = batch.columns
     batch = batch.persist()
     try:
         passthrough = batch.where(F.col(key).isNull() | F.col(ts).isNull())
         keyed = batch.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-        since, until = keyed.agg(F.min(ts), F.max(ts)).first()
+        since, until = batch.agg(F.min(ts), F.max(ts)).first()
         out = passthrough
         if since is not None:
             prior = _prior_kept(spark, sink, key, ts, since - dt.timedelta(seconds=delay_seconds), until, batch_id)
@@ -129,6 +130,7 @@ def dedupe_batch(batch: DataFrame, batch_id: int, sink: str, key: str, ts: str,
             .withColumn(BATCH_COLUMN, F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY_COLUMN, BATCH_COLUMN).parquet(sink))
+        return since, until
     finally:
         batch.unpersist()
 

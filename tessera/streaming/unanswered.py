@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_path
@@ -32,15 +32,26 @@ _ALERTS = "event_id STRING, trip_id BIGINT, zone_id BIGINT, requested_ts TIMESTA
 
 
 def unanswered(events: DataFrame, since: dt.datetime | None, until: dt.datetime) -> DataFrame:
-    """Alerts that fall due from ``since`` (None: ever) up to, not including, ``until``."""
-    requests = events.where((F.col("event_type") == "requested") & (F.col("received_ts") < F.lit(until - WAIT))
-                            & (F.col("received_ts") <= F.col("event_ts") + F.lit(TOO_OLD)))
+    """Alerts that fall due from ``since`` (None: ever) up to, not including, ``until``.
+
+    A request is answered if the trip's last acceptance up to the end of the wait is
+    not too early, so one pass over each trip's events in order is enough.
+    """
+    request = ((F.col("event_type") == "requested") & (F.col("received_ts") < F.lit(until - WAIT))
+               & (F.col("received_ts") <= F.col("event_ts") + F.lit(TOO_OLD)))
+    acceptance = (F.col("event_type") == "accepted") & F.col("trip_id").isNotNull()
     if since is not None:
-        requests = requests.where(F.col("received_ts") >= F.lit(since - WAIT))
-    accepted = events.where("event_type = 'accepted'").select(
-        F.col("trip_id").alias("accepted_trip"), F.col("received_ts").alias("accepted_ts"))
-    in_time = F.col("accepted_ts").between(F.col("received_ts") - F.lit(EARLY), F.col("received_ts") + F.lit(WAIT))
-    return (requests.join(accepted, (F.col("trip_id") == F.col("accepted_trip")) & in_time, "left_anti")
+        request = request & (F.col("received_ts") >= F.lit(since - WAIT))
+        acceptance = acceptance & (F.col("received_ts") >= F.lit(since - WAIT - EARLY))
+    wait_over = (Window.partitionBy("trip_id").orderBy(F.unix_micros("received_ts"))
+                 .rangeBetween(Window.unboundedPreceding, WAIT // dt.timedelta(microseconds=1)))
+    # of an acceptance, only trip and time are shuffled
+    asked = [F.when(request, F.col(c)).alias(c) for c in ("event_id", "zone_id", "event_ts")]
+    return (events.where(request | acceptance)
+            .select("trip_id", "received_ts", request.alias("is_request"), *asked)
+            .withColumn("accepted_ts", F.max(F.when(~F.col("is_request"), F.col("received_ts"))).over(wait_over))
+            .where(F.col("is_request") & (F.col("accepted_ts").isNull()
+                                          | (F.col("accepted_ts") < F.col("received_ts") - F.lit(EARLY))))
             .select("event_id", "trip_id", "zone_id", F.col("event_ts").alias("requested_ts"),
                     (F.col("received_ts") + F.lit(WAIT)).alias("alert_ts")))
 
@@ -48,10 +59,10 @@ def unanswered(events: DataFrame, since: dt.datetime | None, until: dt.datetime)
 def alert_batch(batch: DataFrame, batch_id: int, work: str) -> None:
     """De-duplicate one micro-batch into the sink and write the alerts that it makes due."""
     spark = batch.sparkSession
-    dedupe_batch(batch, batch_id, f"{work}/events", "event_id", "received_ts", REDELIVERY_WINDOW_SECONDS)
+    first, last = dedupe_batch(batch, batch_id, f"{work}/events", "event_id", "received_ts",
+                               REDELIVERY_WINDOW_SECONDS)
     earlier = _read_batches(spark, f"{work}/clock", "clock TIMESTAMP").where(F.col("batch_id") < batch_id)
     since = earlier.agg(F.max("clock")).first()[0]
-    first, last = batch.agg(F.min("received_ts"), F.max("received_ts")).first()
     until = max((t for t in (since, last) if t is not None), default=None)
     if until is None:
         return

@@ -173,6 +173,27 @@ def _requests(n, seed):
     return events
 
 
+def test_alerts_read_events_once_and_keep_to_both_limits(spark):
+    at = lambda minutes: None if minutes is None else T0 + minutes * MINUTE
+    rows = [("early", 1, "requested", 100), ("a1", 1, "accepted", 40),       # 60 minutes before: answered
+            ("too early", 2, "requested", 100), ("a2", 2, "accepted", 39),
+            ("late", 3, "requested", 100), ("a3", 3, "accepted", 110),       # 10 minutes after: answered
+            ("too late", 4, "requested", 100), ("a4", 4, "accepted", 111),
+            ("both", 5, "requested", 100), ("a5", 5, "accepted", 39), ("a6", 5, "accepted", 111),
+            ("no trip", None, "requested", 100), ("a7", None, "accepted", 101),
+            ("no time", 6, "requested", None), ("a8", 7, "accepted", None), ("untimed", 7, "requested", 100),
+            ("no type", 8, None, 100), ("not due", 9, "requested", 190), ("due", 9, "requested", 189)]
+    events = spark.createDataFrame([(e, t, k, at(m), at(m), 1) for e, t, k, m in rows],
+                                   "event_id string, trip_id long, event_type string, event_ts timestamp, "
+                                   "received_ts timestamp, zone_id long")
+    due = unanswered.unanswered(events, None, at(200))
+    assert sorted(r.event_id for r in due.collect()) == ["both", "due", "no trip", "too early", "too late", "untimed"]
+    later = unanswered.unanswered(events, at(150), at(200))
+    assert [r.event_id for r in later.collect()] == ["due"]
+    plan = due._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1
+
+
 def test_alerts_survive_stops(spark, scratch, monkeypatch):
     events = _requests(150, 3)
     first = {}
