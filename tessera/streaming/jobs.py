@@ -172,8 +172,12 @@ def count_zone_windows(kept: DataFrame, batch_id: int, sink: str) -> None:
 
 
 def zone_windows(spark: SparkSession, sink: str) -> DataFrame:
-    """All windows, summed over the micro-batches."""
+    """All windows, summed over the micro-batches.
+
+    The counts are shuffled once, by window, for both steps: per driver, then over drivers.
+    """
     return (_read_batches(spark, sink, _ZONE_COUNTS)
+            .repartition("window_start", "zone_id", "event_type")
             .groupBy("window_start", "window_end", "zone_id", "event_type", "driver_id")
             .agg(F.sum("events").alias("events"))
             .groupBy("window_start", "window_end", "zone_id", "event_type")

@@ -218,3 +218,13 @@ def test_zone_windows_survive_a_clock_ahead_and_a_replayed_batch(spark, scratch,
     assert got() == want
     run()
     assert got() == want
+
+
+def test_zone_windows_shuffle_the_counts_once(spark, scratch):
+    row = (T0, T0 + dt.timedelta(minutes=15), 1, "accepted")
+    counts = [[(*row, 7, 2), (*row, 8, 1), (*row, None, 1)], [(*row, 7, 3), (*row[:2], None, None, None, 4)]]
+    for batch_id, rows in enumerate(counts):
+        jobs._write_batch(spark.createDataFrame(rows, jobs._ZONE_COUNTS), scratch, batch_id)
+    windows = jobs.zone_windows(spark, scratch)
+    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((str(r.zone_id), r.events, r.drivers) for r in windows.collect()) == [("1", 7, 2), ("None", 4, 0)]
